@@ -66,8 +66,8 @@ def document_status(docs: DataFrame) -> DataFrame:
     """
     v = F.col("_v")
     shape = F.schema_of_variant(v)
-    data_shape = F.schema_of_variant(F.variant_get(v, "$.data"))
-    id_shape = F.schema_of_variant(F.variant_get(v, "$.data.contractId"))
+    data_shape = F.schema_of_variant(F.try_variant_get(v, "$.data", "variant"))
+    id_shape = F.schema_of_variant(F.try_variant_get(v, "$.data.contractId", "variant"))
     cid = F.try_variant_get(v, "$.data.contractId", "string")
     reason = (
         F.when(shape.isNull() | ~shape.startswith("OBJECT"), F.lit("unparsable"))
