@@ -45,6 +45,12 @@ CONTRACT_SCALARS = [
     ("winnerNames", "STRING"), ("latitude", "DOUBLE"), ("longitude", "DOUBLE"),
 ]
 
+# Place struct added by enrichment (optional on input: enriched documents can be read back).
+PSGC = (
+    "STRUCT<barangay_name: STRING, municipality_name: STRING, province_name: STRING, "
+    "region_name: STRING, psgc_code: STRING, location_type: STRING>"
+)
+
 CONTRACT_DDL = ", ".join(
     [f"{n}: {t}" for n, t in CONTRACT_SCALARS[:7]]
     + [f"location: STRUCT<region: STRING, province: STRING, infraType: STRING, coordinates: {COORDINATES}>"]
@@ -53,6 +59,7 @@ CONTRACT_DDL = ", ".join(
        f"procurement: {PROCUREMENT}", f"links: {LINKS}"]
     + [f"{n}: {t}" for n, t in CONTRACT_SCALARS[24:]]
     + [f"coordinates: ARRAY<{POINT}>", f"imageSummary: {IMAGE_SUMMARY}"]
+    + ["project_description_clean: STRING", f"psgc: {PSGC}", "misc_notes: ARRAY<STRING>"]
 )
 
 CONTRACT = f"STRUCT<{CONTRACT_DDL}>"

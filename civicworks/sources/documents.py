@@ -19,14 +19,16 @@ UNKNOWN_ID = "Unknown"
 def parse_contracts(docs: DataFrame) -> DataFrame:
     """One row per document whose body is a JSON object with a non-null object ``data``.
 
-    Columns: ``doc_id``, ``landed_at``, ``path`` and every contract field at the top
-    level. The contract id is kept as landed (possibly null).
+    Columns: ``doc_id``, ``landed_at``, ``path``, the envelope's ``env_status`` and
+    ``env_code``, and every contract field at the top level. The contract id is kept as landed (possibly null).
     """
+    env = F.from_json(F.col("body"), schemas.ENVELOPE)
     parsed = docs.select(
-        "doc_id", "landed_at", "path",
-        F.from_json(F.col("body"), schemas.ENVELOPE).getField("data").alias("data"),
+        "doc_id", "landed_at", "path", env.getField("data").alias("data"),
+        env.getField("status").alias("env_status"), env.getField("code").alias("env_code"),
     )
-    return parsed.where(F.col("data").isNotNull()).select("doc_id", "landed_at", "path", "data.*")
+    return parsed.where(F.col("data").isNotNull()).select(
+        "doc_id", "landed_at", "path", "env_status", "env_code", "data.*")
 
 
 def latest_per_key(df: DataFrame, key: Column | str, order: list[Column]) -> DataFrame:
