@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Place patterns, case-insensitive, group 1 of the first match (ASCII letters only).
@@ -129,16 +129,16 @@ def _contains(a: Column, b: Column) -> Column:
     return F.coalesce(F.instr(a, b) > 0, F.lit(False)) | F.coalesce(b == F.lit(""), F.lit(False))
 
 
-def clean_description(
-    desc: Column, barangay: Column, municipality: Column, province: Column,
+def with_clean_description(
+    df: DataFrame, out: str, desc: str = "description", barangay: str = "barangay",
+    municipality: str = "municipality", province: str = "province",
     province_words: Sequence[str] = PROVINCE_WORDS,
-) -> Column:
-    """Remove the place parts of a description by position rules, keeping the work text.
+) -> DataFrame:
+    """Adds ``out``: the description ``desc`` with its place parts removed by position rules.
 
-    ``barangay``, ``municipality`` and ``province`` are the names extracted from the
-    same text (compute them in an earlier projection so each regex runs once).
-    Missing text gives ``''``; text without a comma is returned as it is. Otherwise the
-    comma parts are stripped and compared in upper case:
+    ``barangay``, ``municipality`` and ``province`` name columns holding the places
+    extracted from the same text. Missing text gives ``''``; text without a comma is
+    returned as it is. Otherwise the comma parts are stripped and compared in upper case:
 
     1. the last part goes if it contains, or lies within, the province, or holds a
        compass word and a word of the province; with no province, if it holds PROV
@@ -151,17 +151,25 @@ def clean_description(
 
     The rest is joined with ', ', stripped and loses a trailing compass word; a
     result under 10 characters gives back the original text.
+
+    The parts array, its upper-case copy and the per-row rule flags are each built in
+    their own projection, so the per-part lambda only reads columns: the work is
+    linear in the number of parts even for package lists of thousands of characters.
     """
-    parts = F.transform(F.split(desc, ",", -1), lambda x: strip(x))
-    upper = F.transform(parts, lambda x: F.upper(x))
-    n = F.size(parts)
-    last = F.element_at(upper, n)
-    second = F.try_element_at(upper, n - 1)
-    P, M, B = F.upper(province), F.upper(municipality), F.upper(barangay)
+    d = F.col(desc)
+    staged = df.withColumn("_cd_parts", F.when(F.instr(d, ",") > 0, F.transform(F.split(d, ",", -1), lambda x: strip(x))))
+    staged = staged.withColumns({
+        "_cd_upper": F.transform(F.col("_cd_parts"), lambda x: F.upper(x)),
+        "_cd_n": F.size(F.col("_cd_parts")),
+        "_cd_p": F.upper(F.col(province)), "_cd_m": F.upper(F.col(municipality)), "_cd_b": F.upper(F.col(barangay)),
+    })
+    upper, n = F.col("_cd_upper"), F.col("_cd_n")
+    P, M, B = F.col("_cd_p"), F.col("_cd_m"), F.col("_cd_b")
+    staged = staged.withColumns({"_cd_last": F.get(upper, n - 1), "_cd_second": F.get(upper, n - 2)})
+    last, second = F.col("_cd_last"), F.col("_cd_second")
     has_p = F.coalesce(P != "", F.lit(False))
     has_m = F.coalesce(M != "", F.lit(False))
     has_b = F.coalesce(B != "", F.lit(False))
-    compass = F.lit("|".join(COMPASS_WORDS))
     p_words = F.filter(F.split(F.coalesce(P, F.lit("")), r"\s+"), lambda w: w != "")
     rule1 = F.when(
         has_p,
@@ -171,27 +179,28 @@ def clean_description(
     rule2 = (n >= 2) & F.when(has_m, _contains(second, M) | _contains(M, second)).otherwise(
         F.coalesce(second.rlike("MUNICIPALITY|CITY"), F.lit(False))
     )
+    staged = staged.withColumns({"_cd_r1": rule1, "_cd_r2": rule2, "_cd_hb": has_b})
+    r1, r2 = F.col("_cd_r1"), F.col("_cd_r2")
 
     def marked_by_rule3(i: Column, part: Column) -> Column:
-        earlier = ((i == n - 1) & rule1) | ((i == n - 2) & rule2)
-        named = has_b & F.coalesce(F.instr(part, B) > 0, F.lit(False)) & ~earlier & (i >= n - 3)
+        earlier = ((i == n - 1) & r1) | ((i == n - 2) & r2)
+        named = F.col("_cd_hb") & F.coalesce(F.instr(part, B) > 0, F.lit(False)) & ~earlier & (i >= n - 3)
         return part.startswith("BARANGAY") | named
 
-    last_rule3 = marked_by_rule3(n - 1, last)
-    rule4 = rule2 & F.coalesce(second.startswith("BARANGAY"), F.lit(False)) & ~rule1 & ~last_rule3
-    idx = F.sequence(F.lit(0), n - 1)
+    rule4 = r2 & F.coalesce(second.startswith("BARANGAY"), F.lit(False)) & ~r1 & ~marked_by_rule3(n - 1, last)
+    staged = staged.withColumn("_cd_r4", rule4)
+    r4 = F.col("_cd_r4")
     kept = F.filter(
-        F.transform(idx, lambda i: F.when(
-            ~(((i == n - 1) & (rule1 | rule4)) | ((i == n - 2) & rule2) | marked_by_rule3(i, F.element_at(upper, i + 1))),
-            F.element_at(parts, i + 1),
+        F.transform(F.when(n >= 1, F.sequence(F.lit(0), n - 1)), lambda i: F.when(
+            ~(((i == n - 1) & (r1 | r4)) | ((i == n - 2) & r2) | marked_by_rule3(i, F.get(upper, i))),
+            F.get(F.col("_cd_parts"), i),
         )),
         lambda x: x.isNotNull(),
     )
-    joined = strip(F.array_join(kept, ", "))
-    trimmed = F.regexp_replace(joined, r"(?i)\s+(NORTH|SOUTH|EAST|WEST)$", "")
-    cleaned = F.when(F.length(trimmed) < 10, desc).otherwise(trimmed)
-    return (
-        F.when(desc.isNull() | (desc == ""), F.lit(""))
-        .when(F.instr(desc, ",") == 0, desc)
-        .otherwise(cleaned)
-    )
+    staged = staged.withColumn("_cd_joined", strip(F.array_join(kept, ", ")))
+    trimmed = F.regexp_replace(F.col("_cd_joined"), r"(?i)\s+(NORTH|SOUTH|EAST|WEST)$", "")
+    cleaned = F.when(F.length(trimmed) < 10, d).otherwise(trimmed)
+    result = F.when(d.isNull() | (d == ""), F.lit("")).when(F.instr(d, ",") == 0, d).otherwise(cleaned)
+    temps = ["_cd_parts", "_cd_upper", "_cd_n", "_cd_p", "_cd_m", "_cd_b", "_cd_last", "_cd_second", "_cd_r1",
+             "_cd_r2", "_cd_hb", "_cd_r4", "_cd_joined"]
+    return staged.withColumn(out, result).drop(*temps)

@@ -5,8 +5,8 @@ Both joins are blocked on n-grams of the gazetteer's distinct names (a bounded
 index, broadcast after a size check), so no query is compared with every place:
 
 * the similarity join takes as candidates the places at the finest level a query
-  names whose name shares a trigram with it (the blocking is part of the scorer's
-  definition), scores them by edit distance and keeps the best ``k``;
+  names whose name shares at least two trigrams with it (the blocking is part of
+  the scorer's definition), scores them by edit distance and keeps the best ``k``;
 * the substring join is exact: a name containing the query contains the query's
   first n-gram, so an equi-join on that n-gram followed by ``contains`` finds every
   match.
@@ -34,7 +34,8 @@ def similarity(a: Column, b: Column) -> Column:
     return F.coalesce(F.when(longest > 0, 100.0 * (1 - F.levenshtein(a, b) / longest)), F.lit(0.0))
 
 
-def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0, k: int = 5) -> DataFrame:
+def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0, k: int = 5,
+                min_shared: int = 2) -> DataFrame:
     """Similarity join: ``(qid, psgc_id, score, n_matches)`` for each query with a candidate.
 
     ``queries``: ``qid`` and ``barangay``, ``municipality``, ``province`` (any may be null).
@@ -42,6 +43,12 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     The score averages the name similarity over the levels the query names; candidates
     scoring at least ``threshold`` are ranked by score, then ``ord``; the best wins and
     ``n_matches`` counts the kept candidates (at most ``k``).
+
+    Blocking (part of the definition): a candidate is a place at the query's finest
+    level whose comparison name shares at least ``min_shared`` distinct trigrams of
+    the space-padded names with the query's finest name (every trigram of a name with
+    fewer). The gram join produces (query, name) pairs per shared gram and an
+    aggregate counts them, so no query is scored against the whole gazetteer.
     """
     q = queries.select(
         "qid", *[name_key(F.col(lvl)).alias(f"q_{lvl}") for lvl in QUERY_LEVELS])
@@ -61,12 +68,16 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     p = p.withColumn("pname", F.when(F.col("level") == "barangay", F.col("p_barangay"))
                      .when(F.col("level") == "municipality", F.col("p_municipality")).otherwise(F.col("p_province")))
 
-    padded = lambda c: F.concat(F.lit("  "), c, F.lit(" "))
+    padded = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
     name_index = p.select("level", "pname").distinct().select(
         "level", "pname", F.explode(_grams(padded(F.col("pname")), 3)).alias("gram"))
     query_grams = q.select("qid", "level", "qname").distinct().select(
-        "qid", "level", F.explode(_grams(padded(F.col("qname")), 3)).alias("gram"))
-    candidates = query_grams.join(bounded(name_index), ["level", "gram"]).select("qid", "level", "pname").distinct()
+        "qid", "level", F.size(_grams(padded(F.col("qname")), 3)).alias("n_grams"),
+        F.explode(_grams(padded(F.col("qname")), 3)).alias("gram"))
+    shared = query_grams.join(bounded(name_index), ["level", "gram"]).groupBy("qid", "level", "pname").agg(
+        F.count(F.lit(1)).alias("n_shared"), F.first("n_grams").alias("n_grams"))
+    candidates = shared.where(F.col("n_shared") >= F.least(F.lit(min_shared), F.col("n_grams"))).select(
+        "qid", "level", "pname")
     pairs = candidates.join(q, ["qid", "level"]).join(bounded(p), ["level", "pname"])
 
     scored_levels = [F.when(present[lvl], similarity(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"))) for lvl in QUERY_LEVELS]
