@@ -1,0 +1,113 @@
+"""Client-profile health kept as keyed state over the attempt stream.
+
+Each client's state holds its counters, last times and reason, the moment it turned
+unhealthy and the last ``attempt_id`` applied. Within a micro-batch a client's
+attempts are applied in ``attempt_id`` order, and any id at or below the stored one
+is skipped, so a repeated log line or a batch run again after a restart is applied
+once. The per-group update is vectorised with numpy; a client's rows in one
+micro-batch form one group, so the batch size (files per trigger) bounds the work of
+the busiest client.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from civicworks.functions.classify import classify_response, error_reason
+from civicworks.streaming import runner
+
+# The keyed update ships to Python workers by value, so executors need numpy and
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+HEALTH_SCHEMA = (
+    "client_id string, successes bigint, failures bigint, current_streak bigint, last_success_ts timestamp, "
+    "last_failure_ts timestamp, last_reason string, unhealthy_since timestamp"
+)
+STATE_SCHEMA = (
+    "successes long, failures long, current_streak long, last_success_ts timestamp, last_failure_ts timestamp, "
+    "last_reason string, unhealthy_since timestamp, last_attempt_id long"
+)
+
+
+def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, failure_limit: int,
+           streak_limit: int) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        s, f, streak, last_ok, last_bad, last_reason, since, last_id = state.get
+    else:
+        s, f, streak, last_ok, last_bad, last_reason, since, last_id = 0, 0, 0, None, None, None, None, -1
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    rows = rows.sort_values("attempt_id", kind="stable").drop_duplicates("attempt_id")
+    rows = rows[rows["attempt_id"] > last_id]
+    if len(rows):
+        ok = (rows["outcome"] == "success").to_numpy()
+        bad = ~ok
+        ts = rows["ts"].to_numpy()
+        label = np.where(rows["outcome"] == "exception", rows["reason"], rows["outcome"])
+        cum_s = s + np.cumsum(ok)
+        cum_f = f + np.cumsum(bad)
+        # Running streak: failures since the latest success (the carried streak before the first one).
+        group = np.cumsum(ok)
+        bad_i = bad.astype(np.int64)
+        since_reset = pd.Series(bad_i).groupby(group).cumsum().to_numpy()
+        run_streak = np.where(group == 0, streak + since_reset, since_reset)
+        if since is None:
+            fatal = (rows["reason"] == "not_supported").to_numpy() & bad
+            worn = (cum_s == 0) & (cum_f >= failure_limit) & (run_streak >= streak_limit)
+            hit = np.flatnonzero(fatal | worn)
+            if len(hit):
+                since = pd.Timestamp(ts[hit[0]])
+        s, f, streak = int(cum_s[-1]), int(cum_f[-1]), int(run_streak[-1])
+        if ok.any():
+            last_ok = pd.Timestamp(ts[np.flatnonzero(ok)[-1]])
+        if bad.any():
+            i = np.flatnonzero(bad)[-1]
+            last_bad, last_reason = pd.Timestamp(ts[i]), label[i]
+        last_id = int(rows["attempt_id"].iloc[-1])
+        state.update((s, f, streak, last_ok, last_bad, last_reason, since, last_id))
+    yield pd.DataFrame([{
+        "client_id": key[0], "successes": s, "failures": f, "current_streak": streak, "last_success_ts": last_ok,
+        "last_failure_ts": last_bad, "last_reason": last_reason, "unhealthy_since": since,
+    }])
+
+
+def client_health_updates(attempts: DataFrame, failure_limit: int = 8, streak_limit: int = 8) -> DataFrame:
+    """Streaming health rows of the clients touched by each micro-batch.
+
+    Outcome and reason are computed in the JVM before the keyed update; only the
+    columns the update needs cross to Python.
+    """
+    classified = runner.event_time(attempts).select(
+        "client_id", "attempt_id", "ts",
+        classify_response(F.col("key"), F.col("status"), F.col("content_type"), F.col("body"),
+                          F.col("error")).alias("outcome"),
+        error_reason(F.col("error")).alias("reason"),
+    )
+    return classified.groupBy("client_id").applyInPandasWithState(
+        lambda key, pdfs, state: _apply(key, pdfs, state, failure_limit, streak_limit),
+        HEALTH_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def run_client_health(attempts: DataFrame, out_dir: str, checkpoint: str, processing_time: str | None = None,
+                      failure_limit: int = 8, streak_limit: int = 8):
+    updates = client_health_updates(attempts, failure_limit, streak_limit)
+    return runner.run(updates, lambda df, i: runner.write_batch(df, out_dir, i), checkpoint, "update",
+                      processing_time)
+
+
+def client_health(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current health per client: its latest state row."""
+    return runner.latest_rows(spark, out_dir, ["client_id"]).select(
+        "client_id", "successes", "failures", "current_streak", "last_success_ts", "last_failure_ts",
+        "last_reason", "unhealthy_since")
