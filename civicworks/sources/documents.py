@@ -80,3 +80,17 @@ def document_status(docs: DataFrame) -> DataFrame:
     with_v = docs.withColumn("_v", F.expr("try_parse_json(body)"))
     checked = with_v.select("*", reason.alias("reason"), cid.alias("_cid"))
     return checked.withColumn("contract_id", F.when(F.col("reason").isNull(), F.col("_cid"))).drop("_v", "_cid")
+
+
+def read_json_files(spark, path: str, glob: str = "*.json") -> DataFrame:
+    """Landed detail files read straight from a folder tree, one row per file, in the
+    shape of the ``detail_docs`` table: ``doc_id, path, landed_at, body``.
+
+    Each file is read whole (``wholetext``), so an indented document stays one value;
+    ``landed_at`` is the file's modification time and ``doc_id`` a stable hash of its
+    path (no global ordering). Folders are searched recursively.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("body"))
