@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicworks.session import work_dir
 from civicworks.sources.tables import read_table
-from civicworks.streaming import client_state, ingest, progress
+from civicworks.streaming import source_health, ingest, progress
 from civicworks.streaming.runner import table_stream
 
 
@@ -37,8 +37,8 @@ def stream_error_bursts(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def stream_client_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Client profile health kept as keyed state over the attempt stream."""
     out, ck = _dirs(spark, "stream_client_health", out_dir)
-    client_state.run_client_health(table_stream(spark, tables_dir, "fetch_attempts"), out, ck)
-    return client_state.client_health(spark, out)
+    source_health.run_client_health(table_stream(spark, tables_dir, "fetch_attempts"), out, ck)
+    return source_health.client_health(spark, out)
 
 
 def stream_detail_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,3 +48,10 @@ def stream_detail_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
     ingest.run_detail_ingest(table_stream(spark, tables_dir, "detail_docs"), store, os.path.join(target, "out"),
                              os.path.join(target, "checkpoint"))
     return ingest.current_store(spark, os.path.join(target, "out"), store)
+
+
+def stream_route_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Relay-route health kept as keyed state over the attempt stream."""
+    out, ck = _dirs(spark, "stream_route_health", out_dir)
+    source_health.run_route_health(table_stream(spark, tables_dir, "fetch_attempts"), out, ck)
+    return source_health.route_health(spark, out)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicworks.operators import attempts as A
 from civicworks.operators import loads
 from civicworks.sources.tables import read_table
-from civicworks.streaming import client_state, ingest, progress
+from civicworks.streaming import source_health, ingest, progress
 
 
 def split_into_files(df, order_col, n_parts, folder):
@@ -98,30 +98,48 @@ def test_error_bursts_match_brute_force(spark, attempts_table):
     assert any(k[1] == "rt-odd" for k in want)
 
 
-def test_client_health_matches_ordered_replay(spark, attempts_table):
-    out = run_in_two_steps(spark, attempts_table, "attempt_id", client_state.run_client_health)
-    got = {r.client_id: r.asDict() for r in client_state.client_health(spark, out).collect()}
-    c = A.classified(attempts_table).select("client_id", "attempt_id", "ts", "outcome", "reason").collect()
-    by_client = defaultdict(list)
+def replay(rows, counts_as_failure, fatal_reason, failure_limit, streak_limit):
+    """Plain ordered replay of one source's attempts under a health policy."""
+    s = f = streak = 0
+    last_ok = last_bad = reason = since = None
+    for r in sorted(rows, key=lambda r: r.attempt_id):
+        if r.outcome == "success":
+            s, streak, last_ok = s + 1, 0, r.ts
+        elif counts_as_failure(r):
+            f, streak, last_bad = f + 1, streak + 1, r.ts
+            reason = r.reason if r.outcome == "exception" else r.outcome
+            if since is None and (r.reason == fatal_reason or (s == 0 and f >= failure_limit and streak >= streak_limit)):
+                since = r.ts
+    return s, f, streak, last_ok, last_bad, reason, since
+
+
+@pytest.mark.parametrize("by", ["client_id", "route_id"])
+def test_source_health_matches_ordered_replay(spark, attempts_table, by):
+    run = source_health.run_client_health if by == "client_id" else source_health.run_route_health
+    out = run_in_two_steps(spark, attempts_table, "attempt_id", run)
+    got = {r[by]: r.asDict() for r in source_health.health(spark, out, by).collect()}
+    c = A.classified(attempts_table).where(F.col(by).isNotNull()).select(
+        by, "attempt_id", "ts", "outcome", "reason").collect()
+    by_source = defaultdict(list)
     for r in c:
-        by_client[r.client_id].append(r)
-    assert set(got) == set(by_client)
-    for cid, rows in by_client.items():
-        s = f = streak = 0
-        last_ok = last_bad = reason = since = None
-        for r in sorted(rows, key=lambda r: r.attempt_id):
-            if r.outcome == "success":
-                s, streak, last_ok = s + 1, 0, r.ts
-            else:
-                f, streak, last_bad = f + 1, streak + 1, r.ts
-                reason = r.reason if r.outcome == "exception" else r.outcome
-                if since is None and (r.reason == "not_supported" or (s == 0 and f >= 8 and streak >= 8)):
-                    since = r.ts
-        g = got[cid]
-        assert (g["successes"], g["failures"], g["current_streak"], g["last_reason"]) == (s, f, streak, reason), cid
-        for name, want in (("last_success_ts", last_ok), ("last_failure_ts", last_bad), ("unhealthy_since", since)):
+        by_source[r[by]].append(r)
+    want = {}
+    for key, rows in by_source.items():
+        if by == "client_id":
+            w = replay(rows, lambda r: True, "not_supported", 8, 8)
+        else:
+            w = replay(rows, lambda r: r.outcome == "exception", "connect", 2, 2)
+        if w[0] or w[1]:
+            want[key] = w
+    assert set(got) == set(want)
+    for key, (s, f, streak, last_ok, last_bad, reason, since) in want.items():
+        g = got[key]
+        assert (g["successes"], g["failures"], g["current_streak"], g["last_reason"]) == (s, f, streak, reason), key
+        for name, value in (("last_success_ts", last_ok), ("last_failure_ts", last_bad), ("unhealthy_since", since)):
             have = g[name]
-            assert (have.replace(tzinfo=None) if have else None) == want, (cid, name)
+            assert (have.replace(tzinfo=None) if have else None) == value, (key, name)
+    if by == "route_id":
+        assert got["rt-odd"]["unhealthy_since"] is not None
 
 
 def test_detail_ingest_equals_batch_upsert(spark, data_root):
