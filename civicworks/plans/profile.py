@@ -15,6 +15,16 @@ def contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_contracts(read_table(spark, tables_dir, "detail_docs"))
 
 
+def profiled_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current contracts pruned to the fields profiles read, checkpointed once.
+
+    For reports that read the contracts in several branches (or run small scalar
+    jobs first): the documents are parsed once instead of once per branch.
+    """
+    return contracts(spark, tables_dir).select(
+        "doc_id", "contractId", "description", "infraType", "infraYear", "location", "components").checkpoint()
+
+
 def components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.explode_components(contracts(spark, tables_dir))
 
@@ -114,7 +124,7 @@ def contract_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leader_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked leaders of the main distributions."""
-    c = contracts(spark, tables_dir)
+    c = profiled_contracts(spark, tables_dir)
     return P.leader_board(c, P.explode_components(c))
 
 
@@ -147,30 +157,30 @@ def completeness_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distribution_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Concentration of infra types and regions, granularity of work types."""
-    c = contracts(spark, tables_dir)
+    c = profiled_contracts(spark, tables_dir)
     return P.distribution_shape(c, P.explode_components(c))
 
 
 def year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year range, peak and recent direction."""
-    return P.year_trend(contracts(spark, tables_dir))
+    return P.year_trend(profiled_contracts(spark, tables_dir))
 
 
 def quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five data quality rules with observations."""
-    c = contracts(spark, tables_dir)
+    c = profiled_contracts(spark, tables_dir)
     return P.quality_alerts(c, P.explode_components(c))
 
 
 def group_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three example contracts per region, year, infra type and work type."""
-    c = contracts(spark, tables_dir)
+    c = profiled_contracts(spark, tables_dir)
     return P.group_examples(c, P.explode_components(c))
 
 
 def safe_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File-system safe names of infra and work types."""
-    c = contracts(spark, tables_dir)
+    c = profiled_contracts(spark, tables_dir)
     return P.safe_names(c, P.explode_components(c))
 
 
