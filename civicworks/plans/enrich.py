@@ -52,6 +52,8 @@ def fuzzy_place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
                             F.col("q_province").alias("province")).distinct()
     keyed = queries.withColumn("qid", F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0002"))
                                                              for c in ["barangay", "municipality", "province"]]))
+    # The distinct queries are read twice (matched, then joined back): materialise them once.
+    keyed = keyed.checkpoint()
     places_ = resolved_places(_gazetteer(spark, tables_dir))
     return keyed.join(M.fuzzy_match(keyed, places_), "qid").drop("qid")
 
@@ -59,7 +61,8 @@ def fuzzy_place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def direct_place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Substring join of barangay-else-municipality names to gazetteer names."""
     inputs = E.location_inputs(_contracts(spark, tables_dir))
-    names = inputs.select(F.upper(F.col("direct_name")).alias("search_name")).where("search_name IS NOT NULL").distinct()
+    names = inputs.select(F.upper(F.col("direct_name")).alias("search_name")).where(
+        "search_name IS NOT NULL").distinct().checkpoint()
     matched = M.direct_match(names.withColumn("qid", F.col("search_name")), _gazetteer(spark, tables_dir))
     return names.join(matched.withColumnRenamed("qid", "search_name"), "search_name", "left").select(
         "search_name", "psgc_id", F.coalesce(F.col("n_matches"), F.lit(0)).alias("n_matches"))
