@@ -1,9 +1,9 @@
 """Resumable streaming load of landed detail documents into the key-value store.
 
 Each micro-batch validates its documents, sets the invalid ones apart in
-``quarantine/batch=<id>``, and merges the valid ones into the newest store snapshot,
-writing the result as a new snapshot ``store/v=<id>``; the snapshot being read is
-never overwritten. Stored rows that came from documents keep their ``landed_at``,
+``quarantine/batch=<id>``, and merges the valid ones into the current store, writing
+new versions ``store/v=<id>/bucket=<b>`` of the hash buckets it touches; a version
+being read is never overwritten. Stored rows that came from documents keep their ``landed_at``,
 so a document arriving after a newer one for its contract never replaces it, and a
 batch run again after a restart rebuilds the same snapshot from the same input.
 """
@@ -13,76 +13,91 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicworks.sources.documents import document_status
 from civicworks.streaming import runner
 
 STORE_COLUMNS = ["contract_id", "json", "source", "doc_id"]
+DEFAULT_BUCKETS = 64
 
 
-def initial_store(store: DataFrame) -> DataFrame:
+def bucket_of(key: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+
+
+def initial_store(store: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Snapshot form of a key-value store: stored rows rank below any valid document."""
     return store.where(F.col("contract_id").isNotNull()).select(
         "contract_id", "json", F.lit("store").alias("source"), F.lit(None).cast("bigint").alias("doc_id"),
-        F.lit(None).cast("timestamp").alias("landed_at"))
+        F.lit(None).cast("timestamp").alias("landed_at"), bucket_of(F.col("contract_id"), n_buckets).alias("bucket"))
 
 
 def merge_documents(snapshot: DataFrame, valid_docs: DataFrame) -> DataFrame:
     """Latest version per contract: documents beat stored rows; among documents the
     latest ``landed_at`` wins, ties to the larger ``doc_id``. One shuffle on the key."""
     incoming = valid_docs.select("contract_id", F.col("body").alias("json"), F.lit("incoming").alias("source"),
-                                 "doc_id", F.col("landed_at").cast("timestamp").alias("landed_at"))
-    both = snapshot.select("contract_id", "json", "source", "doc_id", "landed_at").unionByName(incoming)
+                                 "doc_id", F.col("landed_at").cast("timestamp").alias("landed_at"), "bucket")
+    both = snapshot.select("contract_id", "json", "source", "doc_id", "landed_at", "bucket").unionByName(incoming)
     w = Window.partitionBy("contract_id").orderBy(
         F.col("doc_id").isNotNull().desc(), F.col("landed_at").desc_nulls_last(), F.col("doc_id").desc_nulls_last())
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _snapshot_before(spark: SparkSession, store_dir: str, batch_id: int, initial: DataFrame) -> DataFrame:
+def _current(spark: SparkSession, store_dir: str, initial: DataFrame, before: int | None = None) -> DataFrame:
+    """The store as of ``before`` (exclusive batch id; all batches when None): per
+    bucket, its newest written version, else the initial store's rows of that bucket."""
     try:
         versions = spark.read.parquet(store_dir)
     except AnalysisException:
         return initial
-    newest = versions.where(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-    if newest is None:
-        return initial
-    return spark.read.parquet(os.path.join(store_dir, f"v={newest}"))
+    if before is not None:
+        versions = versions.where(F.col("v") < before)
+    newest = versions.groupBy("bucket").agg(F.max("v").alias("v"))
+    written = versions.join(newest, ["bucket", "v"], "left_semi").drop("v")
+    untouched = initial.join(newest.select("bucket"), "bucket", "left_anti")
+    return written.unionByName(untouched.select(*written.columns))
 
 
 def run_detail_ingest(docs: DataFrame, store: DataFrame, out_dir: str, checkpoint: str,
-                      processing_time: str | None = None):
-    """Run the load; ``store`` is the key-value store before the first batch."""
+                      processing_time: str | None = None, n_buckets: int = DEFAULT_BUCKETS):
+    """Run the load; ``store`` is the key-value store before the first batch.
+
+    The store is kept in ``n_buckets`` hash buckets of ``contract_id``; a batch writes
+    a new version ``store/v=<id>/bucket=<b>`` of only the buckets its documents fall
+    in, so a batch rewrites a share of the store that grows with the batch, not with
+    the store.
+    """
     spark = docs.sparkSession
     store_dir = os.path.join(out_dir, "store")
     quarantine_dir = os.path.join(out_dir, "quarantine")
-    initial = initial_store(store)
+    initial = initial_store(store, n_buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = document_status(batch).select("doc_id", "path", "landed_at", "body", "reason", "contract_id")
         checked = checked.persist()
         checked.where(F.col("reason").isNotNull()).select("doc_id", "path", "reason", "body").write.mode(
             "overwrite").parquet(os.path.join(quarantine_dir, f"batch={batch_id}"))
-        valid = checked.where(F.col("reason").isNull())
-        merged = merge_documents(_snapshot_before(spark, store_dir, batch_id, initial), valid)
-        merged.write.mode("overwrite").parquet(os.path.join(store_dir, f"v={batch_id}"))
+        valid = checked.where(F.col("reason").isNull()).withColumn("bucket", bucket_of(F.col("contract_id"), n_buckets))
+        # At most n_buckets small integers reach the driver.
+        touched = [r["bucket"] for r in valid.select("bucket").distinct().collect()]
+        if touched:
+            prev = _current(spark, store_dir, initial, before=batch_id).where(F.col("bucket").isin(touched))
+            merged = merge_documents(prev, valid)
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(store_dir, f"v={batch_id}"))
         checked.unpersist()
 
     return runner.run(docs, handle, checkpoint, "append", processing_time)
 
 
-def current_store(spark: SparkSession, out_dir: str, store: DataFrame | None = None) -> DataFrame:
-    """The newest store snapshot (or ``store`` itself when no batch has run)."""
+def current_store(spark: SparkSession, out_dir: str, store: DataFrame | None = None,
+                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The store after every batch so far (``store`` is the store before the first one)."""
     store_dir = os.path.join(out_dir, "store")
-    try:
-        versions = spark.read.parquet(store_dir)
-    except AnalysisException:
-        if store is None:
-            raise
-        return initial_store(store).select(*STORE_COLUMNS)
-    newest = versions.agg(F.max("v")).first()[0]
-    return spark.read.parquet(os.path.join(store_dir, f"v={newest}")).select(*STORE_COLUMNS)
+    if store is None:
+        store = spark.createDataFrame([], "contract_id string, json string, seq bigint")
+    return _current(spark, store_dir, initial_store(store, n_buckets)).select(*STORE_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:

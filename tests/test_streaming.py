@@ -151,7 +151,7 @@ def test_detail_ingest_equals_batch_upsert(spark, data_root):
         ingest.run_detail_ingest(stream, store, out, ck)
 
     out = run_in_two_steps(spark, docs, "doc_id", run)
-    got = sorted(tuple(r) for r in ingest.current_store(spark, out).collect())
+    got = sorted(tuple(r) for r in ingest.current_store(spark, out, store).collect())
     want = sorted(tuple(r) for r in loads.upsert_store(store, docs).select(*ingest.STORE_COLUMNS).collect())
     assert got == want
     bad = ingest.quarantined(spark, out).select("doc_id").distinct().count()
