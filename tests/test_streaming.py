@@ -156,3 +156,36 @@ def test_detail_ingest_equals_batch_upsert(spark, data_root):
     assert got == want
     bad = ingest.quarantined(spark, out).select("doc_id").distinct().count()
     assert bad == loads.quarantine(docs).count()
+
+
+def test_ingest_keeps_untouched_buckets_and_older_arrivals_lose(spark):
+    """Small made-up store and documents: one stored contract is updated, a stale
+    document arrives after a newer one, and an invalid document is set apart."""
+    root = tempfile.mkdtemp(prefix="ingest-")
+    landing = os.path.join(root, "landing")
+    store = spark.createDataFrame(
+        [(f"K{i}", '{"status":200,"code":"OK","data":{"contractId":"K%d"}}' % i, i) for i in range(20)],
+        "contract_id string, json string, seq bigint")
+    schema = "doc_id bigint, path string, landed_at timestamp, body string"
+    batches = [
+        [(1, "details/a/K3.json", "2026-03-02 00:00:00", '{"data":{"contractId":"K3","progress":50}}'),
+         (2, "details/a/bad.json", "2026-03-02 00:00:01", '{"data": null}')],
+        [(3, "details/b/K3.json", "2026-03-01 00:00:00", '{"data":{"contractId":"K3","progress":10}}'),
+         (4, "details/b/N1.json", "2026-03-03 00:00:00", '{"data":{"contractId":"N1"}}')],
+    ]
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "doc_id bigint, path string, landed_at string, body string").selectExpr(
+            "doc_id", "path", "CAST(landed_at AS TIMESTAMP) AS landed_at", "body").coalesce(1).write.parquet(
+            os.path.join(landing, f"part-{i}"))
+        docs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", "true").parquet(landing)
+        ingest.run_detail_ingest(docs, store, out, ck, n_buckets=8)
+    ingest.run_detail_ingest(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing),
+                             store, out, ck, n_buckets=8)
+    got = {r.contract_id: (r.source, r.doc_id) for r in ingest.current_store(spark, out, store, n_buckets=8).collect()}
+    assert len(got) == 21
+    assert got["K3"] == ("incoming", 1)
+    assert got["N1"] == ("incoming", 4)
+    assert all(got[f"K{i}"] == ("store", None) for i in range(20) if i != 3)
+    assert [r.doc_id for r in ingest.quarantined(spark, out).collect()] == [2]
