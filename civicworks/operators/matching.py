@@ -68,7 +68,9 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     p = p.withColumn("pname", F.when(F.col("level") == "barangay", F.col("p_barangay"))
                      .when(F.col("level") == "municipality", F.col("p_municipality")).otherwise(F.col("p_province")))
 
-    padded = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
+    def padded(c):
+        return F.concat(F.lit(" "), c, F.lit(" "))
+
     name_index = p.select("level", "pname").distinct().select(
         "level", "pname", F.explode(_grams(padded(F.col("pname")), 3)).alias("gram"))
     query_grams = q.select("qid", "level", "qname").distinct().select(

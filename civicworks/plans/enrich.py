@@ -80,7 +80,9 @@ def location_match_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     search_codes = ["EXTRACTED_", "INSUFFICIENT_SEARCH_DATA", "LOW_CONFIDENCE_MATCH", "MULTIPLE_MATCHES", "MATCH_FOUND",
                     "PSGC_NOT_FOUND", "NO_PSGC_ID", "MULTIPLE_DIRECT_MATCHES", "DIRECT_MATCH_FOUND",
                     "DIRECT_LOOKUP_FAILED", "ALL_SEARCH_STRATEGIES_FAILED"]
-    is_search = lambda n: F.exists(F.array(*[F.lit(c) for c in search_codes]), lambda c: n.startswith(c))
+    def is_search(n):
+        return F.exists(F.array(*[F.lit(c) for c in search_codes]), lambda c: n.startswith(c))
+
     return m.select("contractId", "search_query", "match_method", "psgc_id", "score", "n_matches",
                     F.filter(F.coalesce("misc_notes", F.array().cast("array<string>")), is_search).alias("search_notes"))
 
