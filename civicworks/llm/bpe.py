@@ -6,6 +6,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from civicworks.llm.common import documents
 
-#: A worker keeps this many distinct words with their ids before it starts afresh.
-KEPT_WORDS = 400_000
+#: A worker remembers the ids of about this many distinct stretches of text before it starts afresh.
+KEPT = 600_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -98,58 +99,73 @@ class Vocabulary:
 
 
 class _Seen(dict):
-    """Numbers each new word in turn."""
+    """Numbers each new key in turn."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
         return number
 
 
+def _gather(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of runs that begin at ``begins`` and have ``sizes`` items, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Encoder:
-    """Encodes texts and remembers the ids of the words that it has met."""
+    """Encodes texts and remembers the ids of the stretches between white space that it has met."""
 
-    def __init__(self, vocabulary: Vocabulary, kept_words: int = KEPT_WORDS):
-        self.vocabulary, self.kept_words = vocabulary, kept_words
+    def __init__(self, vocabulary: Vocabulary, kept: int = KEPT):
+        self.vocabulary, self.kept = vocabulary, kept
         self.find = regex.compile(vocabulary.words).findall
-        self.spaces = regex.compile(r"\s+").sub
-        self.split = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
+        self.at_space = regex.compile(r"\s+").split
+        self.at_special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
         self._forget()
 
     def _forget(self) -> None:
         self.seen = _Seen()
-        self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
-        for text, i in self.vocabulary.special.items():
+        for text in self.vocabulary.special:
             self.seen[text, "special"] = len(self.seen)
-            self.ids, self.sizes = np.append(self.ids, np.int32(i)), np.append(self.sizes, 1)
+        self.ids = np.array([*self.vocabulary.special.values()], np.int32)
+        self.sizes = np.ones(len(self.ids), np.int64)
 
-    def _words(self, text: str) -> list:
+    def _stretches(self, text: str) -> list:
+        if not any(special in text for special in self.vocabulary.special):
+            # str.split() also splits at four separators that are no white space to the vocabulary's pattern.
+            return self.at_space(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
         found = []
-        for k, part in enumerate(self.split(text)):
-            if k % 2:
-                found.append((part, "special"))
-            elif part:
-                # Lower-casing goes letter by letter, so a capital sigma never becomes a final one.
-                plain = self.spaces(" ", unicodedata.normalize("NFC", part)).replace("Σ", "σ").lower()
-                found += self.find(plain)
+        for k, part in enumerate(self.at_special(text)):
+            found += [(part, "special")] if k % 2 else self._stretches(part)
         return found
 
+    def _learn(self, stretches: list[str]) -> None:
+        """Encode new stretches by way of their distinct words."""
+        words, rows = _Seen(), []
+        for stretch in stretches:
+            # Lower-casing goes letter by letter, so a capital sigma never becomes a final one.
+            plain = unicodedata.normalize("NFC", stretch).replace("Σ", "σ").lower()
+            rows.append([words[w] for w in self.find(plain)])
+        flat = np.array([w for row in rows for w in row], np.int64)
+        ids, sizes = self.vocabulary.encode_words(list(words))
+        begins = np.cumsum(sizes) - sizes
+        upto = np.concatenate(([0], np.cumsum(sizes[flat])))
+        ends = upto[np.cumsum([0, *map(len, rows)])]
+        self.ids = np.concatenate((self.ids, ids[_gather(begins[flat], sizes[flat])]))
+        self.sizes = np.concatenate((self.sizes, np.diff(ends)))
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
-        if len(self.seen) > self.kept_words:
+        if len(self.seen) > self.kept:
             self._forget()
-        known = len(self.seen)
-        rows = [np.fromiter(map(self.seen.__getitem__, self._words(t)), np.int64) if t else np.empty(0, np.int64) for t in texts]
+        known, number = len(self.seen), self.seen.__getitem__
+        rows = [np.fromiter(map(number, self._stretches(t)), np.int32) if t else np.empty(0, np.int32) for t in texts]
         if len(self.seen) > known:
-            new = list(self.seen)[known:]
-            ids, sizes = self.vocabulary.encode_words(new)
-            self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
-        begins = np.cumsum(self.sizes) - self.sizes
-        words = np.concatenate(rows) if rows else np.empty(0, np.int64)
-        sizes = self.sizes[words]
+            self._learn(list(islice(self.seen, known, None)))
+        flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
+        sizes = self.sizes[flat]
         upto = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.repeat(begins[words] - upto[:-1], sizes) + np.arange(upto[-1])]
-        ends = upto[np.cumsum([0, *map(len, rows)])]
-        return ids, np.diff(ends)
+        ids = self.ids[_gather((np.cumsum(self.sizes) - self.sizes)[flat], sizes)]
+        return ids, np.diff(upto[np.cumsum([0, *map(len, rows)])])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:

@@ -48,7 +48,7 @@ def test_odd_texts(vocabulary, library):
 
 def test_random_words_with_a_small_memory(vocabulary, library):
     rng = random.Random(3)
-    encoder = Encoder(vocabulary, kept_words=50)
+    encoder = Encoder(vocabulary, kept=50)
     for _ in range(20):
         texts = [" ".join("".join(rng.choices("etaoinshrdlu'éA9-", k=rng.randrange(1, 14))) for _ in range(30)) for _ in range(5)]
         assert ids_of(encoder, texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
