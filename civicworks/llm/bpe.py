@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from civicworks.llm.common import documents
 
 #: A worker remembers the ids of about this many distinct stretches of text before it starts afresh.
-KEPT = 600_000
+KEPT = 250_000
+#: Texts that are encoded or decoded at a time, to keep a worker's memory small.
+SLICE = 500
 _NONE = np.iinfo(np.int64).max
 
 
@@ -178,9 +180,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            flat, sizes = encoder.encode(batch.to_pylist())
-            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            parts = [encoder.encode(batch.slice(k, SLICE).to_pylist()) for k in range(0, len(batch), SLICE)]
+            sizes = np.concatenate([[0], *(sizes for _, sizes in parts)])
+            flat = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.array(flat))
 
     return docs.withColumn(ids, tokens(text))
 
@@ -192,8 +195,12 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = vocabulary.pieces.__getitem__
         for batch in batches:
-            flat, ends = batch.flatten().to_numpy(), np.concatenate(([0], np.cumsum(batch.value_lengths().to_numpy())))
-            yield pa.array([" ".join(map(piece, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.string())
+            parts = []
+            for k in range(0, len(batch), SLICE):
+                rows = batch.slice(k, SLICE)
+                flat, ends = rows.flatten().to_numpy(), np.cumsum([0, *rows.value_lengths().to_pylist()])
+                parts.append(pa.array([" ".join(map(piece, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.string()))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(text, joined(ids))
 
