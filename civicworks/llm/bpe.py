@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicworks.llm.common import documents
+from civicworks.llm.lookup import Seen, gather
 
 #: A worker remembers the ids of about this many distinct stretches of text before it starts afresh.
-KEPT = 250_000
+KEPT = 150_000
 #: Texts that are encoded or decoded at a time, to keep a worker's memory small.
 SLICE = 500
 _NONE = np.iinfo(np.int64).max
@@ -100,20 +101,6 @@ class Vocabulary:
         return symbols[order].astype(np.int32), np.bincount(owner, minlength=len(raw))
 
 
-class _Seen(dict):
-    """Numbers each new key in turn."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
-def _gather(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of runs that begin at ``begins`` and have ``sizes`` items, one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class Encoder:
     """Encodes texts and remembers the ids of the stretches between white space that it has met."""
 
@@ -125,7 +112,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.seen = _Seen()
+        self.seen = Seen()
         for text in self.vocabulary.special:
             self.seen[text, "special"] = len(self.seen)
         self.ids = np.array([*self.vocabulary.special.values()], np.int32)
@@ -142,7 +129,7 @@ class Encoder:
 
     def _learn(self, stretches: list[str]) -> None:
         """Encode new stretches by way of their distinct words."""
-        words, rows = _Seen(), []
+        words, rows = Seen(), []
         for stretch in stretches:
             # Lower-casing goes letter by letter, so a capital sigma never becomes a final one.
             plain = unicodedata.normalize("NFC", stretch).replace("Σ", "σ").lower()
@@ -152,7 +139,7 @@ class Encoder:
         begins = np.cumsum(sizes) - sizes
         upto = np.concatenate(([0], np.cumsum(sizes[flat])))
         ends = upto[np.cumsum([0, *map(len, rows)])]
-        self.ids = np.concatenate((self.ids, ids[_gather(begins[flat], sizes[flat])]))
+        self.ids = np.concatenate((self.ids, ids[gather(begins[flat], sizes[flat])]))
         self.sizes = np.concatenate((self.sizes, np.diff(ends)))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +153,7 @@ class Encoder:
         flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
         sizes = self.sizes[flat]
         upto = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[_gather((np.cumsum(self.sizes) - self.sizes)[flat], sizes)]
+        ids = self.ids[gather((np.cumsum(self.sizes) - self.sizes)[flat], sizes)]
         return ids, np.diff(upto[np.cumsum([0, *map(len, rows)])])
 
 
