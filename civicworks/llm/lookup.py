@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from itertools import islice
 from zlib import crc32
 
@@ -23,15 +24,19 @@ def gather(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+#: Tokens of a text: runs of letters and digits, and runs of other signs.
+tokens = re.compile(r"[^\W_]+|[^\w\s]+|_+").findall
+
+
 class TokenHasher:
-    """Turns texts into hashes of their tokens: runs of letters and digits, and runs of other signs.
+    """Turns texts into hashes of their tokens.
 
-    The tokens of a stretch between white space are found once and remembered, for up to ``kept`` stretches.
+    ``find`` gives the tokens of a stretch between white space. Each stretch is looked at once and remembered, for up
+    to ``kept`` stretches.
     """
 
-    def __init__(self, lower: bool = False, kept: int = 150_000):
-        self.lower, self.kept = lower, kept
-        self.find = re.compile(r"[^\W_]+|[^\w\s]+|_+").findall
+    def __init__(self, find: Callable[[str], list[str]] = tokens, kept: int = 150_000):
+        self.find, self.kept = find, kept
         self._forget()
 
     def _forget(self) -> None:
@@ -44,7 +49,7 @@ class TokenHasher:
             self._forget()
         known, number = len(self.seen), self.seen.__getitem__
         rows = [np.fromiter(map(number, t.split()), np.int32) if t else np.empty(0, np.int32) for t in texts]
-        new = [self.find(s.lower() if self.lower else s) for s in islice(self.seen, known, None)]
+        new = [self.find(s) for s in islice(self.seen, known, None)]
         hashes = [crc32(token.encode("utf-8", "surrogatepass")) for tokens in new for token in tokens]
         self.hashes = np.concatenate((self.hashes, np.array(hashes, np.uint32)))
         self.sizes = np.concatenate((self.sizes, np.array([*map(len, new)], np.int64)))

@@ -23,10 +23,14 @@ SLICE = 500
 
 
 def _ngrams(hasher: TokenHasher, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the tokens and token pairs of all texts, text by text, and their number for each text."""
+    """Positions of the tokens and token pairs of all texts, text by text, and their number for each text.
+
+    A token next to its like gives the same pair whatever the token is.
+    """
     tokens, sizes = hasher(texts)
     ends = np.cumsum(sizes)
     pairs = tokens * np.uint32(0x9E3779B1) ^ np.roll(tokens, -1)
+    pairs[tokens == np.roll(tokens, -1)] = 1
     pairs[ends[sizes > 0] - 1] = 0  # the last token of a text has no pair
     both = np.column_stack((tokens, pairs)).ravel()
     return (both * np.uint32(0x85EBCA6B) >> np.uint32(14)).astype(np.int64) % (SIZE - 1), 2 * sizes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +25,19 @@ WORDS = 1 << 18
 #: Positions: words, then the earlier categories' probabilities, then the intercept.
 SIZE = WORDS + len(CATEGORIES)
 SAMPLE = 8_000
-FOLDS = 3
-TOXIC_FROM = 0.5
+FOLDS = 2
+TOXIC_FROM = 0.3
+_letters = re.compile(r"[^\W\d_]+").findall
+
+
+def _words_and_stems(text: str) -> list[str]:
+    """Lower-case words and their first four letters, which inflected and compound forms share."""
+    words = _letters(text.lower())
+    return words + [f"{w[:4]}-" for w in words if len(w) >= 4]
 
 
 def _distinct_words(hasher: TokenHasher, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word positions of each text, as positions and the text that each belongs to."""
+    """Distinct word and stem positions of each text, with the text that each belongs to."""
     tokens, sizes = hasher(texts)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     both = np.unique(owner * WORDS + (tokens * np.uint32(0x9E3779B1) >> np.uint32(14)))
@@ -39,7 +47,7 @@ def _distinct_words(hasher: TokenHasher, texts: list[str | None]) -> tuple[np.nd
 def _fit_one(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray) -> np.ndarray:
     known = np.arange(WORDS, WORDS + earlier.shape[1])
     full = [(np.concatenate((at, known, [SIZE - 1])), np.concatenate((np.ones(len(at)), p, [1.0]))) for at, p in zip(rows, earlier)]
-    return ftrl.train(full, labels, SIZE, passes=4, rate=0.3, l1=3.0)
+    return ftrl.train(full, labels, SIZE, passes=8, rate=3.0, l1=4.0)
 
 
 def _predict(at: np.ndarray, owner: np.ndarray, earlier: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -49,13 +57,15 @@ def _predict(at: np.ndarray, owner: np.ndarray, earlier: np.ndarray, weights: np
 
 def _train(sample: pd.DataFrame) -> dict[str, np.ndarray]:
     """Fit the chain. Later models learn from probabilities that models without the row's own fold have given."""
-    hasher = TokenHasher(lower=True)
+    hasher = TokenHasher(_words_and_stems)
     rows = [_distinct_words(hasher, [text])[0] for text in sample["text"]]
     fold = np.arange(len(rows)) % FOLDS
     earlier, chain = np.empty((len(rows), 0)), []
     for category in CATEGORIES:
         labels = sample[category].to_numpy(float)
         chain.append(_fit_one(rows, earlier, labels))
+        if category == CATEGORIES[-1]:
+            break
         unseen = np.zeros(len(rows))
         for k in range(FOLDS):
             inside, outside = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
@@ -85,7 +95,7 @@ def toxicity(text: Column, chain: np.ndarray) -> Column:
 
     @F.pandas_udf(", ".join(f"{c} double" for c in CATEGORIES))
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hasher = TokenHasher(lower=True)
+        hasher = TokenHasher(_words_and_stems)
         for batch in batches:
             parts = [np.empty((0, len(CATEGORIES)))]
             for k in range(0, len(batch), SLICE):
