@@ -75,9 +75,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     the new ``text``, and adds ``n_lines``, the lines that aren't blank, and ``n_removed``. A null text stays null. Rows
     that are equal in ``doc_id`` and ``text`` are one document.
     """
-    lines = split_lines(docs)
+    solid = stored(split_lines(docs).where("size > 0"), "lines")
     place = F.struct("doc_id", "text_id", "at")
-    solid = lines.where("size > 0")
     firsts = stored(solid.groupBy("line_id").agg(F.min(place).alias("first")), "line-firsts")
     pairs = similar_lines(solid, max_edits)
     ordered = pairs.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")

@@ -16,7 +16,7 @@ from civicworks.llm.lookup import TokenHasher
 #: Weights of the model; the last one is the intercept.
 SIZE = 1 << 18
 #: At most about this many labelled documents train the model.
-SAMPLE = 8_000
+SAMPLE = 5_000
 PASSES = 4
 REJECT_BELOW = 0.3
 SLICE = 500
@@ -38,10 +38,11 @@ def _ngrams(hasher: TokenHasher, texts: list[str | None]) -> tuple[np.ndarray, n
 
 def _train(sample: pd.DataFrame) -> dict[str, np.ndarray]:
     hasher, rows = TokenHasher(), []
-    for text in sample["text"]:
-        at, _ = _ngrams(hasher, [text])
-        at, counts = np.unique(at, return_counts=True)
-        rows.append((np.append(at, SIZE - 1), np.append(counts / np.sqrt(max(1, counts.sum())), 1.0)))
+    for k in range(0, len(sample), SLICE):
+        flat, sizes = _ngrams(hasher, sample["text"].iloc[k : k + SLICE].tolist())
+        for at in np.split(flat, np.cumsum(sizes)[:-1]):
+            at, counts = np.unique(at, return_counts=True)
+            rows.append((np.append(at, SIZE - 1), np.append(counts / np.sqrt(max(1, counts.sum())), 1.0)))
     weights = ftrl.train(rows, sample["label"].to_numpy(float), SIZE, PASSES, rate=0.3, l1=0.05)
     return {"weights": weights.astype(np.float32)}
 

@@ -24,7 +24,7 @@ CATEGORIES = ("insult", "contempt", "toxic")
 WORDS = 1 << 18
 #: Positions: words, then the earlier categories' probabilities, then the intercept.
 SIZE = WORDS + len(CATEGORIES)
-SAMPLE = 8_000
+SAMPLE = 5_000
 FOLDS = 2
 TOXIC_FROM = 0.3
 _letters = re.compile(r"[^\W\d_]+").findall
@@ -58,7 +58,11 @@ def _predict(at: np.ndarray, owner: np.ndarray, earlier: np.ndarray, weights: np
 def _train(sample: pd.DataFrame) -> dict[str, np.ndarray]:
     """Fit the chain. Later models learn from probabilities that models without the row's own fold have given."""
     hasher = TokenHasher(_words_and_stems)
-    rows = [_distinct_words(hasher, [text])[0] for text in sample["text"]]
+    rows = []
+    for k in range(0, len(sample), SLICE):
+        texts = sample["text"].iloc[k : k + SLICE].tolist()
+        at, owner = _distinct_words(hasher, texts)
+        rows += np.split(at, np.searchsorted(owner, np.arange(1, len(texts))))
     fold = np.arange(len(rows)) % FOLDS
     earlier, chain = np.empty((len(rows), 0)), []
     for category in CATEGORIES:
