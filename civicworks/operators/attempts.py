@@ -23,11 +23,13 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def classified(attempts: DataFrame) -> DataFrame:
-    """Distinct attempts with ``outcome`` and exception ``reason`` added."""
-    df = distinct_attempts(attempts)
-    return df.withColumn(
-        "outcome", classify_response(F.col("key"), F.col("status"), F.col("content_type"), F.col("body"), F.col("error"))
-    ).withColumn("reason", error_reason(F.col("error")))
+    """Distinct attempts with ``outcome`` and exception ``reason`` instead of the response.
+
+    The response is classified before repeated lines are dropped, so its text is never shuffled.
+    """
+    outcome = classify_response(F.col("key"), F.col("status"), F.col("content_type"), F.col("body"), F.col("error"))
+    df = attempts.withColumn("outcome", outcome).withColumn("reason", error_reason(F.col("error")))
+    return distinct_attempts(df.drop("body", "content_type", "error"))
 
 
 def response_classification(attempts: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def response_classification(attempts: DataFrame) -> DataFrame:
 
 
 def error_classification(attempts: DataFrame) -> DataFrame:
-    df = distinct_attempts(attempts).where(F.col("error").isNotNull())
+    df = distinct_attempts(attempts.where(F.col("error").isNotNull()).select("attempt_id", "client_id", "error"))
     reason = error_reason(F.col("error"))
     flags = error_flags(F.col("error"))
     return df.select(
@@ -145,14 +147,14 @@ def source_health(
 
     ``events`` carry ``ts``, ``attempt_id`` and ``outcome``; a success resets the
     streak, an event flagged by ``failure`` adds to failures and the streak, others
-    change nothing. The source turns unhealthy for good at the first failure flagged
+    change nothing (a source that only has those still gets its row). The source turns unhealthy for good at the first failure flagged
     ``immediate``, or at the ``streak_limit``-th failure when no success came before
     it (then failures and streak are both that number).
     """
     ev = events.select(
         by, "ts", "attempt_id", (F.col("outcome") == "success").alias("ok"), failure.alias("bad"),
         label.alias("label"), immediate.alias("now"),
-    ).where(F.col("ok") | F.col("bad"))
+    )
     pos = _pos()
     first = ev.groupBy(by).agg(
         F.count_if("ok").alias("successes"), F.count_if("bad").alias("failures"),

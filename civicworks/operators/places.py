@@ -68,8 +68,9 @@ def notes(enriched: DataFrame) -> DataFrame:
 
 
 def issue_code_counts(enriched: DataFrame) -> DataFrame:
-    n = notes(enriched)
-    return n.groupBy("code", "severity").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    """Notes per code, the most frequent first."""
+    counts = notes(enriched).groupBy("code", "severity").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    return counts.orderBy(F.desc("n"), "code")
 
 
 def issue_filter(enriched: DataFrame, codes: list[str] | None = None) -> DataFrame:
@@ -94,8 +95,7 @@ def validate_enrichment(enriched: DataFrame) -> DataFrame:
     levels_ok = F.forall(F.array(*[F.col(f"psgc.{lvl}_name") for lvl in ["barangay", "municipality", "province", "region"]]),
                          lambda x: present(x))
     has_text = present(F.col("project_description_clean"))
-    removed = ~F.coalesce(F.upper(F.col("project_description_clean")).contains("BARANGAY "), F.lit(False)) | \
-        (F.col("project_description_clean") == F.col("description"))
+    removed = ~F.coalesce(F.upper(F.col("project_description_clean")).contains("BARANGAY "), F.lit(False))
     codes = F.transform(F.coalesce(F.col("misc_notes"), F.array().cast("array<string>")), lambda x: note_code(x))
     match_note = F.array_contains(codes, "MATCH_FOUND") | F.array_contains(codes, "DIRECT_MATCH_FOUND")
     miss_note = F.array_contains(codes, "LOCATION_NOT_FOUND")

@@ -35,13 +35,16 @@ def work_type_samples(contracts: DataFrame, per_type: int = 10, max_dir_len: int
 
 
 def sample_documents(samples: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One document per sample row, keyed by its folders, ready to be written
-    partitioned by ``infra_dir`` and ``work_dir``. An id shared by several documents
-    (documents without an id read ``Unknown``) takes the earliest ``doc_id``."""
+    """One document per sample row, keyed by its folders, ready to be written partitioned by ``infra_dir`` and ``work_dir``.
+
+    Documents without an id all read ``Unknown``. The document is therefore looked up by its ``doc_id``: the earliest
+    one with the sample's id that holds the sample's work type.
+    """
     meta = ("doc_id", "landed_at", "path", "env_status", "env_code")
     body = F.struct(*[F.col(c) for c in contracts.columns if c not in meta])
-    docs = contracts.select("contractId", "doc_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
-    joined = samples.join(docs, "contractId")
-    w = Window.partitionBy("typeOfWork", "contractId").orderBy("doc_id")
-    return joined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+    docs = contracts.select("doc_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
+    holders = contracts.select("doc_id", "contractId", F.explode("components").alias("c")).select(
+        "doc_id", "contractId", F.col("c.typeOfWork").alias("typeOfWork"))
+    first = holders.groupBy("typeOfWork", "contractId").agg(F.min("doc_id").alias("doc_id"))
+    return samples.join(first, ["typeOfWork", "contractId"]).join(docs, "doc_id").select(
         "infra_dir", "work_dir", "contractId", "rank", "document")

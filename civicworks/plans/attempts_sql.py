@@ -92,7 +92,7 @@ FROM r
 def _health(by: str, where: str, bad: str, label: str, now: str, limit: int) -> str:
     return CLASSIFIED + f"""
 , e AS (SELECT {by}, ts, attempt_id, outcome = 'success' AS ok, {bad} AS bad, {label} AS label, {now} AS now
-        FROM c WHERE {where} AND (outcome = 'success' OR {bad}))
+        FROM c WHERE {where})
 , s AS (SELECT *,
    sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER w AS successes,
    sum(CASE WHEN bad THEN 1 ELSE 0 END) OVER w AS failures,
