@@ -87,8 +87,6 @@ def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, by: s
                 last_bad, last_reason = pd.Timestamp(ts[i]), label[i]
         last_id = new_last_id
         state.update((s, f, streak, last_ok, last_bad, last_reason, since, last_id))
-    if s == 0 and f == 0:
-        return
     yield pd.DataFrame([{
         by: key[0], "successes": s, "failures": f, "current_streak": streak, "last_success_ts": last_ok,
         "last_failure_ts": last_bad, "last_reason": last_reason, "unhealthy_since": since,

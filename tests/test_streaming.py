@@ -129,8 +129,7 @@ def test_source_health_matches_ordered_replay(spark, attempts_table, by):
             w = replay(rows, lambda r: True, "not_supported", 8, 8)
         else:
             w = replay(rows, lambda r: r.outcome == "exception", "connect", 2, 2)
-        if w[0] or w[1]:
-            want[key] = w
+        want[key] = w
     assert set(got) == set(want)
     for key, (s, f, streak, last_ok, last_bad, reason, since) in want.items():
         g = got[key]
