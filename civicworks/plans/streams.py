@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicworks.session import work_dir
 from civicworks.sources.tables import read_table
 from civicworks.streaming import source_health, ingest, progress
-from civicworks.streaming.runner import table_stream
+from civicworks.streaming.runner import SLICE_ROWS, ordered_stream, table_stream
 
 
 def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -34,11 +34,19 @@ def stream_error_bursts(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return progress.error_bursts(spark, out)
 
 
+def _stream_health(spark: SparkSession, tables_dir: str, out_dir: str | None, by: str, policy: dict) -> DataFrame:
+    """Health per source after the whole attempt log, streamed in ``attempt_id`` order whatever order its files have."""
+    target = out_dir or work_dir(spark, f"stream_health_{by}")
+    out, checkpoint = os.path.join(target, "out"), os.path.join(target, "checkpoint")
+    log = source_health.outcomes(read_table(spark, tables_dir, "fetch_attempts"), by)
+    ordered = ordered_stream(spark, log, "attempt_id", os.path.join(target, "log"), SLICE_ROWS)
+    source_health.run_health(ordered, out, checkpoint, by, policy)
+    return source_health.health(spark, out, by)
+
+
 def stream_client_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Client profile health kept as keyed state over the attempt stream."""
-    out, ck = _dirs(spark, "stream_client_health", out_dir)
-    source_health.run_client_health(table_stream(spark, tables_dir, "fetch_attempts"), out, ck)
-    return source_health.client_health(spark, out)
+    return _stream_health(spark, tables_dir, out_dir, "client_id", source_health.CLIENT_POLICY)
 
 
 def stream_detail_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,6 +60,4 @@ def stream_detail_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def stream_route_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Relay-route health kept as keyed state over the attempt stream."""
-    out, ck = _dirs(spark, "stream_route_health", out_dir)
-    source_health.run_route_health(table_stream(spark, tables_dir, "fetch_attempts"), out, ck)
-    return source_health.route_health(spark, out)
+    return _stream_health(spark, tables_dir, out_dir, "route_id", source_health.ROUTE_POLICY)

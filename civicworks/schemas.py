@@ -65,7 +65,7 @@ CONTRACT_DDL = ", ".join(
 CONTRACT = f"STRUCT<{CONTRACT_DDL}>"
 
 # Envelope of a detail response; sampled copies carry only ``data``.
-ENVELOPE = f"STRUCT<status: BIGINT, code: STRING, data: {CONTRACT}>"
+ENVELOPE_FIELDS = f"status: BIGINT, code: STRING, data: {CONTRACT}"
 
 # The 20 non-location fields of a listing row, then its location.
 LISTING_FIELDS = [

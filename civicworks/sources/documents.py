@@ -15,6 +15,27 @@ from civicworks import schemas
 
 UNKNOWN_ID = "Unknown"
 
+# JSON as its standard has it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_COMPLETE = "_complete"
+
+
+def parse_object(body: Column, fields: str = "") -> Column:
+    """Parse a text that is one JSON object into a struct of ``fields`` and ``_complete``.
+
+    The parser stops at the end of the first value and ignores what follows. So the text's last brace gets a member put
+    before it: ``_complete`` is true only if that brace closes the outer object, and null for any other text.
+    """
+    text = F.rtrim(body, F.lit(" \t\r\n"))
+    marked = F.concat(F.left(text, F.length(text) - 1), F.lit(f',"{_COMPLETE}":true}}'))
+    schema = f"STRUCT<{fields}{', ' if fields else ''}{_COMPLETE}: BOOLEAN>"
+    return F.from_json(F.when(text.endswith("}"), marked), schema, STRICT)
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else."""
+    return F.coalesce(parse_object(body)[_COMPLETE], body.rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$"), F.lit(False))
+
 
 def parse_contracts(docs: DataFrame) -> DataFrame:
     """One row per document whose body is a JSON object with a non-null object ``data``.
@@ -22,12 +43,13 @@ def parse_contracts(docs: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``landed_at``, ``path``, the envelope's ``env_status`` and
     ``env_code``, and every contract field at the top level. The contract id is kept as landed (possibly null).
     """
-    env = F.from_json(F.col("body"), schemas.ENVELOPE)
+    env = parse_object(F.col("body"), schemas.ENVELOPE_FIELDS)
     parsed = docs.select(
         "doc_id", "landed_at", "path", env.getField("data").alias("data"),
         env.getField("status").alias("env_status"), env.getField("code").alias("env_code"),
+        env.getField(_COMPLETE).alias(_COMPLETE),
     )
-    return parsed.where(F.col("data").isNotNull()).select(
+    return parsed.where(F.col("data").isNotNull() & F.col(_COMPLETE)).select(
         "doc_id", "landed_at", "path", "env_status", "env_code", "data.*")
 
 
@@ -60,26 +82,24 @@ def current_by_id(docs: DataFrame) -> DataFrame:
 
 
 def document_status(docs: DataFrame) -> DataFrame:
-    """Validate each landed document: adds ``variant`` data, ``contract_id`` and ``reason``.
+    """Validate each landed document: adds ``reason`` and ``contract_id``.
 
     ``reason`` is null for a loadable document, else the first failing rule:
     ``unparsable`` (not JSON text or not an object), ``no_data`` (no object ``data``)
     or ``no_contract_id`` (``data.contractId`` absent, null, not a string or empty).
     """
-    v = F.col("_v")
-    shape = F.schema_of_variant(v)
-    data_shape = F.schema_of_variant(F.try_variant_get(v, "$.data", "variant"))
-    id_shape = F.schema_of_variant(F.try_variant_get(v, "$.data.contractId", "variant"))
-    cid = F.try_variant_get(v, "$.data.contractId", "string")
+    data = parse_object(F.col("body"), "data: STRUCT<contractId: STRING>")["data"]
+    cid = F.col("_data.contractId")
+    # The typed parse also gives numbers as text. A text with repeated member names has no variant form.
+    id_shape = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col("body")), "$.data.contractId", "variant"))
     reason = (
-        F.when(shape.isNull() | ~shape.startswith("OBJECT"), F.lit("unparsable"))
-        .when(data_shape.isNull() | ~data_shape.startswith("OBJECT"), F.lit("no_data"))
-        .when(F.coalesce(id_shape != "STRING", F.lit(True)) | F.coalesce(cid == "", F.lit(True)),
+        F.when(~is_json_object(F.col("body")), F.lit("unparsable"))
+        .when(F.col("_data").isNull(), F.lit("no_data"))
+        .when(F.coalesce(cid == "", F.lit(True)) | (F.coalesce(id_shape, F.lit("STRING")) != "STRING"),
               F.lit("no_contract_id"))
     )
-    with_v = docs.withColumn("_v", F.expr("try_parse_json(body)"))
-    checked = with_v.select("*", reason.alias("reason"), cid.alias("_cid"))
-    return checked.withColumn("contract_id", F.when(F.col("reason").isNull(), F.col("_cid"))).drop("_v", "_cid")
+    checked = docs.withColumn("_data", data).withColumn("reason", reason)
+    return checked.withColumn("contract_id", F.when(F.col("reason").isNull(), cid)).drop("_data")
 
 
 def read_json_files(spark, path: str, glob: str = "*.json") -> DataFrame:

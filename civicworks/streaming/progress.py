@@ -1,9 +1,9 @@
 """Running outcome totals and error bursts over the fetch-attempt stream.
 
-Repeated log lines (the same ``attempt_id``) are dropped with a watermark on ``ts``,
-so the de-duplication state is evicted once the stream has moved ``late_tolerance``
-past a row; the tolerance must cover how late rows can be logged, or late copies
-would be dropped as too late.
+Repeated log lines (the same ``attempt_id``) are dropped. By default every id is
+remembered, so files may arrive in any order and no row is too late. A stream that runs
+for good can bound that state with ``late_tolerance``: ids are then forgotten, and older
+rows dropped, once the stream has moved that far past them.
 """
 
 from __future__ import annotations
@@ -14,24 +14,23 @@ from pyspark.sql import functions as F
 from civicworks.functions.classify import classify_response
 from civicworks.streaming import runner
 
-DEFAULT_LATE_TOLERANCE = "7 days"
 
+def _deduplicated(attempts: DataFrame, late_tolerance: str | None) -> DataFrame:
+    timed = runner.event_time(attempts)
+    if late_tolerance is None:
+        return timed.dropDuplicates(["attempt_id"])
+    return timed.withWatermark("ts", late_tolerance).dropDuplicatesWithinWatermark(["attempt_id"])
 
-def _deduplicated(attempts: DataFrame, late_tolerance: str) -> DataFrame:
-    return runner.event_time(attempts).withWatermark("ts", late_tolerance).dropDuplicatesWithinWatermark(
-        ["attempt_id"])
 
-
-def outcome_counts(attempts: DataFrame, late_tolerance: str = DEFAULT_LATE_TOLERANCE) -> DataFrame:
+def outcome_counts(attempts: DataFrame, late_tolerance: str | None = None) -> DataFrame:
     """Streaming counts per ``(client_id, outcome)`` of distinct attempts."""
-    d = _deduplicated(attempts, late_tolerance)
     outcome = classify_response(F.col("key"), F.col("status"), F.col("content_type"), F.col("body"), F.col("error"))
-    return d.select("client_id", outcome.alias("outcome")).groupBy("client_id", "outcome").agg(
-        F.count(F.lit(1)).alias("n"))
+    d = _deduplicated(attempts.select("attempt_id", "ts", "client_id", outcome.alias("outcome")), late_tolerance)
+    return d.groupBy("client_id", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_outcome_progress(attempts: DataFrame, out_dir: str, checkpoint: str,
-                         processing_time: str | None = None, late_tolerance: str = DEFAULT_LATE_TOLERANCE):
+                         processing_time: str | None = None, late_tolerance: str | None = None):
     """Run the totals; each micro-batch appends the counters it changed to ``out_dir``."""
     counts = outcome_counts(attempts, late_tolerance)
     return runner.run(counts, lambda df, i: runner.write_batch(df, out_dir, i), checkpoint, "update", processing_time)
@@ -48,7 +47,7 @@ def outcome_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def exception_windows(attempts: DataFrame, window: str = "30 seconds", slide: str = "10 seconds",
-                      late_tolerance: str = DEFAULT_LATE_TOLERANCE) -> DataFrame:
+                      late_tolerance: str | None = None) -> DataFrame:
     """Streaming exception counts per sliding window and route (null route: direct attempts)."""
     d = _deduplicated(attempts, late_tolerance).where(F.col("error").isNotNull())
     return d.groupBy(F.window("ts", window, slide).alias("w"), "route_id").agg(F.count(F.lit(1)).alias("n"))
@@ -56,8 +55,8 @@ def exception_windows(attempts: DataFrame, window: str = "30 seconds", slide: st
 
 def run_error_bursts(attempts: DataFrame, out_dir: str, checkpoint: str, processing_time: str | None = None,
                      window: str = "30 seconds", slide: str = "10 seconds",
-                     late_tolerance: str = DEFAULT_LATE_TOLERANCE):
-    """Run the window counts; windows older than the watermark leave the state store."""
+                     late_tolerance: str | None = None):
+    """Run the window counts; with a ``late_tolerance``, windows older than it leave the state store."""
     counts = exception_windows(attempts, window, slide, late_tolerance).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "route_id", "n")
     return runner.run(counts, lambda df, i: runner.write_batch(df, out_dir, i), checkpoint, "update", processing_time)

@@ -11,12 +11,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicworks.sources.tables import table_path
 
+# Rows per file of an ordered log: one file is one micro-batch, which bounds the rows that a single key brings to it.
+SLICE_ROWS = 2_000_000
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read a landed table as a file stream, ``max_files_per_trigger`` files per micro-batch.
@@ -32,6 +36,30 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.parquet(path)
 
 
+def ordered_stream(spark: SparkSession, rows: DataFrame, key: str, folder: str,
+                   slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Stream ``rows`` in ascending order of ``key``, one slice of about ``slice_rows`` rows per micro-batch.
+
+    A landed log may lie in files of any order. Its rows are written to ``folder`` slice by slice, so the file source,
+    which reads the oldest file first, meets them in order. Rows whose key is already in ``folder`` are left out:
+    calling this again with a longer log adds only what is new.
+    """
+    rows = rows.dropDuplicates([key])
+    try:
+        rows = rows.join(spark.read.parquet(folder).select(key), key, "left_anti").select(rows.columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows = rows.checkpoint()
+    n = max(1, -(-rows.count() // slice_rows))
+    cuts = rows.select(F.percentile_approx(key, [i / n for i in range(1, n)], 100_000)).first()[0] if n > 1 else []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = rows if low is None else rows.where(F.col(key) > low)
+        part = part if high is None else part.where(F.col(key) <= high)
+        part.repartition(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
 def event_time(df: DataFrame, col: str = "ts") -> DataFrame:
     """``col`` as a zoned timestamp, the type watermarks and windows need (wall-clock
     values read in the session time zone, UTC for these jobs)."""

@@ -1,12 +1,12 @@
 """Client-profile and relay-route health kept as keyed state over the attempt stream.
 
 Each source's state holds its counters, last times and reason, the moment it turned
-unhealthy and the last ``attempt_id`` applied. Within a micro-batch a source's
-attempts are applied in ``attempt_id`` order, and any id at or below the stored one
-is skipped, so a repeated log line or a batch run again after a restart is applied
-once. The per-group update is vectorised with numpy; a source's rows in one
-micro-batch form one group, so the batch size (files per trigger) bounds the work of
-the busiest source.
+unhealthy and the last ``attempt_id`` applied. Repeated log lines are dropped by their
+id before the update. Streaks depend on order, so micro-batches must arrive in
+``attempt_id`` order (``runner.ordered_stream`` feeds a log that way); a new attempt
+older than the state fails the stream instead of being lost. The per-group update is
+vectorised with numpy; a source's rows in one micro-batch form one group, so the batch
+size bounds the work of the busiest source.
 """
 
 from __future__ import annotations
@@ -55,8 +55,10 @@ def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, by: s
     if not frames:
         return
     rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values("attempt_id", kind="stable").drop_duplicates("attempt_id")
-    rows = rows[rows["attempt_id"] > last_id]
+    rows = rows.sort_values("attempt_id", kind="stable")
+    if int(rows["attempt_id"].iloc[0]) <= last_id:
+        raise ValueError(f"attempt {rows['attempt_id'].iloc[0]} of {key[0]} arrived after attempt {last_id}: "
+                         "feed the log in attempt_id order")
     if len(rows):
         new_last_id = int(rows["attempt_id"].iloc[-1])
         is_ok = rows["outcome"] == "success"
@@ -93,37 +95,39 @@ def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, by: s
     }])
 
 
-def health_updates(attempts: DataFrame, by: str, policy: dict) -> DataFrame:
-    """Streaming health rows of the sources (``by``: ``client_id`` or ``route_id``)
-    touched by each micro-batch; attempts without a source are left out.
+def outcomes(attempts: DataFrame, by: str) -> DataFrame:
+    """``by, attempt_id, ts, outcome, reason`` of the attempts that have a source (``client_id`` or ``route_id``).
 
-    Outcome and reason are computed in the JVM before the keyed update; only the
-    columns the update needs cross to Python.
+    The response text is read here and goes no further.
     """
-    classified = runner.event_time(attempts).where(F.col(by).isNotNull()).select(
+    return runner.event_time(attempts).where(F.col(by).isNotNull()).select(
         by, "attempt_id", "ts",
         classify_response(F.col("key"), F.col("status"), F.col("content_type"), F.col("body"),
                           F.col("error")).alias("outcome"),
         error_reason(F.col("error")).alias("reason"),
     )
-    return classified.groupBy(by).applyInPandasWithState(
+
+
+def health_updates(classified: DataFrame, by: str, policy: dict) -> DataFrame:
+    """Streaming health rows of the sources touched by each micro-batch of ``outcomes``."""
+    return classified.dropDuplicates(["attempt_id"]).groupBy(by).applyInPandasWithState(
         lambda key, pdfs, state: _apply(key, pdfs, state, by, policy),
         f"{by} string, {HEALTH_COLUMNS}", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def run_health(attempts: DataFrame, out_dir: str, checkpoint: str, by: str, policy: dict,
+def run_health(classified: DataFrame, out_dir: str, checkpoint: str, by: str, policy: dict,
                processing_time: str | None = None):
-    updates = health_updates(attempts, by, policy)
+    updates = health_updates(classified, by, policy)
     return runner.run(updates, lambda df, i: runner.write_batch(df, out_dir, i), checkpoint, "update",
                       processing_time)
 
 
 def run_client_health(attempts: DataFrame, out_dir: str, checkpoint: str, processing_time: str | None = None):
-    return run_health(attempts, out_dir, checkpoint, "client_id", CLIENT_POLICY, processing_time)
+    return run_health(outcomes(attempts, "client_id"), out_dir, checkpoint, "client_id", CLIENT_POLICY, processing_time)
 
 
 def run_route_health(attempts: DataFrame, out_dir: str, checkpoint: str, processing_time: str | None = None):
-    return run_health(attempts, out_dir, checkpoint, "route_id", ROUTE_POLICY, processing_time)
+    return run_health(outcomes(attempts, "route_id"), out_dir, checkpoint, "route_id", ROUTE_POLICY, processing_time)
 
 
 def health(spark: SparkSession, out_dir: str, by: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civicworks.operators import attempts as A
 from civicworks.operators import loads
+from civicworks.plans import streams
 from civicworks.sources.tables import read_table
 from civicworks.streaming import source_health, ingest, progress
 
@@ -188,3 +189,25 @@ def test_ingest_keeps_untouched_buckets_and_older_arrivals_lose(spark):
     assert got["N1"] == ("incoming", 4)
     assert all(got[f"K{i}"] == ("store", None) for i in range(20) if i != 3)
     assert [r.doc_id for r in ingest.quarantined(spark, out).collect()] == [2]
+
+
+@pytest.mark.parametrize("job", [streams.stream_client_health, streams.stream_route_health])
+def test_health_does_not_depend_on_the_files_of_the_log(spark, data_root, job, monkeypatch):
+    """The same log in four files that each hold ids from all over it, fed in several slices."""
+    single = os.path.join(data_root, "odd")
+    tables = tempfile.mkdtemp(prefix="unordered-")
+    log = read_table(spark, single, "fetch_attempts")
+    log.repartition(4, F.xxhash64("attempt_id", "ts")).write.parquet(os.path.join(tables, "fetch_attempts.parquet"))
+    want = sorted(map(tuple, job(spark, single).collect()))
+    monkeypatch.setattr(streams, "SLICE_ROWS", 500)
+    target = os.path.join(tables, "job")
+    assert sorted(map(tuple, job(spark, tables, out_dir=target).collect())) == want
+    assert sorted(map(tuple, job(spark, tables, out_dir=target).collect())) == want
+    assert len(want) > 1
+
+
+def test_outcome_totals_keep_attempts_of_older_files(spark, attempts_table):
+    """Newest attempts first, so that every later file is older than all before it."""
+    out = run_in_two_steps(spark, attempts_table, F.col("ts").desc(), progress.run_outcome_progress)
+    total = progress.outcome_totals(spark, out).where("scope = 'all'").agg(F.sum("n")).first()[0]
+    assert total == attempts_table.select("attempt_id").distinct().count()
