@@ -110,3 +110,22 @@ def validate_enrichment(enriched: DataFrame) -> DataFrame:
                               F.col(f"f{i}").cast("bigint").alias("n_failed"))
                      for i, name in enumerate(["code_10_digits", "all_levels", "location_removed", "notes_agree"], 1)])
     return agg.select(F.inline(rows))
+
+
+def place_reach(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """How many distinct place names of each level the contracts reach, out of all in the gazetteer.
+
+    Both tables have ``barangay_name`` to ``region_name``. All four levels get a row; null and ``''`` are no names.
+    """
+    levels = ["barangay", "municipality", "province", "region"]
+
+    def names(df: DataFrame) -> DataFrame:
+        each = F.explode(F.array(*[F.struct(F.lit(x).alias("level"), F.col(f"{x}_name").alias("name")) for x in levels]))
+        return df.select(each.alias("n")).select("n.*").where("name <> ''").groupBy("level", "name").count()
+
+    reached = names(places).groupBy("level").agg(F.sum("count").alias("n_contracts"), F.count("*").alias("names_reached"))
+    known = names(gazetteer).groupBy("level").agg(F.count("*").alias("names_total"))
+    every = places.sparkSession.createDataFrame([(x,) for x in levels], "level string")
+    counts = every.join(reached, "level", "left").join(known, "level", "left").na.fill(0)
+    pct = 100.0 * F.col("names_reached") / F.greatest("names_total", F.lit(1))
+    return counts.select("level", "n_contracts", "names_reached", "names_total", pct.alias("pct_reached"))

@@ -229,3 +229,9 @@ def enrich_and_export(spark: SparkSession, tables_dir: str, out_dir: str | None
               spark.read.text(os.path.join(target, "json")).select(F.lit("json").alias("export"), F.count("*").alias("n"))]
     out = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return out.select("export", F.lit(target).alias("path"), F.col("n").cast("bigint").alias("rows"))
+
+
+def place_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the gazetteer the matched contracts reach, per level."""
+    matched = enriched_contracts(spark, tables_dir).select("psgc.*")
+    return places.place_reach(matched, resolve_hierarchy(_gazetteer(spark, tables_dir)))

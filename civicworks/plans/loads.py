@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicworks.operators import history
 from civicworks.operators import loads as L
 from civicworks.session import work_dir
 from civicworks.sources import ledgers, listings, sinks
@@ -98,3 +99,11 @@ def detail_upsert_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     merged = L.upsert_store(_t(spark, tables_dir, "raw_store"), docs)
     sinks.write_table(merged, os.path.join(target, "snapshot"))
     return spark.read.parquet(os.path.join(target, "snapshot")).select("contract_id", "json", "source", "doc_id")
+
+
+def contract_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every contract over all loads, written as a table."""
+    records = history.contract_records(_t(spark, tables_dir, "raw_store"), _t(spark, tables_dir, "detail_docs"))
+    target = out_dir or work_dir(spark, "history")
+    sinks.write_table(history.contract_history(records), target)
+    return spark.read.parquet(target)
