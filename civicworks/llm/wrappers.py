@@ -130,37 +130,37 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return parts.groupBy("host").applyInPandas(_merge, schema).select("host", "wrapper")
 
 
-def article_slots(wrapper: str | None) -> set[str]:
-    """The text slots of a wrapper that belong to the article.
+def article_slots(wrapper: str | None) -> dict[str, bool]:
+    """The text slots of a wrapper that can hold an article, and whether each lies inside an article or main part.
 
-    These are the slots inside an article or main part, if the wrapper has any, and all slots otherwise, without those in
-    menus, adverts, forms, comments and the like.
+    Slots in menus, adverts, forms, comments and the like are left out.
     """
     slots = {t.rstrip("?+")[:-1] for t in (wrapper or "").split("\n") if t.rstrip("?+").endswith("#")}
-    parts = {slot: [p.rstrip("]").split("[") + [""] for p in slot.split("/")] for slot in slots}
+    found = {}
+    for slot in slots:
+        parts = [p.rstrip("]").split("[") + [""] for p in slot.split("/")]
+        names = {p[0] for p in parts}
+        inside = any(p[0] in ("article", "main") or p[1] == "main" for p in parts)
+        apart = names & (NO_TEXT | ASIDE) or any(p[1] == "other" for p in parts)
+        if not apart and ("header" not in names or inside):
+            found[slot] = inside
+    return found
 
-    def inside(slot: str) -> bool:
-        return any(p[0] in ("article", "main") or p[1] == "main" for p in parts[slot])
 
-    def wanted(slot: str) -> bool:
-        names = {p[0] for p in parts[slot]}
-        apart = names & (NO_TEXT | ASIDE) or any(p[1] == "other" for p in parts[slot])
-        return not apart and ("header" not in names or inside(slot))
+def article(html: str | None, slots: dict[str, bool]) -> str:
+    """Text of a page's article slots: one line per block, white space in a block as one space.
 
-    slots = {slot for slot in slots if wanted(slot)}
-    return {slot for slot in slots if inside(slot)} or slots
-
-
-def article(html: str | None, slots: set[str]) -> str:
-    """Text of a page's article slots: one line per block, white space in a block as one space."""
-    lines, block = [], ""
+    A page with text in an article or main part gives only that; any other page gives the text of all its slots.
+    """
+    lines, block, inside = [], "", False
     for path, text in blocks(html):
         if not text:
-            lines.append(block)
+            lines.append((inside, " ".join(block.split())))
             block = ""
         elif path in slots:
-            block += text
-    return "\n".join(filter(None, (" ".join(b.split()) for b in [*lines, block])))
+            block, inside = block + text, slots[path]
+    lines = [(inside, line) for inside, line in [*lines, (inside, " ".join(block.split()))] if line]
+    return "\n".join([line for inside, line in lines if inside] or [line for _, line in lines])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

@@ -31,6 +31,6 @@ def test_frame(spark):
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     got = {r.page_id: r.text for r in extract_articles(df).collect()}
     assert all(got[i] == f"Text {i}" for i in range(40))
-    assert (got[50], got[51], got[52], got[53]) == ("x", "", "", "")
+    assert (got[50], got[51], got[52], got[53]) == ("x", "", "", "odd")
     assert extract_articles(df).count() == len(rows)
     assert extract_articles(df.limit(0)).count() == 0
