@@ -18,11 +18,16 @@ NO_TEXT = set("script style noscript template iframe svg object head title selec
 ASIDE = set("nav footer aside form menu dialog".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split())
-#: Names in class, id or role that mark a part as something other than the article.
+#: Elements that hold the article, so no name marks them as another part.
+KEPT = set("html body main article".split())
+_OTHER = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter"
+    r"|notices?|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)"
+)
+#: Whole names in class, id or role that mark a part as something other than the article. A compound name counts if it
+#: only adds what kind of box it is ("comment-list"), not if it tells about something else ("has-sidebar").
 OTHER_PART = re.compile(
-    r"(^|[-_ ])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter"
-    r"|notices?|popup|promo\w*|related|repl(y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[-_ ])",
-    re.IGNORECASE,
+    rf"(?:site[-_])?{_OTHER}(?:[-_](?:{_OTHER}|area|bar|box|buttons?|container|form|items?|links?|list|posts?|section|wrap|wrapper))*", re.IGNORECASE
 )
 #: Partial wrappers made of a host's pages before they are aligned with one another.
 PARTS = 32
@@ -67,9 +72,12 @@ def blocks(html: str | None) -> Iterator[tuple[str, str]]:
                 if open_[k] not in ("p", "li", "td", "th", "dd", "dt"):
                     break
             if name not in VOID:
-                labels = " ".join("".join(found) for found in _NAMES.findall(tag[3]))
+                labels = " ".join("".join(found) for found in _NAMES.findall(tag[3])).split()
+                other = name not in KEPT and any(map(OTHER_PART.fullmatch, labels))
+                if name in ("article", "main") and not any(n.startswith(("article[", "main[")) for n in names):
+                    names[:] = [n.replace("[other]", "[around]" if name == "article" else "[]") for n in names]
                 open_.append(name)
-                names.append(f"{name}[{'other' if OTHER_PART.search(labels) else 'main' if 'main' in labels.split() else ''}]")
+                names.append(f"{name}[{'other' if other else 'main' if 'main' in labels else ''}]")
             yield "/".join(names), ""
 
 
@@ -133,14 +141,15 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def article_slots(wrapper: str | None) -> dict[str, bool]:
     """The text slots of a wrapper that can hold an article, and whether each lies inside an article or main part.
 
-    Slots in menus, adverts, forms, comments and the like are left out.
+    Slots in menus, adverts, forms, comments and the like are left out. An article element within a part of such a name may
+    be the article or a comment, so it counts like text outside of articles.
     """
     slots = {t.rstrip("?+")[:-1] for t in (wrapper or "").split("\n") if t.rstrip("?+").endswith("#")}
     found = {}
     for slot in slots:
         parts = [p.rstrip("]").split("[") + [""] for p in slot.split("/")]
         names = {p[0] for p in parts}
-        inside = any(p[0] in ("article", "main") or p[1] == "main" for p in parts)
+        inside = any(p[0] in ("article", "main") or p[1] == "main" for p in parts) and all(p[1] != "around" for p in parts)
         apart = names & (NO_TEXT | ASIDE) or any(p[1] == "other" for p in parts)
         if not apart and ("header" not in names or inside):
             found[slot] = inside

@@ -24,6 +24,17 @@ def test_templates():
     assert [text_of(x) for x in (None, "", "<", "just text", "<p></p>")] == ["", "", "<", "just text", ""]
 
 
+def test_names_of_parts():
+    for page in (
+        "<body class='single has-sidebar'><p>Text</p>", "<article class='post comments-open'><p>Text</p></article>", "<article class='comments'>Text</article>",
+        "<div class='elementor-widget'>Text</div>", "<div class='widget'><article>Text</article></div>", "<div class='widget'><main>Text</main><p>More</p></div>",
+    ):
+        assert text_of(page + "<div class='post-1 comment-list'>Nice</div><div id=sidebar>Side</div>") == "Text"
+    comments = "<ol class='comments'><li><article>Nice</article></ol>"
+    assert text_of(f"<article>Text</article>{comments}") == "Text"
+    assert text_of(f"<div>Text</div>{comments}") == "Text\nNice"
+
+
 def test_frame(spark):
     page = "<nav>Menu</nav><article><p>Text %d</p></article>"
     rows = [(i, "http://A.example/x", page % i, "clash") for i in range(40)]
