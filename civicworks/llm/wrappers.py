@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -29,11 +31,14 @@ _OTHER = (
 OTHER_PART = re.compile(
     rf"(?:site[-_])?{_OTHER}(?:[-_](?:{_OTHER}|area|bar|box|buttons?|container|form|items?|links?|list|posts?|section|wrap|wrapper))*", re.IGNORECASE
 )
+#: Different articles of a host that must share a text before it counts as constant; two may just be versions of one.
+LEAST_SHARED = 3
 #: Partial wrappers made of a host's pages before they are aligned with one another.
 PARTS = 32
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_TEXT = re.compile(r"(.*)#([0-9a-f]{16})?[?+]*", re.DOTALL)
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 
 
@@ -81,6 +86,38 @@ def blocks(html: str | None) -> Iterator[tuple[str, str]]:
             yield "/".join(names), ""
 
 
+def lines(html: str | None) -> Iterator[tuple[str, str]]:
+    """Every start and end of a block element ("") and every line of text, white space as one space, with its path."""
+    at, block = "", ""
+    for path, text in [*blocks(html), ("", "")]:
+        if block and (not text or path != at):
+            if line := " ".join(block.split()):
+                yield at, line
+            block = ""
+        if text:
+            at, block = path, block + text
+        else:
+            yield path, ""
+
+
+def text_key(path: str, line: str) -> str:
+    return blake2b(f"{path}\n{line}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+@lru_cache(maxsize=10_000)
+def article_slot(path: str) -> bool | None:
+    """Whether text at a path lies inside an article or main part; None if it cannot belong to an article.
+
+    That is text in menus, adverts, forms, comments and the like. An article element within a part of such a name may be
+    the article or a comment, so it counts like text outside of articles.
+    """
+    parts = [p.rstrip("]").split("[") + [""] for p in path.split("/")]
+    names = {p[0] for p in parts}
+    inside = any(p[0] in ("article", "main") or p[1] == "main" for p in parts) and all(p[1] != "around" for p in parts)
+    apart = names & (NO_TEXT | ASIDE) or any(p[1] == "other" for p in parts)
+    return None if apart or ("header" in names and not inside) else inside
+
+
 def fold(tokens: list[str]) -> list[str]:
     """Replace a group of tokens that follows itself by one repeated group, whose tokens end in ``+``."""
     kinds = sorted(set(tokens))
@@ -107,14 +144,31 @@ def align(wrapper: list[str], page: list[str]) -> list[str]:
     return merged
 
 
-def stream(html: str | None) -> str:
-    """Token stream of a page for alignment: block elements and text slots, repeated groups folded."""
+def page_tokens(html: str | None) -> str:
+    """Token stream of a page: block elements and texts, each text that an article can have with its key."""
     tokens = []
-    for path, text in blocks(html):
-        token = f"{path}#" if text.strip() else path
-        if (text.strip() or not text) and (not tokens or tokens[-1] != token):
+    for path, line in lines(html):
+        token = path if not line else f"{path}#" if article_slot(path) is None else f"{path}#{text_key(path, line)}"
+        if not tokens or tokens[-1] != token:
             tokens.append(token)
-    return "\n".join(fold(tokens))
+    return "\n".join(tokens)
+
+
+def settle(tokens: str, constant: Set[str] = frozenset()) -> str:
+    """Token stream for alignment: only constant texts keep their key, others become slots; repeated groups are folded."""
+    left = []
+    for token in tokens.split("\n"):
+        text = _TEXT.fullmatch(token)
+        if text and text[2] not in constant:
+            token = f"{text[1]}#"
+        if not left or left[-1] != token:
+            left.append(token)
+    return "\n".join(fold(left))
+
+
+def stream(html: str | None) -> str:
+    """Settled token stream of a single page, which has no constant texts."""
+    return settle(page_tokens(html))
 
 
 def _merge(pages: pd.DataFrame) -> pd.DataFrame:
@@ -125,51 +179,63 @@ def _merge(pages: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": pages["host"].iloc[:1], "wrapper": ["\n".join(wrapper or [])], "n": [int(pages["n"].sum())]})
 
 
+def constant_texts(pages: DataFrame) -> DataFrame:
+    """``of, constant``: keys of the texts that most articles of a host repeat word for word at the same path.
+
+    ``pages`` has ``host`` and ``tokens``. Copies of an article count once, so a text is not constant because its page is
+    stored many times.
+    """
+    keys = F.array_sort(F.array_distinct(F.regexp_extract_all("tokens", F.lit("#([0-9a-f]{16})(?:\n|$)"), F.lit(1))))
+    articles = pages.select("host", keys.alias("keys")).where(F.size("keys") > 0).distinct()
+    each = articles.select("host", F.explode(F.concat(F.array(F.lit("")), "keys")).alias("key"))
+    shared = stored(each.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SHARED), "shared-texts")
+    total = shared.where("key = ''").select(F.col("host").alias("of"), F.col("n").alias("articles"))
+    most = shared.where("key != ''").join(total, F.col("host") == F.col("of")).where("2 * n > articles")
+    return most.groupBy("of").agg(F.concat_ws("\n", F.array_sort(F.collect_list("key"))).alias("constant"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper``: one token pattern per host that matches the streams of all its pages.
 
-    Equal streams are counted first, so a host with very many pages leaves few rows. Its distinct streams are aligned in
-    up to ``PARTS`` parts, and the parts' patterns with one another.
+    Texts that differ between the pages become slots; texts that stay the same are part of the pattern. Equal streams are
+    counted first, so a host with very many pages leaves few rows. Its distinct streams are aligned in up to ``PARTS``
+    parts, and the parts' patterns with one another.
     """
-    streams = F.pandas_udf(lambda html: html.map(stream), "string")
-    counted = pages.select("host", streams("html").alias("wrapper")).groupBy("host", "wrapper").agg(F.count("*").alias("n"))
+    tokens = F.pandas_udf(lambda html: html.map(page_tokens), "string")
+    read = stored(pages.select("host", tokens("html").alias("tokens")), "page-tokens")
+
+    @F.pandas_udf("string")
+    def settled(tokens: pd.Series, constant: pd.Series) -> pd.Series:
+        known = {c: frozenset((c or "").split("\n")) for c in constant.unique()}
+        return pd.Series([settle(t, known[c]) for t, c in zip(tokens, constant)], dtype=object)
+
+    constant = stored(constant_texts(read), "constant-texts")
+    streams = read.join(constant, F.col("host") == F.col("of"), "left").select("host", settled("tokens", "constant").alias("wrapper"))
+    counted = streams.groupBy("host", "wrapper").agg(F.count("*").alias("n"))
     schema = "host string, wrapper string, n long"
     parts = counted.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)).alias("part")).applyInPandas(_merge, schema)
     return parts.groupBy("host").applyInPandas(_merge, schema).select("host", "wrapper")
 
 
-def article_slots(wrapper: str | None) -> dict[str, bool]:
-    """The text slots of a wrapper that can hold an article, and whether each lies inside an article or main part.
+def article_slots(wrapper: str | None) -> tuple[dict[str, bool], set[str]]:
+    """The text slots of a wrapper that can hold an article, each with whether it lies inside an article or main part,
+    and the keys of the wrapper's own texts."""
+    texts = [text for text in map(_TEXT.fullmatch, (wrapper or "").split("\n")) if text]
+    slots = {text[1]: inside for text in texts if (inside := article_slot(text[1])) is not None}
+    return slots, {text[2] for text in texts if text[2]}
 
-    Slots in menus, adverts, forms, comments and the like are left out. An article element within a part of such a name may
-    be the article or a comment, so it counts like text outside of articles.
-    """
-    slots = {t.rstrip("?+")[:-1] for t in (wrapper or "").split("\n") if t.rstrip("?+").endswith("#")}
-    found = {}
-    for slot in slots:
-        parts = [p.rstrip("]").split("[") + [""] for p in slot.split("/")]
-        names = {p[0] for p in parts}
-        inside = any(p[0] in ("article", "main") or p[1] == "main" for p in parts) and all(p[1] != "around" for p in parts)
-        apart = names & (NO_TEXT | ASIDE) or any(p[1] == "other" for p in parts)
-        if not apart and ("header" not in names or inside):
-            found[slot] = inside
-    return found
-
-
-def article(html: str | None, slots: dict[str, bool]) -> str:
+
+def article(html: str | None, wrapper: tuple[dict[str, bool], set[str]]) -> str:
     """Text of a page's article slots: one line per block, white space in a block as one space.
 
-    A page with text in an article or main part gives only that; any other page gives the text of all its slots.
+    Texts of the wrapper itself are left out, unless the page has no other. A page with text in an article or main part
+    gives only that; any other page gives the text of all its slots.
     """
-    lines, block, inside = [], "", False
-    for path, text in blocks(html):
-        if not text:
-            lines.append((inside, " ".join(block.split())))
-            block = ""
-        elif path in slots:
-            block, inside = block + text, slots[path]
-    lines = [(inside, line) for inside, line in [*lines, (inside, " ".join(block.split()))] if line]
-    return "\n".join([line for inside, line in lines if inside] or [line for _, line in lines])
+    slots, constant = wrapper
+    found = [(path, line) for path, line in lines(html) if line and path in slots]
+    if constant:
+        found = [(path, line) for path, line in found if text_key(path, line) not in constant] or found
+    return "\n".join([line for path, line in found if slots[path]] or [line for _, line in found])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

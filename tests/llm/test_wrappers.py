@@ -45,3 +45,15 @@ def test_frame(spark):
     assert (got[50], got[51], got[52], got[53]) == ("x", "", "", "odd")
     assert extract_articles(df).count() == len(rows)
     assert extract_articles(df.limit(0)).count() == 0
+
+
+def test_constant_texts_are_no_article(spark):
+    """Made-up pages with a notice and a menu in elements of neutral names."""
+    same = "<div>We moved to a new address.</div><div><ul><li>Home<li>News</ul></div>"
+    rows = [(i, "http://a.example/", f"{same}<div><p>Text {i}<p>{'Again' if i < 3 else i}</div>") for i in range(9)]
+    rows += [(i, "http://a.example/", "<div>odd</div>") for i in (10, 11)] + [(12, "http://a.example/", same)]
+    rows += [(i, "http://copies.example/", f"<script>{i}</script><p>Copy") for i in range(20, 26)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(9)] == [f"Text {i}\n{'Again' if i < 3 else i}" for i in range(9)]
+    assert (got[10], got[11], got[12]) == ("odd", "odd", "We moved to a new address.\nHome\nNews")
+    assert all(got[i] == "Copy" for i in range(20, 26))
