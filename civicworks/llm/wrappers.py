@@ -33,8 +33,8 @@ OTHER_PART = re.compile(
 )
 #: Different articles of a host that must share a text before it counts as constant; two may just be versions of one.
 LEAST_SHARED = 3
-#: Partial wrappers made of a host's pages before they are aligned with one another.
-PARTS = 32
+#: Token streams of a host that one task aligns with one another, on average.
+STREAMS = 64
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -198,8 +198,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper``: one token pattern per host that matches the streams of all its pages.
 
     Texts that differ between the pages become slots; texts that stay the same are part of the pattern. Equal streams are
-    counted first, so a host with very many pages leaves few rows. Its distinct streams are aligned in up to ``PARTS``
-    parts, and the parts' patterns with one another.
+    counted first, so a host with very many pages leaves few rows. Its distinct streams are aligned in groups of about
+    ``STREAMS``, then the groups' patterns in such groups, until each host has one.
     """
     tokens = F.pandas_udf(lambda html: html.map(page_tokens), "string")
     read = stored(pages.select("host", tokens("html").alias("tokens")), "page-tokens")
@@ -212,9 +212,20 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     constant = stored(constant_texts(read), "constant-texts")
     streams = read.join(constant, F.col("host") == F.col("of"), "left").select("host", settled("tokens", "constant").alias("wrapper"))
     counted = streams.groupBy("host", "wrapper").agg(F.count("*").alias("n"))
+    return merged(stored(counted, "page-streams")).select("host", "wrapper")
+
+
+def merged(streams: DataFrame, size: int = STREAMS) -> DataFrame:
+    """One row per host from ``host, wrapper, n``: rounds of merges, each in groups of about ``size`` streams."""
     schema = "host string, wrapper string, n long"
-    parts = counted.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)).alias("part")).applyInPandas(_merge, schema)
-    return parts.groupBy("host").applyInPandas(_merge, schema).select("host", "wrapper")
+    while True:
+        groups = streams.groupBy("host").agg(F.ceil(F.count("*") / size).alias("groups")).where("groups > 1")
+        groups = stored(groups.withColumnRenamed("host", "of"), "stream-groups")
+        if groups.isEmpty():
+            return streams.groupBy("host").applyInPandas(_merge, schema)
+        dealt = streams.join(groups, F.col("host") == F.col("of"), "left").select(streams.columns + ["groups"])
+        part = F.pmod(F.xxhash64("wrapper"), F.coalesce("groups", F.lit(1))).alias("part")
+        streams = stored(dealt.groupBy("host", part).applyInPandas(_merge, schema), "partial-wrappers")
 
 
 def article_slots(wrapper: str | None) -> tuple[dict[str, bool], set[str]]:

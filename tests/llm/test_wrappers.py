@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from civicworks.llm.wrappers import align, article, article_slots, extract_articles, fold, stream
+from civicworks.llm import wrappers
+from civicworks.llm.wrappers import align, article, article_slots, extract_articles, fold, merged, stream
 
 
 def test_patterns():
@@ -57,3 +58,18 @@ def test_constant_texts_are_no_article(spark):
     assert [got[i] for i in range(9)] == [f"Text {i}\n{'Again' if i < 3 else i}" for i in range(9)]
     assert (got[10], got[11], got[12]) == ("odd", "odd", "We moved to a new address.\nHome\nNews")
     assert all(got[i] == "Copy" for i in range(20, 26))
+
+
+def test_streams_merge_in_bounded_groups(spark, monkeypatch):
+    """One host has most streams; no task may align more than a few of them."""
+    align_group = wrappers._merge
+
+    def bounded(pages):
+        assert len(pages) <= 30
+        return align_group(pages)
+
+    monkeypatch.setattr(wrappers, "_merge", bounded)
+    rows = [("big", f"a\n{i}#\nb", 1) for i in range(600)] + [("small", "a", 2), ("small", "b", 3)]
+    got = {r.host: r for r in merged(spark.createDataFrame(rows, "host string, wrapper string, n long"), size=8).collect()}
+    assert (got["big"].n, got["small"].n) == (600, 5)
+    assert {t.rstrip("?+") for t in got["big"].wrapper.split("\n")} == {"a", "b"} | {f"{i}#" for i in range(600)}
