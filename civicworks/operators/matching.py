@@ -1,12 +1,12 @@
 """Joins of parsed place names to the gazetteer: similarity join, substring join, code lookup.
 
 Only *distinct* queries are matched; results are joined back to the contracts.
-Both joins are blocked on n-grams of the gazetteer's distinct names (a bounded
-index, broadcast after a size check), so no query is compared with every place:
+Both joins find every match without scoring each query against each place:
 
-* the similarity join takes as candidates the places at the finest level a query
-  names whose name shares at least two trigrams with it (the blocking is part of
-  the scorer's definition), scores them by edit distance and keeps the best ``k``;
+* the similarity join compares the distinct names of the queries with those of the
+  gazetteer, level by level. A mean reaches the threshold only if one of its levels
+  does, so places without a near name at any level cannot match. The others, at the
+  finest level a query names, are scored by edit distance and the best ``k`` kept;
 * the substring join is exact: a name containing the query contains the query's
   first n-gram, so an equi-join on that n-gram followed by ``contains`` finds every
   match.
@@ -34,8 +34,23 @@ def similarity(a: Column, b: Column) -> Column:
     return F.coalesce(F.when(longest > 0, 100.0 * (1 - F.levenshtein(a, b) / longest)), F.lit(0.0))
 
 
-def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0, k: int = 5,
-                min_shared: int = 2) -> DataFrame:
+def near_names(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """``via, q_name, p_name``: pairs of names at one level whose similarity reaches ``threshold``.
+
+    ``wanted`` has ``via`` and ``q_name``, ``known`` has ``via`` and ``p_name``. The edit distance is at least the
+    difference in length, so most pairs of unlike length are settled without it.
+    """
+    a, b = F.length("q_name"), F.length("p_name")
+    may_reach = 100.0 * F.least(a, b) >= threshold * F.greatest(a, b) - 1e-6
+    spread = wanted.distinct().repartition(wanted.sparkSession.sparkContext.defaultParallelism * 4)
+    return spread.join(bounded(known.distinct()), "via").where(may_reach & _reaches(F.col("q_name"), F.col("p_name"), threshold))
+
+
+def _reaches(a: Column, b: Column, threshold: float) -> Column:
+    return similarity(a, b) >= threshold - 1e-6
+
+
+def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0, k: int = 5) -> DataFrame:
     """Similarity join: ``(qid, psgc_id, score, n_matches)`` for each query with a candidate.
 
     ``queries``: ``qid`` and ``barangay``, ``municipality``, ``province`` (any may be null).
@@ -44,20 +59,15 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     scoring at least ``threshold`` are ranked by score, then ``ord``; the best wins and
     ``n_matches`` counts the kept candidates (at most ``k``).
 
-    Blocking (part of the definition): a candidate is a place at the query's finest
-    level whose comparison name shares at least ``min_shared`` distinct trigrams of
-    the space-padded names with the query's finest name (every trigram of a name with
-    fewer). The gram join produces (query, name) pairs per shared gram and an
-    aggregate counts them, so no query is scored against the whole gazetteer.
+    The result is that of scoring every place at the query's finest level. Candidates
+    are the places with a near name at one of the levels, which may be an upper one.
     """
     q = queries.select(
         "qid", *[name_key(F.col(lvl)).alias(f"q_{lvl}") for lvl in QUERY_LEVELS])
     present = {lvl: F.coalesce(F.col(f"q_{lvl}") != "", F.lit(False)) for lvl in QUERY_LEVELS}
     finest_level = (F.when(present["barangay"], "barangay").when(present["municipality"], "municipality")
                     .when(present["province"], "province"))
-    finest_name = (F.when(present["barangay"], F.col("q_barangay")).when(present["municipality"], F.col("q_municipality"))
-                   .when(present["province"], F.col("q_province")))
-    q = q.withColumn("level", finest_level).withColumn("qname", finest_name).where("level IS NOT NULL")
+    q = q.withColumn("level", finest_level).where("level IS NOT NULL")
 
     p = places.select("psgc_code", "ord", *[name_key(F.col(f"{lvl}_name")).alias(f"p_{lvl}") for lvl in QUERY_LEVELS],
                       F.col("location_type"))
@@ -65,22 +75,18 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     p = p.withColumn("level", F.when(own_level == "barangay", "barangay")
                      .when(own_level.isin("municipality", "city"), "municipality")
                      .when(own_level == "province", "province")).where("level IS NOT NULL")
-    p = p.withColumn("pname", F.when(F.col("level") == "barangay", F.col("p_barangay"))
-                     .when(F.col("level") == "municipality", F.col("p_municipality")).otherwise(F.col("p_province")))
-
-    def padded(c):
-        return F.concat(F.lit(" "), c, F.lit(" "))
-
-    name_index = p.select("level", "pname").distinct().select(
-        "level", "pname", F.explode(_grams(padded(F.col("pname")), 3)).alias("gram"))
-    query_grams = q.select("qid", "level", "qname").distinct().select(
-        "qid", "level", F.size(_grams(padded(F.col("qname")), 3)).alias("n_grams"),
-        F.explode(_grams(padded(F.col("qname")), 3)).alias("gram"))
-    shared = query_grams.join(bounded(name_index), ["level", "gram"]).groupBy("qid", "level", "pname").agg(
-        F.count(F.lit(1)).alias("n_shared"), F.first("n_grams").alias("n_grams"))
-    candidates = shared.where(F.col("n_shared") >= F.least(F.lit(min_shared), F.col("n_grams"))).select(
-        "qid", "level", "pname")
-    pairs = candidates.join(q, ["qid", "level"]).join(bounded(p), ["level", "pname"])
+
+    def by_level(side: str) -> Column:
+        """One row per level that has a name: ``via`` and the name."""
+        names = F.array(*[F.struct(F.lit(lvl).alias("via"), F.col(f"{side}_{lvl}").alias(f"{side}_name")) for lvl in QUERY_LEVELS])
+        return F.inline(F.filter(names, lambda n: F.coalesce(n[f"{side}_name"] != "", F.lit(False))))
+
+    q, p = q.select("*", by_level("q")), p.select("*", by_level("p"))
+    near = near_names(q.select("via", "q_name"), p.select("via", "p_name"), threshold)
+    pairs = q.join(near, ["via", "q_name"]).join(bounded(p), ["level", "via", "p_name"])
+    # A place that is near at several levels counts at the first of them only.
+    first = F.coalesce(*[F.when(present[lvl] & _reaches(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"), threshold), lvl) for lvl in QUERY_LEVELS])
+    pairs = pairs.where(F.col("via") == first)
 
     scored_levels = [F.when(present[lvl], similarity(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"))) for lvl in QUERY_LEVELS]
     n_levels = sum(F.when(present[lvl], 1).otherwise(0) for lvl in QUERY_LEVELS)

@@ -43,6 +43,7 @@ QUERIES = [
     ("q1", "POBLACION", "BATAC", None), ("q2", "POBLACON", None, None), ("q3", None, "LAOAG CITY", None),
     ("q4", None, None, "ILOCOS NORTE"), ("q5", "SAN NICOLAS", "BATAC", "ILOCOS NORTE"), ("q6", None, None, None),
     ("q7", "PINAS", None, None), ("q8", "ZZZ", None, None), ("q9", "", "batac", None),
+    ("typo", "PNIAS", None, None), ("upper", "ZZZ", "BATAC", "ILOCOS NORTE"), ("edge", "DANG", None, None), ("short", None, "BATCA", None),
 ]
 
 
@@ -63,12 +64,7 @@ def key(s):
     return " ".join(folded.split())
 
 
-def grams(s):
-    p = f" {s} "
-    return {p[i:i + 3] for i in range(len(p) - 2)} if len(p) > 3 else {p}
-
-
-def brute_force(resolved, threshold=60.0, k=5, min_shared=2):
+def brute_force(resolved, threshold=60.0, k=5):
     out = {}
     for qid, b, m, p in QUERIES:
         q = {"barangay": key(b), "municipality": key(m), "province": key(p)}
@@ -83,10 +79,6 @@ def brute_force(resolved, threshold=60.0, k=5, min_shared=2):
                    "province": "province"}.get(t)
             if own != finest:
                 continue
-            pname = key(r[f"{finest}_name"])
-            g = grams(q[finest])
-            if len(g & grams(pname)) < min(min_shared, len(g)):
-                continue
             total = 0.0
             for lv in levels:
                 a, c = q[lv], key(r[f"{lv}_name"])
@@ -108,6 +100,7 @@ def test_similarity_join_matches_brute_force(spark):
     got = {r.qid: (r.psgc_id, round(r.score, 6), r.n_matches) for r in M.fuzzy_match(q, resolved).collect()}
     want = brute_force([r.asDict() for r in resolved.collect()])
     assert got == want
+    assert got["typo"][0] == "0102802003" and "upper" in got and "short" in got
     assert got["q1"][0] == "0102802001" and got["q7"][0] == "0102802003" and "q8" not in got
 
 
