@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from civicworks.functions.jsontext import json_leaves, json_paths
 from civicworks.operators.diff import field_dictionary
 from civicworks.operators.history import contract_history, contract_records
 from civicworks.operators.places import place_reach
@@ -23,6 +24,15 @@ def test_versions_follow_the_loads(spark):
     assert rows[0].valid_from is None and rows[0].valid_to == rows[1].valid_from and rows[2].valid_to is None
 
 
+def test_any_depth(spark):
+    for levels in (12, 40):
+        deep = '{"a":' * levels + '["x\\\\\\"{[",[2]]' + "}" * levels
+        df = spark.createDataFrame([(1, deep), (2, '{"b":{}}'), (3, '{"b":1}')], "k int, t string").select("k", F.parse_json("t").alias("v"))
+        path = ".".join("a" * levels)
+        assert {tuple(r) for r in json_paths(df, "k", "v").collect()} == {(1, path, '["x\\\\\\"{[",[2]]'), (3, "b", "1")}
+        assert {tuple(r) for r in json_leaves(df, "k", "v").collect()} == {(1, f"{path}[0]", 'x\\"{['), (1, f"{path}[1][0]", "2"), (3, "b", "1")}
+
+
 def test_dictionary_tells_filled_from_present(spark):
     texts = ['{"a":1,"b":{"c":"x"},"d":[]}', '{"a":"1","b":{"c":""},"d":[1]}', '{"a":null,"b":{"c":"null"}}', "{}"]
     records = spark.createDataFrame([(t,) for t in texts], "t string").select(F.lit("detail").alias("source"), F.parse_json("t").alias("record"))
