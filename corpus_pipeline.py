@@ -32,10 +32,17 @@ def new_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs, shingle=4, max_bits=4).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Keep one row of each group of near-duplicates: the one with the smallest id, then the smallest hash of the row.
+
+    A row without an id stays only if no row of its group has one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*COLUMNS).alias("row"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=4, max_bits=4)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("_rows"))
+    first = stored(first.withColumnRenamed("doc_id", "_first"), "simhash-firsts")
+    kept = docs.withColumn("_key", key).join(first, F.col("_key").eqNullSafe(F.col("_first")))
+    # Only rows that are equal in every column share a key, so just these need to be brought together.
+    return kept.where("_rows = 1").union(kept.where("_rows > 1").dropDuplicates(["_key"])).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
