@@ -27,13 +27,18 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """Path of a folder below the shared checkpoint folder that no earlier run has used."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus/{job}/{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor costs no earlier work, and later reads prune columns.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus/{job}/{uuid.uuid4().hex}"
+    path = new_folder(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
