@@ -24,7 +24,7 @@ SLICE = 500
 _NONE = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if it is printable, else one from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters, spare = [""] * 256, 256
@@ -37,6 +37,11 @@ def _byte_letters() -> list[str]:
     return letters
 
 
+def normalized(text: str) -> str:
+    """Composed and in lower case, letter by letter, so a capital sigma never becomes a final one."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 class Vocabulary:
     """A byte-pair vocabulary with word-end symbols, read from a tokenizer's JSON file."""
 
@@ -49,7 +54,7 @@ class Vocabulary:
         for piece, i in [*ids.items(), *self.special.items()]:
             self.pieces[i] = piece
         self.words = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([ids[c] for c in letters])
         self.final = np.array([ids[c + suffix] for c in letters])
         merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in spec["model"]["merges"]]
@@ -131,9 +136,7 @@ class Encoder:
         """Encode new stretches by way of their distinct words."""
         words, rows = Seen(), []
         for stretch in stretches:
-            # Lower-casing goes letter by letter, so a capital sigma never becomes a final one.
-            plain = unicodedata.normalize("NFC", stretch).replace("Σ", "σ").lower()
-            rows.append([words[w] for w in self.find(plain)])
+            rows.append([words[w] for w in self.find(normalized(stretch))])
         flat = np.array([w for row in rows for w in row], np.int64)
         ids, sizes = self.vocabulary.encode_words(list(words))
         begins = np.cumsum(sizes) - sizes

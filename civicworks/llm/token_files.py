@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,30 +21,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from civicworks.llm.bpe import Encoder, Vocabulary, vocabulary_file
+from civicworks.llm.bpe import Encoder, Vocabulary, byte_letters, normalized, vocabulary_file
 from civicworks.llm.common import documents, new_folder, stored
 from civicworks.llm.perfect_hash import PerfectHash, mixed
 
 END_ID = 2
 #: Bytes that a reader takes from a file at a time; a longer document is read whole.
 BLOCK = 16 << 20
+#: Distinct stretches of text whose ids a task remembers before it starts afresh.
+KEPT = 300_000
 _PRINT_SEED = 1 << 20
 _LEAST = np.iinfo(np.int64).min
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 class LibraryEncoder(Encoder):
-    """Has the tokenizers library encode each new stretch between white space, and remembers its ids."""
+    """Has the tokenizers library merge each new word, and remembers the ids of the stretches between white space."""
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        super().__init__(Vocabulary(path))
+    def __init__(self, path: str, vocabulary: Vocabulary):
+        self.merge = _tokenizer(path).model.tokenize
+        self.letters = dict(enumerate(byte_letters()))
+        super().__init__(vocabulary, kept=KEPT)
 
     def _learn(self, stretches: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(stretches, add_special_tokens=False)]
-        self.ids = np.concatenate((self.ids, np.array([i for ids in found for i in ids], np.int32)))
-        self.sizes = np.concatenate((self.sizes, np.array([*map(len, found)], np.int64)))
+        words, ids, sizes = {}, [], []
+        for stretch in stretches:
+            word, end = (stretch, "") if stretch.isalpha() else (stretch[:-1], stretch[-1])
+            if stretch.isascii() and word.isalpha() and not end.isalnum():  # the usual case, a word and perhaps a full stop
+                parts = (word.lower(), end) if end else (word.lower(),)
+            else:
+                parts = self.find(normalized(stretch))
+            before = len(ids)
+            for part in parts:
+                found = words.get(part)
+                if found is None:
+                    found = words[part] = self._ids(part)
+                ids += found
+            sizes.append(len(ids) - before)
+        self.ids = np.concatenate((self.ids, np.array(ids, np.int32)))
+        self.sizes = np.concatenate((self.sizes, np.array(sizes, np.int64)))
+
+    def _ids(self, word: str) -> list[int]:
+        if not word.isascii() or not word.isprintable():
+            word = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
+        return [token.id for token in self.merge(word)]
 
 
 def _slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[list[str | None]]:
@@ -65,11 +90,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
     target, base = fs.FileSystem.from_uri(folder)
     target.create_dir(base, recursive=True)
-    width = 2 if max(end_id, Tokenizer.from_file(vocabulary).get_vocab_size() - 1) < 1 << 16 else 4
+    known = Vocabulary(vocabulary)
+    width = 2 if max(end_id, len(known.pieces) - 1) < 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, base = fs.FileSystem.from_uri(folder)
-        encoder, keys, sizes = LibraryEncoder(vocabulary), [], []
+        encoder, keys, sizes = LibraryEncoder(vocabulary, known), [], []
         path = f"{base}/{uuid.uuid4().hex}"
         with out.open_output_stream(f"{path}.ids") as payload:
             for batch in batches:

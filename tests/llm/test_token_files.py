@@ -6,12 +6,14 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from civicworks.llm.bpe import vocabulary_file
+from civicworks.llm.bpe import Vocabulary, vocabulary_file
 from civicworks.llm.common import new_folder
 from civicworks.llm.perfect_hash import PerfectHash
-from civicworks.llm.token_files import END_ID, read_token_files, token_file_digests, write_token_files
+from civicworks.llm.token_files import END_ID, LibraryEncoder, read_token_files, token_file_digests, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +21,11 @@ def library():
     return Tokenizer.from_file(vocabulary_file())
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    return Vocabulary(vocabulary_file())
+
+
 def in_order(rows, library):
     """``doc_id, start, ids`` of all rows, by ascending id."""
     out, at = [], 0
@@ -73,3 +80,10 @@ def test_digests_of_all_documents(spark, odd, library):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()]
     want = [(i, at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, at, ids in in_order(rows, library)]
     assert sorted(map(tuple, token_file_digests(spark, odd).collect())) == want
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.one_of(st.sampled_from("aZé's.,9 \t"), st.characters(exclude_categories=("Cs", "Cn"))), max_size=30))
+def test_any_text(library, vocabulary, text):
+    ids, _ = LibraryEncoder(vocabulary_file(), vocabulary).encode([text])
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
