@@ -17,9 +17,9 @@ from civicworks.llm.common import documents, stored
 SLICE = 4 << 20
 #: Windows that a task sorts at a time. All windows of a route are sorted together.
 SORTED = 500_000
-#: A word that begins more windows than this doesn't route them on its own: the words after it count as well.
+#: A word pair that begins more windows than this doesn't route them on its own: the words after it count as well.
 CROWDED = 100_000
-#: Bits of a word filter, 8 MB. A fuller filter lets more rare words through, which costs time but changes no result.
+#: Bits of a filter, 8 MB. A fuller filter lets more rare pairs through, which costs time but changes no result.
 FILTER_BITS = 1 << 26
 
 _BREAK = b"\xff"  # never part of UTF-8
@@ -65,10 +65,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def word_filter(words: DataFrame) -> np.ndarray:
-    """Bits that are set for all of ``words``, and by chance for a few others. Its size doesn't grow with the words."""
-    bit = F.pmod(F.crc32(F.concat_ws(" ", "lang", "phrase")), F.lit(FILTER_BITS)) + 1  # Spark counts the bits from 1
-    parts = words.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+def _bit(first: Column | np.ndarray, second: Column | np.ndarray) -> Column | np.ndarray:
+    """Place of a word pair in a filter, from the checksums of the words."""
+    return (first * 1_000_003 + second) % FILTER_BITS
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Bits that are set for all of ``pairs``, and by chance for a few others. Its size doesn't grow with the pairs.
+
+    A single word counts as a pair of itself and nothing.
+    """
+    first, second = F.expr("crc32(substring_index(phrase, ' ', 1))"), F.expr("crc32(substr(phrase, instr(phrase || ' ', ' ') + 1))")
+    bit = _bit(F.crc32("lang") + first, second) + 1  # Spark counts the bits from 1
+    parts = pairs.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     found = parts.collect()
     size = max([len(r.bits) for r in found], default=1)
     bits = np.zeros((FILTER_BITS // size // 8 + 1, size), np.uint8)
@@ -77,11 +86,31 @@ def word_filter(words: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def _has(bits: np.ndarray, lang: str, words: pa.Array) -> np.ndarray:
-    at = np.array([crc32(w, crc32(lang.encode() + b" ")) for w in words.to_pylist()], np.int64) % FILTER_BITS
-    found = (bits[at >> 3] >> (at & 7) & 1).astype(bool)
-    found[0] = False  # the end of a piece
-    return found
+def _has(bits: np.ndarray, first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    at = _bit(first, second)
+    return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+
+
+def _sums(lang: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Checksums of the words, with that of the language added and without."""
+    sums = np.array([crc32(w) for w in words.to_pylist()], np.int64)
+    return sums + crc32(lang.encode()), sums
+
+
+def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """``lang, phrase, n``: how often two words follow each other, for words that the filter lets through."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, numbers, known in _by_language(batches):
+            kept = _has(words, _sums(lang, known)[0], 0)
+            kept[0] = False  # the end of a piece
+            first, second = numbers[:-1].astype(np.int64), numbers[1:]
+            both = kept[first] & kept[second]
+            pairs, n = np.unique(first[both] * len(known) + second[both], return_counts=True)
+            texts = [known.take(pa.array(x)) for x in divmod(pairs, len(known))]
+            yield _batch(lang, pc.binary_join_element_wise(*texts, b" "), n=n)
+
+    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _distinct_prefixes(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,29 +125,35 @@ def _distinct_prefixes(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def windows(docs: DataFrame, frequent: np.ndarray, crowded: np.ndarray, max_words: int) -> DataFrame:
-    """Up to ``max_words`` words from every place in a text on, as far as all of them may be frequent.
+    """Three to ``max_words`` words from every place in a text on, as far as all pairs in them are frequent.
 
     Rows are ``lang, phrase, since, n``. Such a row stands for its leading words of each length from ``since`` on, ``n``
-    times over, and its first ``since`` words are its route. They reach to the first word that is not crowded, so no
-    route is crowded. What lies before that word has its own row for each length, added up within the slice.
+    times over, and its first ``since`` words are its route. They reach to the end of the first pair that is not crowded,
+    so no route is crowded. What lies before has its own row for each length, added up within the slice.
     """
 
+    def leading(flags: np.ndarray) -> np.ndarray:
+        """How many of the pairs that begin at each place, one after the other, have their flag set."""
+        flags = np.append(flags, np.zeros(max_words - 1, bool))
+        return np.cumprod(np.lib.stride_tricks.sliding_window_view(flags, max_words - 1), axis=1).sum(axis=1)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, numbers, words in _by_language(batches):
-            kept, full = _has(frequent, lang, words), _has(crowded, lang, words)
-            ids = np.where(kept[numbers], numbers, 0)
-            ids = np.lib.stride_tricks.sliding_window_view(np.append(ids, np.zeros(max_words - 1, ids.dtype)), max_words)
-            ids = ids[(ids[:, 0] > 0) & (ids[:, 1] > 0)]
-            ids = ids * (np.cumprod(ids > 0, axis=1) > 0)
-            lead = np.cumprod(full[ids] & (ids > 0), axis=1).sum(axis=1)  # crowded words that a window begins with
-            sizes = (ids > 0).sum(axis=1)
+            with_lang, plain = _sums(lang, words)
+            first, second = with_lang[numbers[:-1]], plain[numbers[1:]]
+            linked = (numbers[:-1] > 0) & (numbers[1:] > 0) & _has(frequent, first, second)
+            sizes = leading(linked) + 1
+            lead = leading(linked & _has(crowded, first, second)) + 1  # words before the end of a pair that is not crowded
+            at = np.flatnonzero(sizes > 2)
+            sizes, lead = sizes[at], lead[at]
+            ids = np.append(numbers, np.zeros(max_words, numbers.dtype))[at[:, None] + np.arange(max_words)]
+            ids[np.arange(max_words) >= sizes[:, None]] = 0
             for size, group in enumerate(_distinct_prefixes(ids), 1):
-                whole = sizes == size
-                for rows, since in (((lead >= size) & (size > 1), None), (whole & (lead < size), lead + 1)):
+                for rows, since in (((lead >= size) & (size > 2), None), ((sizes == size) & (lead < size), lead + 1)):
                     at = np.flatnonzero(rows)
                     if len(at):
-                        _, first, n = np.unique(group[at], return_index=True, return_counts=True)
-                        at = at[first]
+                        _, one, n = np.unique(group[at], return_index=True, return_counts=True)
+                        at = at[one]
                         texts = pc.binary_join_element_wise(*[words.take(pa.array(ids[at, k])) for k in range(size)], b" ")
                         starts = np.full(len(at), size) if since is None else since[at]
                         yield _batch(lang, texts, since=starts.astype(np.int32), n=n)
@@ -152,7 +187,7 @@ def frequent_prefixes(ids: np.ndarray, since: np.ndarray, n: np.ndarray, min_cou
 
 
 def phrase_counts(rows: DataFrame, min_count: int, max_words: int, at_once: int = SORTED) -> DataFrame:
-    """``lang, phrase, n`` of all phrases of two words or more that occur at least ``min_count`` times in ``windows``.
+    """``lang, phrase, n`` of all phrases of three words or more that occur at least ``min_count`` times in ``windows``.
 
     A task sorts about ``at_once`` windows at a time, always whole routes.
     """
@@ -179,8 +214,8 @@ def phrase_counts(rows: DataFrame, min_count: int, max_words: int, at_once: int
         flat = words.flatten().dictionary_encode()
         ids[:, 1:][np.arange(max_words) < sizes[:, None]] = flat.indices.to_numpy() + 1
         # The language is the first key, so it counts as a word here.
-        found = [*frequent_prefixes(ids, table["since"].to_numpy() + 1, table["n"].to_numpy(), min_count)]
-        found = [(at, size - 1, n) for at, size, n in found if size > 2]
+        since = np.maximum(table["since"].to_numpy(), 3) + 1
+        found = [(at, size - 1, n) for at, size, n in frequent_prefixes(ids, since, table["n"].to_numpy(), min_count)]
         dictionary = flat.dictionary.to_pylist()
         yield pa.RecordBatch.from_pydict(
             {
@@ -211,13 +246,16 @@ def collocations(
     lowest-scoring cut counts, the first of several. A candidate inside a longer one that occurs as often is dropped.
     Returns ``lang, rank, phrase, a, l, r, n, score``; equal scores rank by ``a``, then by the phrase. A null language is
     ``und``, a null text has no words, repeated rows count again, and an empty table has no phrases. ``crowded`` is how
-    many windows may share a leading word before they are spread by further words; it changes no result.
+    many windows may share a leading pair before they are spread by further words; it changes no result.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(word_counts(docs), "phrase-words").where(F.col("n") >= min_count)
     totals, words = words.where("phrase = ''").selectExpr("lang", "n total"), words.where("phrase <> ''")
-    cut = windows(docs, word_filter(words), word_filter(words.where(F.col("n") > crowded)), max_words)
-    found = stored(phrase_counts(cut, min_count, max_words), "phrase-counts")
+    pairs = stored(pair_counts(docs, pair_filter(words)).where(F.col("n") >= min_count), "phrase-pairs")
+    found = pairs
+    if max_words > 2:
+        cut = windows(docs, pair_filter(pairs), pair_filter(pairs.where(F.col("n") > crowded)), max_words)
+        found = pairs.union(stored(phrase_counts(cut, min_count, max_words), "phrase-counts"))
 
     inner = F.explode(
         F.expr("flatten(transform(sequence(2, size(w) - 1), k -> transform(sequence(1, size(w) - k + 1), i -> array_join(slice(w, i, k), ' '))))")
