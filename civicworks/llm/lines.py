@@ -10,6 +10,9 @@ from civicworks.llm.common import documents, stored
 MAX_EDITS = 2
 #: Shorter lines count as repeated only if they are equal: two edits make many short lines of each other.
 MIN_EDITED_CHARS = 24
+#: Up to this many rows, 16 MB, are sent to every executor instead of moving all lines to them.
+BROADCAST_ROWS = 1_000_000
+_BLANK = " \t\r\x0b\x0c"
 
 
 def _segments(length: Column, max_edits: int) -> list[tuple[Column, Column]]:
@@ -45,45 +48,51 @@ def _probe_keys(max_edits: int) -> list[Column]:
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """Every line with its place ``doc_id, text_id, at`` and ``line, line_id, size``; white space around it is dropped."""
+    """Every line that isn't blank: its place ``doc_id, text_id, at``, ``line``, ``line_id`` and ``size``; white space around it is dropped."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.trim(F.translate("line", "\t\r\x0b\x0c", "    ")))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANK))).where("line <> ''")
     return lines.withColumn("line_id", F.unhex(F.md5("line"))).withColumn("size", F.length("line"))
 
 
-def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Ids ``a, b`` of different lines that are at most ``max_edits`` edits apart.
+def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``line_id`` of the lines of which an earlier line is at most ``max_edits`` edits away.
 
-    Such lines share one of ``max_edits + 1`` segments. They meet by the segment's hash, and the text of those that meet is
-    compared with an edit distance that only fills the band around its diagonal.
+    Such lines share one of ``max_edits + 1`` segments, so they have the hash of a segment in common. Nearly all hashes
+    belong to one line only. They are dropped first, and only lines with another hash bring their text along to be
+    compared, with an edit distance that fills just the band around its diagonal.
     """
-    long = lines.where(F.col("size") >= MIN_EDITED_CHARS)
-    index = long.select(F.explode(F.array(*_index_keys(max_edits))).alias("key"), F.col("line_id").alias("a")).distinct()
-    probes = long.select(F.explode(F.array(*_probe_keys(max_edits))).alias("key"), F.col("line_id").alias("b")).distinct()
-    pairs = index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = stored(pairs.distinct(), "line-pairs")
-    met = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = stored(long.join(met, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "line-texts")
-    both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-    return both.where(F.levenshtein("one", "other", max_edits) >= 0).select("a", "b")
-
-
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    long = lines.where(F.col("size") >= min_chars)
+    keys = [*_index_keys(max_edits), *_probe_keys(max_edits)]
+    met = long.select(F.xxhash64("line").alias("one"), F.explode(F.array(*keys)).alias("key"))
+    met = met.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low <> high").select("key")
+    met = stored(met, "line-keys")
+    if met.count() <= BROADCAST_ROWS:
+        met = F.broadcast(met)
+    members = long.select("line_id", "line", F.posexplode(F.array(*keys)).alias("number", "key")).join(met, "key")
+    members = members.groupBy("key", (F.col("number") > max_edits).alias("probe"), "line_id").agg(F.first("line").alias("line"))
+    members = stored(members.join(firsts, "line_id"), "line-members")
+    index = members.where("not probe").selectExpr("key", "line_id a", "line one", "first first_a")
+    probes = members.where("probe").selectExpr("key", "line_id b", "line other", "first first_b")
+    near = (F.col("a") != F.col("b")) & (F.levenshtein("one", "other", max_edits) >= 0)
+    pairs = index.join(probes, (index["key"] == probes["key"]) & near)
+    return pairs.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct()
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_EDITED_CHARS) -> DataFrame:
     """Keep of every line its first occurrence, by ``doc_id`` and place in the text, and drop the later ones.
 
-    A line also goes if an earlier line is at most ``max_edits`` edits away. Blank lines stay. Returns all columns with
+    A line also goes if an earlier line is at most ``max_edits`` edits away, when both have ``min_chars`` characters or
+    more; shorter lines go only if they are equal, and 0 compares all lines. Blank lines stay. Returns all columns with
     the new ``text``, and adds ``n_lines``, the lines that aren't blank, and ``n_removed``. A null text stays null. Rows
-    that are equal in ``doc_id`` and ``text`` are one document.
+    that are equal in ``doc_id`` and ``text`` are one document. The work on a text grows with its length, however many
+    lines it has.
     """
-    solid = stored(split_lines(docs).where("size > 0"), "lines")
-    place = F.struct("doc_id", "text_id", "at")
-    firsts = stored(solid.groupBy("line_id").agg(F.min(place).alias("first")), "line-firsts")
-    pairs = similar_lines(solid, max_edits)
-    ordered = pairs.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-    gone = ordered.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct()
+    lines = split_lines(docs)
+    firsts = stored(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "text_id", "at")).alias("first")), "line-firsts")
+    gone = edited_lines(lines, firsts, max_edits, min_chars)
     staying = firsts.join(gone, "line_id", "left_anti").select("first.*")
 
-    staying = staying.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set("at")).alias("_stay"))
+    staying = staying.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_list("at")).alias("_stay"))
     keyed = docs.withColumn("_text_id", F.xxhash64("text"))
     staying = staying.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "_stay")
     joined = keyed.join(staying, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_id") == F.col("_text")), "left")
@@ -91,10 +100,14 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
 
 
 def _rebuilt(docs: DataFrame) -> DataFrame:
-    solid = lambda line: F.trim(F.translate(line, "\t\r\x0b\x0c", "    ")) != ""
+    blank = lambda line: F.btrim(line, F.lit(_BLANK)) == ""
+    # One flag for each line up to the last that stays, made from the gaps between those that stay.
+    gap = lambda at, i: at - F.coalesce(F.get("_stay", i - 1), F.lit(-1)) - 1
+    flags = F.flatten(F.transform("_stay", lambda at, i: F.concat(F.array_repeat(F.lit(False), gap(at, i)), F.array(F.lit(True)))))
+    flags = F.coalesce(flags, F.array().cast("array<boolean>"))
     raw = F.split("text", "\n")
-    kept = F.filter(raw, lambda line, i: ~solid(line) | F.coalesce(F.array_contains("_stay", i), F.lit(False)))
-    n_lines = F.coalesce(F.size(F.filter(raw, solid)), F.lit(0))
+    kept = F.zip_with(raw, flags, lambda line, stays: F.when(F.coalesce(stays, F.lit(False)) | blank(line), line))
+    n_lines = F.coalesce(F.size(F.filter(raw, lambda line: ~blank(line))), F.lit(0))
     n_stay = F.coalesce(F.size("_stay"), F.lit(0))
     return docs.withColumns({"n_lines": n_lines, "n_removed": n_lines - F.greatest(n_stay, F.lit(0)), "text": F.array_join(kept, "\n")})
 

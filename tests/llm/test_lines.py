@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from civicworks.llm.lines import MIN_EDITED_CHARS, drop_repeated_lines
 
 
@@ -16,9 +18,10 @@ def apart(a, b):
     return row[-1]
 
 
-def test_against_all_earlier_lines(spark):
+@pytest.mark.parametrize("min_chars", [MIN_EDITED_CHARS, 0])
+def test_against_all_earlier_lines(spark, min_chars):
     rng = random.Random(4)
-    base = ["".join(rng.choices("abcdé ", k=rng.randrange(20, 45))).strip() for _ in range(25)] + ["short", "", " \t"]
+    base = ["".join(rng.choices("abcdé ", k=rng.randrange(20, 45))).strip() for _ in range(25)] + ["short", "shirt", "ab", "a", "", " \t"]
     rows = []
     for i in range(70):
         lines = []
@@ -30,14 +33,14 @@ def test_against_all_earlier_lines(spark):
             lines.append("".join(line) + rng.choice(["", " "]))
         rows.append((i * 5, "\n".join(lines), "clash"))
     rows += [(1000, None, ""), (1001, "", ""), rows[3]]
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line string"), min_chars=min_chars).collect()
     assert len(got) == len(rows)
     earlier, want = [], {1000: None}
     for i, text, _ in sorted({r for r in rows if r[1] is not None}):
         kept = []
         for line in text.split("\n"):
             plain = line.strip(" \t")
-            near = [e for e in earlier if e == plain or min(len(e), len(plain)) >= MIN_EDITED_CHARS and apart(e, plain) <= 2]
+            near = [e for e in earlier if e == plain or min(len(e), len(plain)) >= min_chars and apart(e, plain) <= 2]
             if not plain or not near:
                 kept.append(line)
             if plain:
@@ -49,3 +52,11 @@ def test_against_all_earlier_lines(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_many_lines(spark):
+    lines = [f"line number {i} of a very long text" if i % 3 else "again" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "again\nnew")], "doc_id long, text string")
+    one, two = sorted(drop_repeated_lines(docs, max_edits=0).collect())
+    assert one.text.split("\n") == ["again", *(x for x in lines if x != "again")]
+    assert (one.n_lines, one.n_removed, two.text, two.n_removed) == (100_000, 33_333, "new", 1)
