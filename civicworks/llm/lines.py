@@ -32,7 +32,7 @@ def _index_keys(max_edits: int) -> list[Column]:
 
 
 def _probe_keys(max_edits: int) -> list[Column]:
-    """Where a segment of a line that is up to ``max_edits`` shorter can lie in this line.
+    """Where else a segment of a line that is up to ``max_edits`` shorter can lie in this line.
 
     With ``shift`` the difference in length, segment ``i`` has ``i`` edits at most on its left or ``max_edits - i`` on its
     right, which leaves few positions.
@@ -43,7 +43,8 @@ def _probe_keys(max_edits: int) -> list[Column]:
         for i, (at, n) in enumerate(_segments(size, max_edits)):
             right = max_edits - i
             for move in range(max(-i, shift - right), min(i, shift + right) + 1):
-                keys.append(_key(i, size, F.substr("line", at + move, n)))
+                if shift or move:  # else it is the line's own segment
+                    keys.append(_key(i, size, F.substr("line", at + move, n)))
     return keys
 
 
@@ -63,7 +64,7 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars:
     """
     long = lines.where(F.col("size") >= min_chars)
     keys = [*_index_keys(max_edits), *_probe_keys(max_edits)]
-    met = long.select(F.xxhash64("line").alias("one"), F.explode(F.array(*keys)).alias("key"))
+    met = long.select(F.xxhash64("line").alias("one"), F.array(*keys).alias("keys")).select("one", F.explode("keys").alias("key"))
     met = met.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low <> high").select("key")
     met = stored(met, "line-keys")
     if met.count() <= BROADCAST_ROWS:
@@ -72,8 +73,9 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars:
     members = members.groupBy("key", (F.col("number") > max_edits).alias("probe"), "line_id").agg(F.first("line").alias("line"))
     members = stored(members.join(firsts, "line_id"), "line-members")
     index = members.where("not probe").selectExpr("key", "line_id a", "line one", "first first_a")
-    probes = members.where("probe").selectExpr("key", "line_id b", "line other", "first first_b")
-    near = (F.col("a") != F.col("b")) & (F.levenshtein("one", "other", max_edits) >= 0)
+    probes = members.selectExpr("key", "probe", "line_id b", "line other", "first first_b")
+    once = F.when(F.col("probe"), F.col("a") != F.col("b")).otherwise(F.col("a") < F.col("b"))
+    near = once & (F.levenshtein("one", "other", max_edits) >= 0)
     pairs = index.join(probes, (index["key"] == probes["key"]) & near)
     return pairs.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct()
 
