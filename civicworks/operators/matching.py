@@ -3,10 +3,12 @@
 Only *distinct* queries are matched; results are joined back to the contracts.
 Both joins find every match without scoring each query against each place:
 
-* the similarity join compares the distinct names of the queries with those of the
-  gazetteer, level by level. A mean reaches the threshold only if one of its levels
-  does, so places without a near name at any level cannot match. The others, at the
-  finest level a query names, are scored by edit distance and the best ``k`` kept;
+* the similarity join goes down the hierarchy for queries that name every level: it
+  compares their municipality and province with those of the gazetteer, and only
+  where these are near enough for the mean to reach the threshold does it look at the
+  barangays below. Shorter queries compare their distinct names level by level: a mean
+  reaches the threshold only if one of its levels does. What is left is scored by edit
+  distance, and the best ``k`` are kept;
 * the substring join is exact: a name containing the query contains the query's
   first n-gram, so an equi-join on that n-gram followed by ``contains`` finds every
   match.
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicworks.operators.gazetteer import bounded, name_key
+from civicworks.operators.gazetteer import bounded, level_of, name_key
 
 QUERY_LEVELS = ["barangay", "municipality", "province"]
 
@@ -50,6 +52,43 @@ def _reaches(a: Column, b: Column, threshold: float) -> Column:
     return similarity(a, b) >= threshold - 1e-6
 
 
+def near_homes(wanted: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Pairs of a query's and a place's municipality and province whose similarities add up to ``least`` or more.
+
+    A gazetteer has far fewer municipalities than places, and they grow more slowly. Each part is compared once for
+    all queries and places that share it.
+    """
+    upper = similarity(F.col("q_municipality"), F.col("p_municipality")) + similarity(F.col("q_province"), F.col("p_province"))
+    spread = wanted.distinct().repartition(wanted.sparkSession.sparkContext.defaultParallelism * 4)
+    return spread.join(bounded(known.distinct()), "level").where(upper >= least - 1e-6).drop("level")
+
+
+def _named(side: str) -> Column:
+    """One row per level that has a name: ``via`` and the name."""
+    names = [F.struct(F.lit(lvl).alias("via"), F.col(f"{side}_{lvl}").alias(f"{side}_name")) for lvl in QUERY_LEVELS]
+    return F.inline(F.filter(F.array(*names), lambda n: n[f"{side}_name"] != ""))
+
+
+def _candidates(q: DataFrame, p: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of queries and places that hold every pair whose mean similarity reaches ``threshold``, each once."""
+    complete = F.lit(True)
+    for lvl in QUERY_LEVELS:
+        complete = complete & (F.col(f"q_{lvl}") != "")
+    whole, partly = q.where(complete), q.where(~complete)
+    upper = ["municipality", "province"]
+    least = len(QUERY_LEVELS) * threshold - 100  # what the upper levels must bring if the finest one is equal
+    below = p.where(F.col("level") == QUERY_LEVELS[0])
+    homes = near_homes(whole.select("level", *[f"q_{x}" for x in upper]), below.select("level", *[f"p_{x}" for x in upper]), least)
+    down = whole.join(homes, [f"q_{x}" for x in upper]).join(bounded(below.drop("level")), [f"p_{x}" for x in upper])
+
+    q, p = partly.select("*", _named("q")), p.select("*", _named("p"))
+    near = near_names(q.select("via", "q_name"), p.select("via", "p_name"), threshold)
+    across = q.join(near, ["via", "q_name"]).join(bounded(p), ["level", "via", "p_name"])
+    # A place that is near at several levels counts at the first of them only.
+    reached = [F.when((F.col(f"q_{lvl}") != "") & _reaches(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"), threshold), lvl) for lvl in QUERY_LEVELS]
+    return down.unionByName(across.where(F.col("via") == F.coalesce(*reached)).select(down.columns))
+
+
 def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0, k: int = 5) -> DataFrame:
     """Similarity join: ``(qid, psgc_id, score, n_matches)`` for each query with a candidate.
 
@@ -59,39 +98,20 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     scoring at least ``threshold`` are ranked by score, then ``ord``; the best wins and
     ``n_matches`` counts the kept candidates (at most ``k``).
 
-    The result is that of scoring every place at the query's finest level. Candidates
-    are the places with a near name at one of the levels, which may be an upper one.
+    The result is that of scoring every place at the query's finest level.
     """
-    q = queries.select(
-        "qid", *[name_key(F.col(lvl)).alias(f"q_{lvl}") for lvl in QUERY_LEVELS])
-    present = {lvl: F.coalesce(F.col(f"q_{lvl}") != "", F.lit(False)) for lvl in QUERY_LEVELS}
-    finest_level = (F.when(present["barangay"], "barangay").when(present["municipality"], "municipality")
-                    .when(present["province"], "province"))
-    q = q.withColumn("level", finest_level).where("level IS NOT NULL")
-
-    p = places.select("psgc_code", "ord", *[name_key(F.col(f"{lvl}_name")).alias(f"p_{lvl}") for lvl in QUERY_LEVELS],
-                      F.col("location_type"))
-    own_level = F.lower(F.col("location_type"))
-    p = p.withColumn("level", F.when(own_level == "barangay", "barangay")
-                     .when(own_level.isin("municipality", "city"), "municipality")
-                     .when(own_level == "province", "province")).where("level IS NOT NULL")
-
-    def by_level(side: str) -> Column:
-        """One row per level that has a name: ``via`` and the name."""
-        names = F.array(*[F.struct(F.lit(lvl).alias("via"), F.col(f"{side}_{lvl}").alias(f"{side}_name")) for lvl in QUERY_LEVELS])
-        return F.inline(F.filter(names, lambda n: F.coalesce(n[f"{side}_name"] != "", F.lit(False))))
-
-    q, p = q.select("*", by_level("q")), p.select("*", by_level("p"))
-    near = near_names(q.select("via", "q_name"), p.select("via", "p_name"), threshold)
-    pairs = q.join(near, ["via", "q_name"]).join(bounded(p), ["level", "via", "p_name"])
-    # A place that is near at several levels counts at the first of them only.
-    first = F.coalesce(*[F.when(present[lvl] & _reaches(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"), threshold), lvl) for lvl in QUERY_LEVELS])
-    pairs = pairs.where(F.col("via") == first)
-
-    scored_levels = [F.when(present[lvl], similarity(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"))) for lvl in QUERY_LEVELS]
-    n_levels = sum(F.when(present[lvl], 1).otherwise(0) for lvl in QUERY_LEVELS)
-    total = sum(F.coalesce(s, F.lit(0.0)) for s in scored_levels)
-    scored = pairs.select("qid", F.col("psgc_code").alias("psgc_id"), "ord", (total / n_levels).alias("score"))
+    key = lambda col: F.coalesce(name_key(F.col(col)), F.lit(""))
+    q = queries.select("qid", *[key(lvl).alias(f"q_{lvl}") for lvl in QUERY_LEVELS])
+    present = {lvl: F.col(f"q_{lvl}") != "" for lvl in QUERY_LEVELS}
+    q = q.withColumn("level", F.coalesce(*[F.when(present[lvl], lvl) for lvl in QUERY_LEVELS])).where("level IS NOT NULL")
+    p = places.select(
+        F.col("psgc_code").alias("psgc_id"), "ord", level_of(F.col("location_type")).alias("level"),
+        *[key(f"{lvl}_name").alias(f"p_{lvl}") for lvl in QUERY_LEVELS],
+    ).where(F.col("level").isin(QUERY_LEVELS))
+
+    n_levels = sum(present[lvl].cast("int") for lvl in QUERY_LEVELS)
+    total = sum(F.when(present[lvl], similarity(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"))).otherwise(0.0) for lvl in QUERY_LEVELS)
+    scored = _candidates(q, p, threshold).select("qid", "psgc_id", "ord", (total / n_levels).alias("score"))
     kept = scored.where(F.col("score") >= threshold)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("ord").asc())
     top = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

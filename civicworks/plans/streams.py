@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicworks.session import work_dir
 from civicworks.sources.tables import read_table
 from civicworks.streaming import source_health, ingest, progress
-from civicworks.streaming.runner import SLICE_ROWS, ordered_stream, table_stream
+from civicworks.streaming.runner import SLICE_ROWS, feed_in_order, table_stream
 
 
 def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -39,8 +39,8 @@ def _stream_health(spark: SparkSession, tables_dir: str, out_dir: str | None, by
     target = out_dir or work_dir(spark, f"stream_health_{by}")
     out, checkpoint = os.path.join(target, "out"), os.path.join(target, "checkpoint")
     log = source_health.outcomes(read_table(spark, tables_dir, "fetch_attempts"), by)
-    ordered = ordered_stream(spark, log, "attempt_id", os.path.join(target, "log"), SLICE_ROWS)
-    source_health.run_health(ordered, out, checkpoint, by, policy)
+    feed_in_order(spark, log, "attempt_id", os.path.join(target, "log"),
+                  lambda stream: source_health.run_health(stream, out, checkpoint, by, policy), SLICE_ROWS)
     return source_health.health(spark, out, by)
 
 

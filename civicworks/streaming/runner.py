@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicworks.sources.tables import table_path
 
-# Rows per file of an ordered log: one file is one micro-batch, which bounds the rows that a single key brings to it.
-SLICE_ROWS = 2_000_000
+# Rows of an ordered log that make one micro-batch.
+SLICE_ROWS = 50_000_000
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -36,13 +36,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.parquet(path)
 
 
-def ordered_stream(spark: SparkSession, rows: DataFrame, key: str, folder: str,
-                   slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Stream ``rows`` in ascending order of ``key``, one slice of about ``slice_rows`` rows per micro-batch.
+def feed_in_order(spark: SparkSession, rows: DataFrame, key: str, folder: str, process: Callable[[DataFrame], object],
+                  slice_rows: int = SLICE_ROWS) -> None:
+    """Stream ``rows`` in ascending order of ``key``: ``process`` gets one slice of about ``slice_rows`` rows after another.
 
-    A landed log may lie in files of any order. Its rows are written to ``folder`` slice by slice, so the file source,
-    which reads the oldest file first, meets them in order. Rows whose key is already in ``folder`` are left out:
-    calling this again with a longer log adds only what is new.
+    A landed log may lie in files of any order. Each slice is written to ``folder`` by as many tasks as it takes, and
+    ``process`` must run its stream until nothing new is left, so that a slice makes one micro-batch. Rows whose key is
+    already in ``folder`` are left out: calling this again with a longer log adds only what is new. A slice that an
+    earlier run has written but not processed comes along with the next one.
     """
     rows = rows.dropDuplicates([key])
     try:
@@ -56,8 +57,8 @@ def ordered_stream(spark: SparkSession, rows: DataFrame, key: str, folder: str,
     for low, high in zip([None, *cuts], [*cuts, None]):
         part = rows if low is None else rows.where(F.col(key) > low)
         part = part if high is None else part.where(F.col(key) <= high)
-        part.repartition(1).write.mode("append").parquet(folder)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        part.write.mode("append").parquet(folder)
+        process(spark.readStream.schema(rows.schema).parquet(folder))
 
 
 def event_time(df: DataFrame, col: str = "ts") -> DataFrame:

@@ -2,11 +2,12 @@
 
 Each source's state holds its counters, last times and reason, the moment it turned
 unhealthy and the last ``attempt_id`` applied. Repeated log lines are dropped by their
-id before the update. Streaks depend on order, so micro-batches must arrive in
-``attempt_id`` order (``runner.ordered_stream`` feeds a log that way); a new attempt
-older than the state fails the stream instead of being lost. The per-group update is
-vectorised with numpy; a source's rows in one micro-batch form one group, so the batch
-size bounds the work of the busiest source.
+id before the update. Streaks depend on order, but not every attempt has to pass
+through its source's state: a micro-batch is cut into chunks of consecutive attempts,
+each chunk is summed up on its own, and the state takes the summaries in order. So the
+busiest source spreads over as many tasks as any other rows. Micro-batches must arrive in
+``attempt_id`` order (``runner.feed_in_order`` sees to that); a new attempt older than
+the state fails the stream instead of being lost.
 """
 
 from __future__ import annotations
@@ -37,6 +38,14 @@ STATE_SCHEMA = (
     "last_reason string, unhealthy_since timestamp, last_attempt_id long"
 )
 
+SUMMARY_SCHEMA = (
+    "first_id long, last_id long, successes long, failures long, leading long, trailing long, last_success_ts timestamp, "
+    "last_failure_ts timestamp, last_reason string, fatal_id long, fatal_ts timestamp, worn_ids array<long>, "
+    "worn_ts array<timestamp>"
+)
+# Attempts of consecutive ids that are summed up together.
+CHUNK_IDS = 100_000
+
 # Health policies. Clients: every non-success is a failure, not_supported is fatal at
 # once, and eight failures in a streak with no success ever wear a client out.
 # Routes: only exceptions count, a connection error is fatal at once, and a streak of
@@ -45,8 +54,37 @@ CLIENT_POLICY = {"failures": "non_success", "fatal_reason": "not_supported", "fa
 ROUTE_POLICY = {"failures": "exception", "fatal_reason": "connect", "failure_limit": 2, "streak_limit": 2}
 
 
-def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, by: str,
-           policy: dict) -> Iterator[pd.DataFrame]:
+def summaries(rows: pd.DataFrame, by: str, policy: dict) -> pd.DataFrame:
+    """One row per source of a chunk: what its attempts, taken in order, do to a state that they meet.
+
+    ``leading`` failures come before the chunk's first success and ``trailing`` ones after its last. A streak that
+    reaches into the chunk goes on with the first and leaves it with the second. The first few leading failures keep
+    their times, as one of them may be the one that wears the source out.
+    """
+    rows = rows.sort_values("attempt_id", kind="stable")
+    rows["ok"] = rows["outcome"] == "success"
+    rows["bad"] = ~rows["ok"] if policy["failures"] == "non_success" else rows["outcome"] == "exception"
+    rows["label"] = rows["reason"].where(rows["outcome"] == "exception", rows["outcome"])
+    enough = max(policy["failure_limit"], policy["streak_limit"])
+    out = []
+    for source, part in rows.groupby(by, sort=False):
+        ok, bad = part["ok"].to_numpy(), part["bad"].to_numpy()
+        passed = np.cumsum(ok)
+        failed, leading = part[bad], part[bad & (passed == 0)]
+        fatal, good = failed[failed["reason"] == policy["fatal_reason"]], part[ok]
+        last = lambda frame, col: frame[col].iloc[-1] if len(frame) else None
+        out.append({
+            by: source, "first_id": part["attempt_id"].iloc[0], "last_id": part["attempt_id"].iloc[-1],
+            "successes": len(good), "failures": len(failed), "leading": len(leading),
+            "trailing": int((bad & (passed == passed[-1])).sum()), "last_success_ts": last(good, "ts"),
+            "last_failure_ts": last(failed, "ts"), "last_reason": last(failed, "label"),
+            "fatal_id": fatal["attempt_id"].iloc[0] if len(fatal) else -1, "fatal_ts": fatal["ts"].iloc[0] if len(fatal) else None,
+            "worn_ids": leading["attempt_id"].head(enough).tolist(), "worn_ts": leading["ts"].head(enough).tolist(),
+        })
+    return pd.DataFrame(out, columns=[by, *[f.split()[0] for f in SUMMARY_SCHEMA.split(", ")]])
+
+
+def _merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, by: str, policy: dict) -> Iterator[pd.DataFrame]:
     if state.exists:
         s, f, streak, last_ok, last_bad, last_reason, since, last_id = state.get
     else:
@@ -54,41 +92,22 @@ def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, by: s
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values("attempt_id", kind="stable")
-    if int(rows["attempt_id"].iloc[0]) <= last_id:
-        raise ValueError(f"attempt {rows['attempt_id'].iloc[0]} of {key[0]} arrived after attempt {last_id}: "
-                         "feed the log in attempt_id order")
-    if len(rows):
-        new_last_id = int(rows["attempt_id"].iloc[-1])
-        is_ok = rows["outcome"] == "success"
-        is_bad = ~is_ok if policy["failures"] == "non_success" else rows["outcome"] == "exception"
-        rows = rows[is_ok | is_bad]
-        ok = (rows["outcome"] == "success").to_numpy()
-        bad = ~ok
-        ts = rows["ts"].to_numpy()
-        label = np.where(rows["outcome"] == "exception", rows["reason"], rows["outcome"])
-        if len(rows):
-            cum_s = s + np.cumsum(ok)
-            cum_f = f + np.cumsum(bad)
-            # Running streak: failures since the latest success (the carried streak before the first one).
-            group = np.cumsum(ok)
-            since_reset = pd.Series(bad.astype(np.int64)).groupby(group).cumsum().to_numpy()
-            run_streak = np.where(group == 0, streak + since_reset, since_reset)
-            if since is None:
-                fatal = (rows["reason"] == policy["fatal_reason"]).to_numpy() & bad
-                worn = (cum_s == 0) & (cum_f >= policy["failure_limit"]) & (run_streak >= policy["streak_limit"])
-                hit = np.flatnonzero(fatal | worn)
-                if len(hit):
-                    since = pd.Timestamp(ts[hit[0]])
-            s, f, streak = int(cum_s[-1]), int(cum_f[-1]), int(run_streak[-1])
-            if ok.any():
-                last_ok = pd.Timestamp(ts[np.flatnonzero(ok)[-1]])
-            if bad.any():
-                i = np.flatnonzero(bad)[-1]
-                last_bad, last_reason = pd.Timestamp(ts[i]), label[i]
-        last_id = new_last_id
-        state.update((s, f, streak, last_ok, last_bad, last_reason, since, last_id))
+    enough = max(policy["failure_limit"], policy["streak_limit"])
+    for part in pd.concat(frames, ignore_index=True).sort_values("first_id").itertuples():
+        if part.first_id <= last_id:
+            raise ValueError(f"attempt {part.first_id} of {key[0]} arrived after attempt {last_id}: "
+                             "feed the log in attempt_id order")
+        if since is None:
+            hits = [(part.fatal_id, part.fatal_ts)] if part.fatal_id >= 0 else []
+            if s == 0 and f < enough <= f + part.leading:
+                hits.append((part.worn_ids[enough - f - 1], part.worn_ts[enough - f - 1]))
+            since = pd.Timestamp(min(hits)[1]) if hits else None
+        streak = part.trailing if part.successes else streak + part.failures
+        s, f, last_id = s + int(part.successes), f + int(part.failures), int(part.last_id)
+        last_ok = part.last_success_ts if part.successes else last_ok
+        last_bad, last_reason = (part.last_failure_ts, part.last_reason) if part.failures else (last_bad, last_reason)
+    streak = int(streak)
+    state.update((s, f, streak, last_ok, last_bad, last_reason, since, last_id))
     yield pd.DataFrame([{
         by: key[0], "successes": s, "failures": f, "current_streak": streak, "last_success_ts": last_ok,
         "last_failure_ts": last_bad, "last_reason": last_reason, "unhealthy_since": since,
@@ -108,16 +127,18 @@ def outcomes(attempts: DataFrame, by: str) -> DataFrame:
     )
 
 
-def health_updates(classified: DataFrame, by: str, policy: dict) -> DataFrame:
+def health_updates(classified: DataFrame, by: str, policy: dict, chunk_ids: int = CHUNK_IDS) -> DataFrame:
     """Streaming health rows of the sources touched by each micro-batch of ``outcomes``."""
-    return classified.dropDuplicates(["attempt_id"]).groupBy(by).applyInPandasWithState(
-        lambda key, pdfs, state: _apply(key, pdfs, state, by, policy),
+    chunks = classified.dropDuplicates(["attempt_id"]).groupBy(F.floor(F.col("attempt_id") / chunk_ids))
+    parts = chunks.applyInPandas(lambda rows: summaries(rows, by, policy), f"{by} string, {SUMMARY_SCHEMA}")
+    return parts.groupBy(by).applyInPandasWithState(
+        lambda key, pdfs, state: _merge(key, pdfs, state, by, policy),
         f"{by} string, {HEALTH_COLUMNS}", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def run_health(classified: DataFrame, out_dir: str, checkpoint: str, by: str, policy: dict,
-               processing_time: str | None = None):
-    updates = health_updates(classified, by, policy)
+               processing_time: str | None = None, chunk_ids: int = CHUNK_IDS):
+    updates = health_updates(classified, by, policy, chunk_ids)
     return runner.run(updates, lambda df, i: runner.write_batch(df, out_dir, i), checkpoint, "update",
                       processing_time)
 
