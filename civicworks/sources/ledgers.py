@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicworks.functions.text import strip
-
 PAGE_LEDGERS = ("done_pages.txt", "failed_pages.txt")
 
 
@@ -21,7 +19,7 @@ def canonical_integer(text: Column) -> Column:
 
 def ledger_keys(lines: DataFrame) -> DataFrame:
     """``(ledger, key)``: stripped non-blank lines, repeats merged; page ledgers keep integers only."""
-    s = strip(F.col("line"))
+    s = F.btrim("line", F.lit(" \t\r\n"))
     key = F.when(F.col("ledger").isin(*PAGE_LEDGERS), canonical_integer(s)).otherwise(s)
     return lines.select("ledger", key.alias("key")).where(F.col("key").isNotNull() & (F.col("key") != "")).distinct()
 
