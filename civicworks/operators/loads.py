@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicworks.sources.documents import document_status
+from civicworks.sources.documents import document_status, is_json_object, parse_object
 from civicworks.sources.ledgers import keys_of, ledger_pages
 
 
@@ -111,3 +111,27 @@ def upsert_store(store: DataFrame, docs: DataFrame) -> DataFrame:
     min_doc = docs.select(F.min("doc_id")).scalar()
     seq = F.coalesce(F.col("old_seq"), F.coalesce(max_seq, F.lit(0)) + 1 + F.col("doc_id") - F.coalesce(min_doc, F.lit(0)))
     return winners.select("contract_id", "json", "source", "doc_id", seq.alias("seq"))
+
+
+def load_report(listed: DataFrame, lines: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """What a load did to every id that is listed, a success ledger key or in the store, and what to do next.
+
+    ``listed`` has ``contractId``; ``old`` and ``new`` are the store before and after the load, ``new`` with the ``source``
+    of each row. ``change`` is ``inserted``, ``replaced``, ``same`` (the winning document was already stored), ``kept`` or
+    ``absent``. ``next_step`` is ``fetch`` for listed ids that the ledger lacks, ``refetch`` for ledger keys without a usable
+    entry, an object with an object ``data``, and else ``none``. Texts are compared by their hashes, so none is moved.
+    """
+    ids = listed.select(F.col("contractId").alias("contract_id")).where("contract_id <> ''").distinct()
+    keys = keys_of(lines, "success_ids.txt").select(F.col("key").alias("contract_id"))
+    data = parse_object(F.col("json"), "data: STRUCT<contractId: STRING>")["data"]
+    after = new.select("contract_id", "source", F.sha2("json", 256).alias("now"), (is_json_object(F.col("json")) & data.isNotNull()).alias("usable"))
+    before = old.select("contract_id", F.sha2("json", 256).alias("was")).where("contract_id IS NOT NULL")
+    rows = ids.withColumn("listed", F.lit(True)).join(keys.withColumn("in_ledger", F.lit(True)), "contract_id", "full")
+    rows = rows.join(after, "contract_id", "full").join(before, "contract_id", "left")
+    found = {c: F.coalesce(F.col(c), F.lit(False)) for c in ("listed", "in_ledger", "usable")}
+    change = (
+        F.when(F.col("source").isNull(), "absent").when(F.col("source") == "store", "kept").when(F.col("was").isNull(), "inserted")
+        .when(F.col("was") == F.col("now"), "same").otherwise("replaced")
+    )
+    step = F.when(found["listed"] & ~found["in_ledger"], "fetch").when(found["in_ledger"] & ~found["usable"], "refetch").otherwise("none")
+    return rows.select("contract_id", found["listed"].alias("listed"), found["in_ledger"].alias("in_ledger"), change.alias("change"), step.alias("next_step"))

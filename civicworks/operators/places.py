@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicworks.functions.predicates import present
@@ -129,3 +129,30 @@ def place_reach(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
     counts = every.join(reached, "level", "left").join(known, "level", "left").na.fill(0)
     pct = 100.0 * F.col("names_reached") / F.greatest("names_total", F.lit(1))
     return counts.select("level", "n_contracts", "names_reached", "names_total", pct.alias("pct_reached"))
+
+
+#: Match methods and their score bands, in the order of the report.
+MATCH_BANDS = [("similarity", "60-70"), ("similarity", "70-80"), ("similarity", "80-90"), ("similarity", "90-100"),
+               ("direct", "none"), ("unmatched", "none"), ("no_terms", "none")]
+
+
+def match_accuracy(matched: DataFrame, surveys: DataFrame) -> DataFrame:
+    """How often the place of a contract is the one that surveyors recorded, per match method and score band.
+
+    ``matched`` has ``contractId``, ``search_query``, ``match_method``, ``score`` and ``psgc``, as ``enrich_contracts`` gives them with its match columns.
+    The latest survey of a contract counts, and only if it names a place. Every method and band has its row.
+    """
+    latest = surveys.groupBy(F.col("contract_id").alias("contractId")).agg(
+        F.max_by("psgc_id", F.struct("surveyed_at", "survey_id")).alias("truth")).where("truth <> ''")
+    low = F.least(F.floor(F.col("score") / 10) * 10, F.lit(90)).cast("int")
+    method = (F.when(F.col("match_method") == "fuzzy", "similarity").when(F.col("match_method") == "direct", "direct")
+              .when(F.coalesce(F.col("search_query"), F.lit("")) == "", "no_terms").otherwise("unmatched"))
+    judged = matched.join(latest, "contractId").select(
+        method.alias("method"), F.when(method == "similarity", F.concat_ws("-", low, low + 10)).otherwise("none").alias("score_band"),
+        F.coalesce(F.col("psgc.psgc_code") == F.col("truth"), F.lit(False)).alias("agrees"))
+    counts = judged.groupBy("method", "score_band").agg(F.count("*").alias("n"), F.count_if("agrees").alias("n_agree"))
+    rows = matched.sparkSession.createDataFrame(MATCH_BANDS, "method string, score_band string")
+    rows = rows.join(counts, ["method", "score_band"], "left").fillna(0, ["n", "n_agree"])
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))  # seven rows
+    return rows.select("method", "score_band", "n", "n_agree", (100.0 * F.col("n_agree") / F.greatest("n", F.lit(1))).alias("pct_agree"),
+                       total.alias("n_surveyed"))

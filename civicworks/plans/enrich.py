@@ -235,3 +235,9 @@ def place_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the gazetteer the matched contracts reach, per level."""
     matched = enriched_contracts(spark, tables_dir).select("psgc.*")
     return places.place_reach(matched, resolve_hierarchy(_gazetteer(spark, tables_dir)))
+
+
+def place_match_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the matched place of a contract is the one that surveyors found, per match method and score band."""
+    matched = enriched_contracts(spark, tables_dir, keep_match_columns=True)
+    return places.match_accuracy(matched, read_table(spark, tables_dir, "site_surveys"))

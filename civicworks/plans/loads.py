@@ -107,3 +107,24 @@ def contract_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     target = out_dir or work_dir(spark, "history")
     sinks.write_table(history.contract_history(records), target)
     return spark.read.parquet(target)
+
+
+def load_cycle(spark: SparkSession, pages_dir: str, lines: DataFrame, store: DataFrame, docs: DataFrame,
+               out_dir: str | None = None) -> DataFrame:
+    """One whole load cycle over a folder of listing page files, the ledger lines, the store and the landed documents.
+
+    Writes six tables below ``out_dir``: the combined ``listings``, the documents in ``quarantine``, the new store as
+    ``snapshot``, the ``reconciliation`` of ledger and files, the report ``cycle``, which is returned, and the ids ``to_fetch``.
+    The next cycle takes ``snapshot`` as its store; with nothing new to load it changes nothing.
+    """
+    target = out_dir or work_dir(spark, "load_cycle")
+    folder = lambda name: os.path.join(target, name)
+    sinks.write_table(listings.flatten_listing(listings.listing_items(listings.read_page_files(spark, pages_dir))), folder("listings"))
+    sinks.write_table(L.quarantine(docs), folder("quarantine"))
+    sinks.write_table(L.upsert_store(store, docs), folder("snapshot"))
+    sinks.write_table(L.reconcile(lines, docs), folder("reconciliation"))
+    listed, snapshot = (spark.read.parquet(folder(name)) for name in ("listings", "snapshot"))
+    sinks.write_table(L.load_report(listed, lines, store, snapshot), folder("cycle"))
+    report = spark.read.parquet(folder("cycle"))
+    sinks.write_table(report.where("next_step <> 'none'").select("contract_id", "next_step"), folder("to_fetch"))
+    return report

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicworks.operators import similar
 from civicworks.operators import spending as S
 from civicworks.plans.profile import contracts
+from civicworks.sources.documents import current_by_id
+from civicworks.sources.tables import read_table
 
 
 def spending_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +24,9 @@ def region_firm_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cobidding_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Firms that bid on the same contracts, to look for bidding that is arranged."""
     return S.cobidding_pairs(contracts(spark, tables_dir))
+
+
+def similar_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of contracts whose descriptions are nearly the same, to find works recorded or funded twice."""
+    current = current_by_id(read_table(spark, tables_dir, "detail_docs"))
+    return similar.similar_contracts(current.select("contractId", "description"))
