@@ -135,3 +135,18 @@ def load_report(listed: DataFrame, lines: DataFrame, old: DataFrame, new: DataFr
     )
     step = F.when(found["listed"] & ~found["in_ledger"], "fetch").when(found["in_ledger"] & ~found["usable"], "refetch").otherwise("none")
     return rows.select("contract_id", found["listed"].alias("listed"), found["in_ledger"].alias("in_ledger"), change.alias("change"), step.alias("next_step"))
+
+
+def verify_archives(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Whether the archives hold each landed document unchanged: ``doc_id, path, state, archive``.
+
+    ``state`` is ``archived`` if a member of the document's path has exactly its bytes, ``differs`` if only the name is
+    there, and else ``missing``. ``archive`` is the smallest name of an archive with an equal member. Only digests of the
+    texts meet, never the texts.
+    """
+    packed = members.where("member IS NOT NULL").groupBy(F.col("member").alias("path"), F.sha2("content", 256).alias("digest"))
+    packed = packed.agg(F.min("archive").alias("archive"))
+    landed = docs.select("doc_id", "path", F.sha2(F.encode("body", "UTF-8"), 256).alias("digest"))
+    named = packed.select("path").distinct().withColumn("named", F.lit(True))
+    state = F.when(F.col("archive").isNotNull(), "archived").when(F.col("named"), "differs").otherwise("missing")
+    return landed.join(packed, ["path", "digest"], "left").join(named, "path", "left").select("doc_id", "path", state.alias("state"), "archive")

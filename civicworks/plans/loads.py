@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicworks.operators import history
 from civicworks.operators import loads as L
 from civicworks.session import work_dir
-from civicworks.sources import ledgers, listings, sinks
+from civicworks.sources import archives, ledgers, listings, sinks
 from civicworks.sources.tables import read_table
 
 
@@ -128,3 +128,26 @@ def load_cycle(spark: SparkSession, pages_dir: str, lines: DataFrame, store: Dat
     report = spark.read.parquet(folder("cycle"))
     sinks.write_table(report.where("next_step <> 'none'").select("contract_id", "next_step"), folder("to_fetch"))
     return report
+
+
+def _archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_members(archives.join_pieces(_t(spark, tables_dir, "archives")))
+
+
+def archive_document_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents in the archives, in the shape of landed detail files."""
+    return archives.as_detail_docs(archives.documents_of(_archive_members(spark, tables_dir)))
+
+
+def archive_verification(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the archives hold every landed document unchanged, so that landed files can be removed without loss.
+
+    Writes the report and, beside it, the ``damaged`` archives with the reason and the archived files that are ``not_landed``.
+    """
+    target = out_dir or work_dir(spark, "archive_verification")
+    members, docs = _archive_members(spark, tables_dir).checkpoint(), _t(spark, tables_dir, "detail_docs")
+    sinks.write_table(members.where("damage IS NOT NULL").select("archive", "damage"), os.path.join(target, "damaged"))
+    unknown = members.where("member IS NOT NULL").join(docs.select(F.col("path").alias("member")), "member", "left_anti")
+    sinks.write_table(unknown.select("archive", "member"), os.path.join(target, "not_landed"))
+    sinks.write_table(L.verify_archives(members, docs), os.path.join(target, "report"))
+    return spark.read.parquet(os.path.join(target, "report"))
