@@ -64,7 +64,7 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars:
     """
     long = lines.where(F.col("size") >= min_chars)
     keys = [*_index_keys(max_edits), *_probe_keys(max_edits)]
-    met = long.select(F.xxhash64("line").alias("one"), F.array(*keys).alias("keys")).select("one", F.explode("keys").alias("key"))
+    met = long.withColumn("one", F.xxhash64("line")).select("one", F.explode(F.array(*keys)).alias("key"))
     met = met.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low <> high").select("key")
     met = stored(met, "line-keys")
     if met.count() <= BROADCAST_ROWS:
