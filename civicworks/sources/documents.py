@@ -2,8 +2,7 @@
 
 A landed detail file holds ``{"data": <contract>}`` or the full response envelope
 ``{"status": .., "code": .., "data": <contract>}``. Bodies are parsed once, in the
-map stage, with an explicit schema; the optimizer prunes the fields a job does not
-read, so a profile never materialises the whole contract.
+map stage, with an explicit schema of the whole contract.
 """
 
 from __future__ import annotations
