@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Set
 from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ _OTHER = (
 OTHER_PART = re.compile(
     rf"(?:site[-_])?{_OTHER}(?:[-_](?:{_OTHER}|area|bar|box|buttons?|container|form|items?|links?|list|posts?|section|wrap|wrapper))*", re.IGNORECASE
 )
+#: Names of parts that hold what readers wrote. An article element in there is one of their comments.
+COMMENTS = re.compile(r"comments?|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 #: Different articles of a host that must share a text before it counts as constant; two may just be versions of one.
 LEAST_SHARED = 3
 #: Token streams of a host that one task aligns with one another, on average.
@@ -42,48 +46,99 @@ _TEXT = re.compile(r"(.*)#([0-9a-f]{16})?[?+]*", re.DOTALL)
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 
 
+class Part(NamedTuple):
+    """An open element: its name, a key for the path down to it, and what the path says about its text.
+
+    The key has a fixed length, so a page with very many open elements takes no more memory per element than any other.
+    """
+
+    name: str
+    key: str
+    apart: bool
+    other: bool
+    header: bool
+    held: bool
+    inside: bool
+    around: bool
+
+    @property
+    def path(self) -> str:
+        """The key and whether the text can be part of an article: ``a`` inside of an article or main part, ``t``
+        elsewhere, ``-`` if not. An article element within another part may be the article or a teaser, so it reads ``t``.
+        """
+        if self.apart or self.other or (self.header and not self.inside):
+            return f"{self.key}-"
+        return f"{self.key}{'a' if self.inside and not self.around else 't'}"
+
+
+PAGE = Part("", "", False, False, False, False, False, False)
+
+
+@lru_cache(maxsize=100_000)
+def path_key(parent: str, name: str) -> str:
+    return blake2b(f"{parent}/{name}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def opened(parent: Part, name: str, attributes: str = "") -> Part:
+    """The part that an element opens below ``parent``."""
+    labels = " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
+    named = [label for label in labels if name not in KEPT and OTHER_PART.fullmatch(label)]
+    holds = name in ("article", "main")
+    first = holds and not parent.held
+    kind = "other" if named else "main" if "main" in labels else ""
+    return Part(
+        name,
+        path_key(parent.key, f"{name}[{kind}]"),
+        parent.apart or name in NO_TEXT or name in ASIDE or any(map(COMMENTS.search, named)),
+        bool(named) or (parent.other and not first),
+        parent.header or name == "header",
+        parent.held or holds,
+        parent.inside or holds or kind == "main",
+        parent.around or (first and name == "article" and parent.other),
+    )
+
+
 def blocks(html: str | None) -> Iterator[tuple[str, str]]:
     """Every block element and every piece of its text, as the path of open elements and the text ("" at its start)."""
-    html, open_, names, at = html or "", [], [], 0
+    html, open_, counts, at = html or "", [PAGE], Counter(), 0
     while at < len(html):
         tag = _TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
         if text and not text.isspace():
-            yield "/".join(names), unescape(text)
+            yield open_[-1].path, unescape(text)
         elif text:
-            yield "/".join(names), " "
+            yield open_[-1].path, " "
         if not tag:
             return
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
         if tag[1]:
-            if name in open_:
-                keep = len(open_) - 1 - open_[::-1].index(name)
-                del open_[keep:], names[keep:]
-                yield "/".join(names), ""
+            if counts[name]:
+                while (closed := open_.pop().name) != name:
+                    counts[closed] -= 1
+                counts[name] -= 1
+                yield open_[-1].path, ""
         elif name in ("script", "style", "textarea", "title"):
             end = re.compile(rf"</{name}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
-            open_.append(name), names.append(name)
+            open_.append(opened(open_[-1], name))
+            counts[name] += 1
         elif name == "br":
-            yield "/".join(names), " "
+            yield open_[-1].path, " "
         elif name not in INLINE:
             closes = _CLOSED_BY.get(name, {"p"})
-            for k in range(len(open_) - 1, -1, -1):
-                if open_[k] in closes:
-                    del open_[k:], names[k:]
+            for k in range(len(open_) - 1, 0, -1):
+                if open_[k].name in closes:
+                    counts.subtract(part.name for part in open_[k:])
+                    del open_[k:]
                     break
-                if open_[k] not in ("p", "li", "td", "th", "dd", "dt"):
+                if open_[k].name not in ("p", "li", "td", "th", "dd", "dt"):
                     break
             if name not in VOID:
-                labels = " ".join("".join(found) for found in _NAMES.findall(tag[3])).split()
-                other = name not in KEPT and any(map(OTHER_PART.fullmatch, labels))
-                if name in ("article", "main") and not any(n.startswith(("article[", "main[")) for n in names):
-                    names[:] = [n.replace("[other]", "[around]" if name == "article" else "[]") for n in names]
-                open_.append(name)
-                names.append(f"{name}[{'other' if other else 'main' if 'main' in labels else ''}]")
-            yield "/".join(names), ""
+                open_.append(opened(open_[-1], name, tag[3]))
+                counts[name] += 1
+            yield open_[-1].path, ""
 
 
 def lines(html: str | None) -> Iterator[tuple[str, str]]:
@@ -104,18 +159,9 @@ def text_key(path: str, line: str) -> str:
     return blake2b(f"{path}\n{line}".encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
-@lru_cache(maxsize=10_000)
 def article_slot(path: str) -> bool | None:
-    """Whether text at a path lies inside an article or main part; None if it cannot belong to an article.
-
-    That is text in menus, adverts, forms, comments and the like. An article element within a part of such a name may be
-    the article or a comment, so it counts like text outside of articles.
-    """
-    parts = [p.rstrip("]").split("[") + [""] for p in path.split("/")]
-    names = {p[0] for p in parts}
-    inside = any(p[0] in ("article", "main") or p[1] == "main" for p in parts) and all(p[1] != "around" for p in parts)
-    apart = names & (NO_TEXT | ASIDE) or any(p[1] == "other" for p in parts)
-    return None if apart or ("header" in names and not inside) else inside
+    """Whether text at a path lies inside an article or main part; None if it cannot belong to an article."""
+    return {"a": True, "t": False}.get(path[-1:])
 
 
 def fold(tokens: list[str]) -> list[str]:
@@ -145,10 +191,13 @@ def align(wrapper: list[str], page: list[str]) -> list[str]:
 
 
 def page_tokens(html: str | None) -> str:
-    """Token stream of a page: block elements and texts, each text that an article can have with its key."""
+    """Token stream of a page: block elements and texts, with the key of each text that may be an article or a notice.
+
+    Inside of an article or main part every text belongs to the article, also a subheading that other articles have.
+    """
     tokens = []
     for path, line in lines(html):
-        token = path if not line else f"{path}#" if article_slot(path) is None else f"{path}#{text_key(path, line)}"
+        token = path if not line else f"{path}#" if article_slot(path) is not False else f"{path}#{text_key(path, line)}"
         if not tokens or tokens[-1] != token:
             tokens.append(token)
     return "\n".join(tokens)
@@ -245,7 +294,7 @@ def article(html: str | None, wrapper: tuple[dict[str, bool], set[str]]) -> str:
     slots, constant = wrapper
     found = [(path, line) for path, line in lines(html) if line and path in slots]
     if constant:
-        found = [(path, line) for path, line in found if text_key(path, line) not in constant] or found
+        found = [(path, line) for path, line in found if slots[path] or text_key(path, line) not in constant] or found
     return "\n".join([line for path, line in found if slots[path]] or [line for _, line in found])
 
 
@@ -253,6 +302,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article of each page, to rows with ``url`` and ``html``.
 
     Pages without a host share a wrapper. A null or empty page gives an empty text. Repeated rows each get theirs.
+    A host with fewer than ``LEAST_SHARED`` different articles keeps texts that its pages repeat outside of articles.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     hosted = pages.withColumn("host", host)

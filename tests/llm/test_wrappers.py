@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from civicworks.llm import wrappers
-from civicworks.llm.wrappers import align, article, article_slots, extract_articles, fold, merged, stream
+from civicworks.llm.wrappers import align, article, article_slots, extract_articles, fold, merged, page_tokens, stream
 
 
 def test_patterns():
@@ -33,7 +33,16 @@ def test_names_of_parts():
         assert text_of(page + "<div class='post-1 comment-list'>Nice</div><div id=sidebar>Side</div>") == "Text"
     comments = "<ol class='comments'><li><article>Nice</article></ol>"
     assert text_of(f"<article>Text</article>{comments}") == "Text"
-    assert text_of(f"<div>Text</div>{comments}") == "Text\nNice"
+    assert text_of(f"<div>Text</div>{comments}") == "Text"
+    assert text_of("<div id=main><div class='widget'><article>Text</article></div></div>") == "Text"
+
+
+def test_very_deep_page():
+    """Elements that are never closed, and as many end tags; tokens stay short however deep they lie."""
+    deep = "<div>" * 50_000
+    tokens = page_tokens(f"{deep}Text{'</div>' * 50_000}<p>End{'</b></ul>' * 50_000}")
+    assert len(tokens) < 50 * 100_000
+    assert text_of(f"{'<div>' * 3_000}Text") == "Text"
 
 
 def test_frame(spark):
@@ -60,6 +69,14 @@ def test_constant_texts_are_no_article(spark):
     assert all(got[i] == "Copy" for i in range(20, 26))
 
 
+def test_shared_subheadings_stay(spark):
+    """Made-up articles that all have the same subheadings, next to a notice that is no part of them."""
+    page = "<div>We moved.</div><article><h2>Summary</h2><p>Text %d</p><h2>Background</h2><p>More %d</p></article>"
+    rows = [(i, "http://a.example/", page % (i, i)) for i in range(8)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Summary\nText {i}\nBackground\nMore {i}" for i in range(8)}
+
+
 def test_streams_merge_in_bounded_groups(spark, monkeypatch):
     """One host has most streams; no task may align more than a few of them."""
     align_group = wrappers._merge
