@@ -131,6 +131,13 @@ def place_reach(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return counts.select("level", "n_contracts", "names_reached", "names_total", pct.alias("pct_reached"))
 
 
+def place_cardinalities(enriched: DataFrame) -> DataFrame:
+    """``dimension, n_distinct``: how many different names the matched places have at each level."""
+    levels = ["barangay", "municipality", "province", "region"]
+    counts = enriched.agg(*[F.count_distinct(F.when(present(F.col(f"psgc.{x}_name")), F.col(f"psgc.{x}_name"))).alias(f"place_{x}") for x in levels])
+    return counts.unpivot([], [f"place_{x}" for x in levels], "dimension", "n_distinct")
+
+
 #: Match methods and their score bands, in the order of the report.
 MATCH_BANDS = [("similarity", "60-70"), ("similarity", "70-80"), ("similarity", "80-90"), ("similarity", "90-100"),
                ("direct", "none"), ("unmatched", "none"), ("no_terms", "none")]

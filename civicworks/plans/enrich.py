@@ -148,19 +148,20 @@ def profile_all_groupings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All profile counts of contracts and components, enriched where possible."""
     c = _contracts(spark, tables_dir)
     enriched = E.enrich_if_missing(c, _gazetteer(spark, tables_dir))
-    return groupings.profile_all(enriched, P.explode_components(c))
+    return groupings.profile_all(E.with_filled_location(enriched), P.explode_components(c))
 
 
 def profile_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole-corpus profile as one long table ``(section, name, key1, key2, n, pct, label)``.
 
-    The enriched corpus is written once to the work folder and every section reads it.
+    The enriched corpus is written once to the work folder and every section reads it. A region or province that a
+    contract lacks is taken from its matched place. Section ``distinct`` counts the names of each dimension and place level.
     """
     target = out_dir or work_dir(spark, "profile")
     c = _contracts(spark, tables_dir)
     enriched = E.enrich_if_missing(c, _gazetteer(spark, tables_dir))
     sinks.write_table(enriched, os.path.join(target, "enriched"))
-    e = spark.read.parquet(os.path.join(target, "enriched"))
+    e = E.with_filled_location(spark.read.parquet(os.path.join(target, "enriched")))
     comps = P.explode_components(e)
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
 
@@ -174,7 +175,9 @@ def profile_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     alerts = P.quality_alerts(e, comps)
     trend = P.year_trend(e)
     counts = groupings.profile_all(e, comps)
+    names = P.contract_cardinalities(e, comps).unionByName(places.place_cardinalities(e))
     parts = [
+        rows("distinct", names, F.col("dimension"), none_s, none_s, F.col("n_distinct"), none_d, none_s),
         rows("coverage", cov, F.col("metric"), none_s, none_s, F.col("n"), F.col("pct"), none_s),
         rows("grade", grades, F.col("field"), none_s, none_s, F.lit(None), F.col("pct_present"), F.col("grade")),
         rows("shape", shape, F.col("dimension"), none_s, none_s, F.lit(None), F.col("measure"), F.col("label")),

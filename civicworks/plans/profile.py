@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicworks import schemas
 from civicworks.operators import profile as P
 from civicworks.operators import shares
 from civicworks.sources.documents import current_contracts
@@ -15,22 +16,26 @@ def contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_contracts(read_table(spark, tables_dir, "detail_docs"))
 
 
+def profile_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current contracts with only the fields that profiles read."""
+    return current_contracts(read_table(spark, tables_dir, "detail_docs"), schemas.PROFILE_DDL)
+
+
 def profiled_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current contracts pruned to the fields profiles read, checkpointed once.
+    """Current contracts with the fields that profiles read, checkpointed once.
 
     For reports that read the contracts in several branches (or run small scalar
     jobs first): the documents are parsed once instead of once per branch.
     """
-    return contracts(spark, tables_dir).select(
-        "doc_id", "contractId", "description", "infraType", "infraYear", "location", "components").checkpoint()
+    return profile_contracts(spark, tables_dir).drop("landed_at", "path", "env_status", "env_code").checkpoint()
 
 
 def components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.explode_components(contracts(spark, tables_dir))
+    return P.explode_components(profile_contracts(spark, tables_dir))
 
 
 def _base(spark, tables_dir):
-    return P.profile_columns(contracts(spark, tables_dir))
+    return P.profile_columns(profile_contracts(spark, tables_dir))
 
 
 def by_infra_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,12 +55,12 @@ def by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty most common raw provinces."""
-    return P.by_province(contracts(spark, tables_dir))
+    return P.by_province(profile_contracts(spark, tables_dir))
 
 
 def by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contracts per year in numeric year order."""
-    return P.by_year(contracts(spark, tables_dir))
+    return P.by_year(profile_contracts(spark, tables_dir))
 
 
 def infra_by_work(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +123,7 @@ def work_to_infra(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contract_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct counts of the main profile dimensions."""
-    c = contracts(spark, tables_dir)
+    c = profiled_contracts(spark, tables_dir)
     return P.contract_cardinalities(c, P.explode_components(c))
 
 
@@ -147,12 +152,12 @@ def peak_year_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage of the key fields over all current contracts."""
-    return P.coverage_summary(contracts(spark, tables_dir))
+    return P.coverage_summary(profile_contracts(spark, tables_dir))
 
 
 def completeness_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness grades of infra type, work type, region and year."""
-    return P.completeness_grades(contracts(spark, tables_dir))
+    return P.completeness_grades(profile_contracts(spark, tables_dir))
 
 
 def distribution_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

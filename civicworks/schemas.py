@@ -1,7 +1,6 @@
 """Explicit schemas (DDL text) of the landed JSON: detail contracts and listing rows.
 
-Explicit schemas keep parsing predictable (no inference pass over the data) and
-let the optimizer prune JSON fields a job does not use.
+Explicit schemas keep parsing predictable (no inference pass over the data).
 """
 
 from __future__ import annotations
@@ -62,10 +61,17 @@ CONTRACT_DDL = ", ".join(
     + ["project_description_clean: STRING", f"psgc: {PSGC}", "misc_notes: ARRAY<STRING>"]
 )
 
-CONTRACT = f"STRUCT<{CONTRACT_DDL}>"
+# The part of a contract that profiles read. Parsing only this takes about half the time.
+PROFILE_DDL = (
+    "contractId: STRING, description: STRING, location: STRUCT<region: STRING, province: STRING>, "
+    "infraType: STRING, infraYear: STRING, "
+    "components: ARRAY<STRUCT<componentId: STRING, infraType: STRING, typeOfWork: STRING, province: STRING>>"
+)
+
 
-# Envelope of a detail response; sampled copies carry only ``data``.
-ENVELOPE_FIELDS = f"status: BIGINT, code: STRING, data: {CONTRACT}"
+def envelope_fields(contract: str = CONTRACT_DDL) -> str:
+    """Envelope of a detail response around the given contract fields; sampled copies carry only ``data``."""
+    return f"status: BIGINT, code: STRING, data: STRUCT<{contract}>"
 
 # The 20 non-location fields of a listing row, then its location.
 LISTING_FIELDS = [

@@ -2,7 +2,7 @@
 
 A landed detail file holds ``{"data": <contract>}`` or the full response envelope
 ``{"status": .., "code": .., "data": <contract>}``. Bodies are parsed once, in the
-map stage, with an explicit schema of the whole contract.
+map stage, with an explicit schema: the whole contract, or the fields that a job names.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(parse_object(body)[_COMPLETE], body.rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$"), F.lit(False))
 
 
-def parse_contracts(docs: DataFrame) -> DataFrame:
+def parse_contracts(docs: DataFrame, fields: str = schemas.CONTRACT_DDL) -> DataFrame:
     """One row per document whose body is a JSON object with a non-null object ``data``.
 
     Columns: ``doc_id``, ``landed_at``, ``path``, the envelope's ``env_status`` and
-    ``env_code``, and every contract field at the top level. The contract id is kept as landed (possibly null).
+    ``env_code``, and the contract's ``fields`` at the top level. The contract id is kept as landed (possibly null).
     """
-    env = parse_object(F.col("body"), schemas.ENVELOPE_FIELDS)
+    env = parse_object(F.col("body"), schemas.envelope_fields(fields))
     parsed = docs.select(
         "doc_id", "landed_at", "path", env.getField("data").alias("data"),
         env.getField("status").alias("env_status"), env.getField("code").alias("env_code"),
@@ -59,14 +59,14 @@ def latest_per_key(df: DataFrame, key: Column | str, order: list[Column]) -> Dat
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def current_contracts(docs: DataFrame) -> DataFrame:
-    """The current version of every contract.
+def current_contracts(docs: DataFrame, fields: str = schemas.CONTRACT_DDL) -> DataFrame:
+    """The current version of every contract, with the given fields (``contractId`` must be among them).
 
     Per ``contractId`` only the latest ``landed_at`` counts, ties going to the larger
     ``doc_id``. A document without an id reads ``Unknown`` and counts on its own, so
     those documents never collapse into one hot key.
     """
-    contracts = parse_contracts(docs)
+    contracts = parse_contracts(docs, fields)
     dedup_key = F.when(F.col("contractId").isNotNull(), F.concat(F.lit("i:"), F.col("contractId"))).otherwise(
         F.concat(F.lit("d:"), F.col("doc_id").cast("string"))
     )
