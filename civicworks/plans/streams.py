@@ -28,9 +28,17 @@ def stream_outcome_progress(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def stream_error_bursts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Routes with more than three exceptions in a sliding 30-second window."""
-    out, ck = _dirs(spark, "stream_error_bursts", out_dir)
-    progress.run_error_bursts(table_stream(spark, tables_dir, "fetch_attempts"), out, ck)
+    """Routes with more than three exceptions in a sliding 30-second window.
+
+    The log is streamed in ``attempt_id`` order. Its watermark waits as long as the log's latest row needs, so no row is
+    dropped and windows that are over leave the state.
+    """
+    target = out_dir or work_dir(spark, "stream_error_bursts")
+    out, checkpoint = os.path.join(target, "out"), os.path.join(target, "checkpoint")
+    log = read_table(spark, tables_dir, "fetch_attempts").select("attempt_id", "ts", "route_id", "error")
+    delay = progress.lateness(log)
+    feed_in_order(spark, log, "attempt_id", os.path.join(target, "log"),
+                  lambda stream: progress.run_error_bursts(stream, out, checkpoint, late_tolerance=delay), SLICE_ROWS)
     return progress.error_bursts(spark, out)
 
 

@@ -8,7 +8,7 @@ rows dropped, once the stream has moved that far past them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicworks.functions.classify import classify_response
@@ -22,6 +22,17 @@ def _deduplicated(attempts: DataFrame, late_tolerance: str | None) -> DataFrame:
     return timed.withWatermark("ts", late_tolerance).dropDuplicatesWithinWatermark(["attempt_id"])
 
 
+def lateness(attempts: DataFrame, chunk: int = 10_000) -> str:
+    """An interval longer than any attempt's time lies behind the latest time logged before it, in ``attempt_id`` order.
+
+    Each ``chunk`` of ids is summed up by its first and last time, so only these few rows are put in order.
+    """
+    chunks = runner.event_time(attempts).groupBy(F.floor(F.col("attempt_id") / chunk).alias("chunk")).agg(
+        F.unix_seconds(F.min("ts")).alias("first"), F.unix_seconds(F.max("ts")).alias("last"))
+    behind = F.max("last").over(Window.orderBy("chunk")) - F.col("first")
+    return f"{(chunks.select(behind.alias('s')).agg(F.max('s')).first()[0] or 0) + 2} seconds"
+
+
 def outcome_counts(attempts: DataFrame, late_tolerance: str | None = None) -> DataFrame:
     """Streaming counts per ``(client_id, outcome)`` of distinct attempts."""
     outcome = classify_response(F.col("key"), F.col("status"), F.col("content_type"), F.col("body"), F.col("error"))

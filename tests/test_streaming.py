@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -211,3 +211,28 @@ def test_outcome_totals_keep_attempts_of_older_files(spark, attempts_table):
     out = run_in_two_steps(spark, attempts_table, F.col("ts").desc(), progress.run_outcome_progress)
     total = progress.outcome_totals(spark, out).where("scope = 'all'").agg(F.sum("n")).first()[0]
     assert total == attempts_table.select("attempt_id").distinct().count()
+
+
+def test_burst_windows_leave_the_state(spark, tmp_path, monkeypatch):
+    """A made-up log of four hours in which rows come up to a minute late, streamed in slices of a tenth."""
+    start = datetime(2024, 1, 1)
+    rows = [(i, start + timedelta(seconds=7 * i - (i * 37) % 61), f"r{i % 2}", "timeout" if i % 3 else None) for i in range(2_000)]
+    log = spark.createDataFrame(rows + rows[:5], "attempt_id long, ts timestamp_ntz, route_id string, error string")
+    log.write.parquet(str(tmp_path / "fetch_attempts.parquet"))
+    monkeypatch.setattr(streams, "SLICE_ROWS", 200)
+    monkeypatch.setattr(progress, "lateness", lambda attempts, found=progress.lateness: found(attempts, chunk=50))
+    held, run = [], progress.run_error_bursts
+
+    def watched(*args, **more):
+        query = run(*args, **more)
+        held.append(sum(o.numRowsTotal for o in query.recentProgress[-1].stateOperators))
+
+    monkeypatch.setattr(progress, "run_error_bursts", watched)
+    got = {(r.window_start, r.route_id): r.n_exceptions for r in streams.stream_error_bursts(spark, str(tmp_path), str(tmp_path / "job")).collect()}
+    counts = defaultdict(int)
+    for _, ts, route, error in rows:
+        first = datetime(2024, 1, 1) + timedelta(seconds=((ts - start).total_seconds() // 10) * 10)
+        for back in (0, 10, 20):
+            counts[first - timedelta(seconds=back), route] += error is not None
+    assert len(held) == 10 and max(held) < 600 < len(counts)
+    assert got == {k: n for k, n in counts.items() if n > 3}
