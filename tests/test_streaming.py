@@ -236,3 +236,31 @@ def test_burst_windows_leave_the_state(spark, tmp_path, monkeypatch):
             counts[first - timedelta(seconds=back), route] += error is not None
     assert len(held) == 10 and max(held) < 600 < len(counts)
     assert got == {k: n for k, n in counts.items() if n > 3}
+
+
+def test_store_stays_in_few_versions(spark, tmp_path, monkeypatch):
+    """Made-up documents in nine batches; one batch stops after it has written its buckets."""
+    store = spark.createDataFrame([(f"K{i}", "{}", i) for i in range(12)], "contract_id string, json string, seq bigint")
+    schema = "doc_id bigint, path string, landed_at timestamp, body string"
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    rows = [(i, f"{i}.json", datetime(2024, 1, 1 + i), '{"data":{"contractId":"K%d"}}' % (i * 5 % 14)) for i in range(9)]
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    write = ingest._write_manifest
+
+    def stopped(spark, out_dir, batch_id, versions):
+        if batch_id == 5:
+            raise RuntimeError("stopped")
+        write(spark, out_dir, batch_id, versions)
+
+    monkeypatch.setattr(ingest, "_write_manifest", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.run_detail_ingest(stream, store, out, checkpoint, n_buckets=8, max_versions=3)
+    assert len(ingest.bucket_versions(spark, out)) > 3
+    monkeypatch.setattr(ingest, "_write_manifest", write)
+    ingest.run_detail_ingest(stream, store, out, checkpoint, n_buckets=8, max_versions=3)
+    assert len(set(ingest.bucket_versions(spark, out).values())) <= 3
+    got = sorted(map(tuple, ingest.current_store(spark, out, store, n_buckets=8).collect()))
+    docs = spark.createDataFrame(rows, schema)
+    assert got == sorted(map(tuple, loads.upsert_store(store, docs).select(*ingest.STORE_COLUMNS).collect()))
