@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from civicworks.llm.ftrl import sigmoid, train
-from civicworks.llm.language import codewords, language, train_language
-from civicworks.llm.quality import quality_score, train_quality
-from civicworks.llm.toxicity import toxicity, train_toxicity
+from civicworks.llm.language import codewords, document_languages, language, train_language
+from civicworks.llm.quality import document_quality, quality_score, train_quality
+from civicworks.llm.toxicity import document_toxicity, toxicity, train_toxicity
 
 ODD = [None, "", " \n", "12 34 !!", "a" * 50_000, "e"]
 
@@ -83,3 +85,28 @@ def test_toxicity(spark):
     odd = spark.createDataFrame([(t,) for t in ODD], "text string").select(toxicity(F.col("text"), chain).alias("p")).collect()
     assert all(0 <= r.p.toxic <= 1 for r in odd)
     assert not train_toxicity(docs, labels.limit(0)).any()
+
+
+@pytest.mark.parametrize(("job", "parts", "held"), [(document_languages, 3, 1), (document_quality, 5, 0), (document_toxicity, 5, 0)])
+def test_held_out_labels_change_nothing(spark, tmp_path, job, parts, held):
+    """Made-up documents whose held-out labels are right in one folder and turned round in the other."""
+    rng = random.Random(3)
+    docs = [(i, t, i % 2) for i, t in enumerate(x for pair in zip(texts(rng, "abcde", 60), texts(rng, "defgh", 60, ["idiot"])) for x in pair)]
+    docs += [(200, None, 0), (201, "", 1)]
+    results = []
+    for turned in (False, True):
+        folder = str(tmp_path / str(turned))
+        out = {i: zlib.crc32(str(i).encode()) % parts == held for i, _, _ in docs}
+        label = {i: y ^ (turned and out[i]) for i, _, y in docs}
+        rows = [(i, t, "xy"[label[i]] * 2, "s") for i, t, _ in docs]
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{folder}/documents.parquet")
+        marks = [(i, 1 - y, y) for i, y in label.items()]
+        spark.createDataFrame(marks, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        got = {r.doc_id: r.asDict() for r in job(spark, folder).collect()}
+        assert {i: r["held_out"] for i, r in got.items()} == out
+        results.append(got)
+    assert results[0] == results[1]
+    answer = {"xx": 0, "yy": 1}
+    found = [answer.get(r["lang_pred"]) if "lang_pred" in r else r["predicted"] for i, r in results[0].items() if out[i] and i < 200]
+    truth = [(i % 2) ^ (job is document_quality) for i in results[0] if out[i] and i < 200]
+    assert np.mean(np.array(found) == np.array(truth)) > 0.9
