@@ -73,6 +73,36 @@ GAZETTEER = [
 ]
 
 
+def test_matching_jobs(spark, tmp_path):
+    """Contracts with a place of their own, with one to find, with one that has no code, and with none."""
+    own = {"psgc_code": "0999", "barangay_name": "Kept"}
+    text = "Paving of road, Barangay %s, Batac, Ilocos Norte"
+    data = [{"contractId": "own", "description": text % "Poblacion", "psgc": own}, {"contractId": "found", "description": text % "Poblacion"},
+            {"contractId": "no code", "description": text % "Sinantolan"}, {"contractId": "none"}]
+    docs = [(i, f"{i}.json", datetime(2024, 1, 1), json.dumps({"data": d})) for i, d in enumerate(data)]
+    spark.createDataFrame(docs, "doc_id long, path string, landed_at timestamp_ntz, body string").write.parquet(str(tmp_path / "detail_docs.parquet"))
+    places_ = [*GAZETTEER, (None, "Sinantolan", "Barangay", "0102802000", 4)]
+    spark.createDataFrame(places_, "psgc_id string, name string, type string, parent_psgc_id string, ord long").write.parquet(str(tmp_path / "gazetteer.parquet"))
+
+    kept = {r.contractId: (r.psgc_source, r.psgc.psgc_code, r.psgc.barangay_name) for r in jobs.enrich_if_missing(spark, str(tmp_path)).collect()}
+    assert kept == {"own": ("existing", "0999", "Kept"), "found": ("matched", "0102802001", "Poblacion"), "no code": ("unmatched", None, None), "none": ("unmatched", None, None)}
+
+    inputs = {r.contractId: r for r in jobs.location_inputs_and_query(spark, str(tmp_path)).collect()}
+    assert (inputs["found"].barangay.upper(), inputs["found"].municipality.upper()) == ("POBLACION", "BATAC")
+    assert inputs["found"].search_query.upper().startswith("POBLACION, BATAC") and inputs["none"].search_query == ""
+
+    looked = {r.contractId: (r.psgc_id, r.lookup, r.municipality_name) for r in jobs.place_lookup(spark, str(tmp_path)).collect()}
+    assert looked["own"] == looked["found"] == ("0102802001", "found", "Batac")
+    assert looked["no code"] == looked["none"] == (None, "no_code", None)
+
+    codes = {}
+    for r in jobs.quality_notes(spark, str(tmp_path)).orderBy("contractId", "pos").collect():
+        codes.setdefault(r.contractId, []).append(r.code)
+    assert "MATCH_FOUND" in codes["found"] and "NO_PSGC_ID" not in codes["found"]
+    assert "NO_PSGC_ID" in codes["no code"] and "MATCH_FOUND" not in codes["no code"]
+    assert {"MISSING_DESCRIPTION", "INSUFFICIENT_SEARCH_DATA", "LOCATION_NOT_FOUND"} <= set(codes["none"])
+
+
 def test_exports(spark, tmp_path):
     """One contract that names its place and one that names none, read back from each export."""
     known = {"contractId": "C1", "description": "Paving of road, Barangay Poblacion, Batac, Ilocos Norte", "budget": 5.5, "location": {"province": "Ilocos Norte"},

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from civicworks.plans import diff, loads, profile
+from civicworks.plans import attempts, diff, loads, profile
 
 DAY = datetime(2024, 1, 1)
 
@@ -152,3 +152,17 @@ def test_listing_detail_diff(spark, tables):
     assert (c1.left_paths, c1.right_paths, c1.same, c1.different, c1.left_only, c1.right_only) == (7, 6, 3, 0, 4, 3)
     assert (c1.same_paths, c1.overlapping_paths, c1.disjoint_paths, c1.left_only_values) == (3, 0, 2, 2)
     assert set(got) == {"C1", "C2"}
+
+
+def test_ledger_append(spark, tmp_path):
+    """Made-up attempts; a second run adds its lines and leaves the first ones alone."""
+    tries = [("7", 200, None), ("8", 500, None), ("C1", 200, None), ("C2", None, "timeout"), ("C3", 404, None), ("C3", 200, None)]
+    rows = [(i, "run", DAY.replace(hour=i), key, "client", None, status, "application/json", "{}", error, 0) for i, (key, status, error) in enumerate(tries)]
+    schema = ("attempt_id long, run_id string, ts timestamp_ntz, key string, client_id string, route_id string, status int, "
+              "content_type string, body string, error string, n_items long")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "fetch_attempts.parquet"))
+    ledgers = str(tmp_path / "ledgers")
+    lines = {("7", "done_pages.txt"), ("8", "failed_pages.txt"), ("C1", "success_ids.txt"), ("C2", "failed_ids.txt"), ("C3", "success_ids.txt")}
+    for run in (1, 2):
+        assert {(r.line, r.ledger) for r in attempts.ledger_append(spark, str(tmp_path), ledgers).collect()} == lines
+        assert sorted((r.value, r.ledger) for r in spark.read.text(ledgers).collect()) == sorted([*lines] * run)
