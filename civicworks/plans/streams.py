@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicworks.session import work_dir
 from civicworks.sources.tables import read_table
 from civicworks.streaming import source_health, ingest, progress
-from civicworks.streaming.runner import SLICE_ROWS, feed_in_order, table_stream
+from civicworks.streaming.runner import BATCH_BYTES, SLICE_ROWS, feed_in_order, table_bytes, table_stream
 
 
 def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -58,11 +58,15 @@ def stream_client_health(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def stream_detail_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resumable load of landed detail documents into the raw store; the final snapshot."""
+    """Resumable load of landed detail documents into the raw store; the final snapshot.
+
+    A batch may write the whole store anew. It takes as many bytes of documents as the store has, or more, so what is
+    written grows with the documents and not with their number of files.
+    """
     target = out_dir or work_dir(spark, "stream_detail_ingest")
     store = read_table(spark, tables_dir, "raw_store")
-    ingest.run_detail_ingest(table_stream(spark, tables_dir, "detail_docs"), store, os.path.join(target, "out"),
-                             os.path.join(target, "checkpoint"))
+    docs = table_stream(spark, tables_dir, "detail_docs", max(BATCH_BYTES, table_bytes(spark, tables_dir, "raw_store")))
+    ingest.run_detail_ingest(docs, store, os.path.join(target, "out"), os.path.join(target, "checkpoint"))
     return ingest.current_store(spark, os.path.join(target, "out"), store)
 
 

@@ -20,17 +20,25 @@ from civicworks.sources.tables import table_path
 
 # Rows of an ordered log that make one micro-batch.
 SLICE_ROWS = 50_000_000
+# Size of the files that make one micro-batch.
+BATCH_BYTES = 1 << 30
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a landed table as a file stream, ``max_files_per_trigger`` files per micro-batch.
+def table_bytes(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Size of a landed table's files that hold rows."""
+    files = spark.read.parquet(table_path(tables_dir, name)).select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(F.sum("file_size")).first()[0] or 0
 
-    A table stored as a folder of files streams file by file; a table stored as one
-    file is read through its folder with a name filter, as one batch.
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a landed table as a file stream, files of about ``batch_bytes`` in all per micro-batch.
+
+    Every micro-batch has its own tasks, state and output, however few rows it brings, so small files share one. A table
+    stored as one file is read through its folder with a name filter, as one batch.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

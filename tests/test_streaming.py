@@ -264,3 +264,21 @@ def test_store_stays_in_few_versions(spark, tmp_path, monkeypatch):
     got = sorted(map(tuple, ingest.current_store(spark, out, store, n_buckets=8).collect()))
     docs = spark.createDataFrame(rows, schema)
     assert got == sorted(map(tuple, loads.upsert_store(store, docs).select(*ingest.STORE_COLUMNS).collect()))
+
+
+def landed_in_files(df, name, n_files):
+    """A tables folder in which ``df`` lies as ``n_files`` files."""
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    df.repartition(n_files).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_small_document_files_share_a_version_of_the_store(spark):
+    folder = landed_in_files(spark.range(40).selectExpr(
+        "id doc_id", "concat('d/', id) path", "timestamp_seconds(id) landed_at",
+        """concat('{"data":{"contractId":"c', id % 7, '"}}') body"""), "detail_docs", 8)
+    spark.sql("SELECT 'c0' contract_id, '{}' json, 1L seq UNION ALL SELECT 'old', '{}', 2L").write.parquet(f"{folder}/raw_store.parquet")
+    out = os.path.join(folder, "run")
+    store = {r.contract_id: (r.source, r.doc_id) for r in streams.stream_detail_ingest(spark, folder, out).collect()}
+    assert store == {f"c{i % 7}": ("incoming", i) for i in range(33, 40)} | {"old": ("store", None)}
+    assert [f for f in os.listdir(os.path.join(out, "out", "store"))] == ["v=0"]
