@@ -282,3 +282,14 @@ def test_small_document_files_share_a_version_of_the_store(spark):
     store = {r.contract_id: (r.source, r.doc_id) for r in streams.stream_detail_ingest(spark, folder, out).collect()}
     assert store == {f"c{i % 7}": ("incoming", i) for i in range(33, 40)} | {"old": ("store", None)}
     assert [f for f in os.listdir(os.path.join(out, "out", "store"))] == ["v=0"]
+
+
+def test_small_attempt_files_share_a_batch(spark):
+    folder = landed_in_files(spark.range(60).selectExpr(
+        "id % 50 attempt_id", "timestamp_seconds(id % 50) ts", "concat('client', id % 50 % 2) client_id", "'k' key",
+        "'made up for the test' error", "cast(null AS int) status", "cast(null AS string) content_type", "cast(null AS string) body"),
+        "fetch_attempts", 8)
+    out = os.path.join(folder, "run")
+    totals = {(r.scope, r.client_id): r.n for r in streams.stream_outcome_progress(spark, folder, out).collect()}
+    assert totals == {("all", None): 50, ("client", "client0"): 25, ("client", "client1"): 25}
+    assert len([f for f in os.listdir(os.path.join(out, "out")) if f.startswith("batch=")]) == 1
