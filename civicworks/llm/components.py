@@ -17,19 +17,20 @@ def components(edges: DataFrame, job: str = "components") -> DataFrame:
 
     Returns ``node, root`` for the nodes that have an edge to another node. Each round points the larger neighbours
     of a node, then the smaller ones, at its smallest neighbour, until the edges form stars. A node with very many
-    edges only meets its own minimum in a join, so no group is gathered in one task.
+    edges only meets its own minimum in a join, so no group is gathered in one task. The joins are merged, not broadcast:
+    a broadcast table is built in the driver, and these grow with the graph.
     """
     edges = stored(edges.where("a <> b").selectExpr("greatest(a, b) a", "least(a, b) b").distinct(), job)
     seen = _state(edges)
     while True:
         both = edges.union(edges.selectExpr("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = both.where("b > a").join(least, "a").selectExpr("b a", "m b")
-        smaller = larger.where("a <> b").distinct()
+        larger = both.where("b > a").join(least.hint("merge"), "a").selectExpr("b a", "m b")
+        smaller = stored(larger.where("a <> b").distinct(), job)
         least = smaller.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(
-            smaller.join(least, "a").selectExpr("b a", "m b").union(least).where("a <> b").distinct(), job
-        )
+        ends = F.explode(F.array("a", "b")).alias("a")
+        moved = smaller.join(least.hint("merge"), "a").select(ends, F.col("m").alias("b"))
+        edges = stored(moved.where("a <> b").distinct(), job)
         state = _state(edges)
         if state == seen:
             return edges.selectExpr("a node", "b root")

@@ -90,12 +90,12 @@ def link(fps: DataFrame, max_bits: int) -> DataFrame:
     First every member of a slot is compared with the slot's smallest and
     largest fingerprint. That joins dense groups by star-shaped links instead of all their pairs and settles slots of up
     to three members. In larger slots that still hold several components, the members outside the largest one are
-    compared with the members of other components.
+    compared with the members of other components. All joins are merged: broadcast tables would pile up in the driver.
     """
     slots = _slots(fps, max_bits)
     ends = slots.groupBy("slot", "key").agg(F.count("*").alias("n"), F.min("fp").alias("low"), F.max("fp").alias("high"))
     ends = _table(_table(ends.where("n > 1"), "low", "l"), "high", "h")
-    members = _table(slots, "fp", "p").join(ends, ["slot", "key"])
+    members = _table(slots, "fp", "p").join(ends.hint("merge"), ["slot", "key"])
     members = stored(
         members.select(
             "slot", "key", "n", "fp", "low", "high",
@@ -106,16 +106,16 @@ def link(fps: DataFrame, max_bits: int) -> DataFrame:
     stars = components(
         members.where("to_low").selectExpr("fp a", "low b").union(members.where("to_high").selectExpr("fp a", "high b"))
     )
-    crowded = members.where("n > 3").join(stars.withColumnRenamed("node", "fp"), "fp", "left")
+    crowded = members.where("n > 3").join(stars.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
     crowded = stored(crowded.select("slot", "key", "fp", F.coalesce("root", "fp").alias("root")), "simhash-crowded")
     sizes = crowded.groupBy("slot", "key", "root").count()
     mixed = sizes.groupBy("slot", "key").agg(F.count("*").alias("roots"), F.max_by("root", "count").alias("main"))
-    open_slots = _table(crowded, "fp", "p").join(mixed.where("roots > 1").drop("roots"), ["slot", "key"])
+    open_slots = _table(crowded, "fp", "p").join(mixed.where("roots > 1").drop("roots").hint("merge"), ["slot", "key"])
     rest = open_slots.where("root <> main").select(
         "slot", "key", F.col("fp").alias("other"), F.col("root").alias("other_root"), *[F.col(f"p{k}").alias(f"o{k}") for k in range(N_PIVOTS)]
     )
     bridges = (
-        open_slots.join(rest, ["slot", "key"])
+        open_slots.join(rest.hint("merge"), ["slot", "key"])
         .where((F.col("root") != F.col("other_root")) & _near("fp", "other", "p", "o", max_bits))
         .selectExpr("root a", "other_root b")
     )
@@ -133,10 +133,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     marked = stored(fingerprints(docs, shingle), "simhash-fingerprints")
     distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     links = link(distinct.select("fp"), max_bits)
-    rooted = distinct.join(links.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = distinct.join(links.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(groups, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    named = rooted.join(groups.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

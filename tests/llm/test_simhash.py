@@ -86,3 +86,10 @@ def test_dense_balls_and_chains(spark, max_bits):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_grouping_builds_no_table_in_the_driver(spark, capsys):
+    rows = spark.range(30).selectExpr("id doc_id", "concat('some words ', id % 3) text")
+    near_duplicates(rows).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
