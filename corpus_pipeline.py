@@ -40,7 +40,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=4, max_bits=4)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("_rows"))
     first = stored(first.withColumnRenamed("doc_id", "_first"), "simhash-firsts")
-    kept = docs.withColumn("_key", key).join(first, F.col("_key").eqNullSafe(F.col("_first")))
+    kept = docs.withColumn("_key", key).join(first.hint("merge"), F.col("_key").eqNullSafe(F.col("_first")))
     # Only rows that are equal in every column share a key, so just these need to be brought together.
     return kept.where("_rows = 1").union(kept.where("_rows > 1").dropDuplicates(["_key"])).select(docs.columns)
 
