@@ -56,11 +56,12 @@ def near_homes(wanted: DataFrame, known: DataFrame, least: float) -> DataFrame:
     """Pairs of a query's and a place's municipality and province whose similarities add up to ``least`` or more.
 
     A gazetteer has far fewer municipalities than places, and they grow more slowly. Each part is compared once for
-    all queries and places that share it.
+    all queries and places that share it; ``s_municipality`` and ``s_province`` keep the similarities.
     """
-    upper = similarity(F.col("q_municipality"), F.col("p_municipality")) + similarity(F.col("q_province"), F.col("p_province"))
+    upper = [similarity(F.col(f"q_{lvl}"), F.col(f"p_{lvl}")) for lvl in QUERY_LEVELS[1:]]
     spread = wanted.distinct().repartition(wanted.sparkSession.sparkContext.defaultParallelism * 4)
-    return spread.join(bounded(known.distinct()), "level").where(upper >= least - 1e-6).drop("level")
+    near = spread.join(bounded(known.distinct()), "level").where(upper[0] + upper[1] >= least - 1e-6).drop("level")
+    return near.withColumns({f"s_{lvl}": s for lvl, s in zip(QUERY_LEVELS[1:], upper)})
 
 
 def _named(side: str) -> Column:
@@ -69,24 +70,37 @@ def _named(side: str) -> Column:
     return F.inline(F.filter(F.array(*names), lambda n: n[f"{side}_name"] != ""))
 
 
-def _candidates(q: DataFrame, p: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of queries and places that hold every pair whose mean similarity reaches ``threshold``, each once."""
+def _mean(q: str, p: str) -> Column:
+    """Mean similarity of a query and a place over the levels that the query names."""
+    named = {lvl: F.col(f"{q}_{lvl}") != "" for lvl in QUERY_LEVELS}
+    total = sum(F.when(named[lvl], similarity(F.col(f"{q}_{lvl}"), F.col(f"{p}_{lvl}"))).otherwise(0.0) for lvl in QUERY_LEVELS)
+    return total / sum(named[lvl].cast("int") for lvl in QUERY_LEVELS)
+
+
+def _scored(q: DataFrame, p: DataFrame, threshold: float) -> DataFrame:
+    """``qid, psgc_id, ord, score`` of pairs of queries and places, among them every pair that reaches ``threshold``, each once."""
     complete = F.lit(True)
     for lvl in QUERY_LEVELS:
         complete = complete & (F.col(f"q_{lvl}") != "")
     whole, partly = q.where(complete), q.where(~complete)
-    upper = ["municipality", "province"]
+    finest, *upper = QUERY_LEVELS
     least = len(QUERY_LEVELS) * threshold - 100  # what the upper levels must bring if the finest one is equal
-    below = p.where(F.col("level") == QUERY_LEVELS[0])
+    below = p.where(F.col("level") == finest)
     homes = near_homes(whole.select("level", *[f"q_{x}" for x in upper]), below.select("level", *[f"p_{x}" for x in upper]), least)
     down = whole.join(homes, [f"q_{x}" for x in upper]).join(bounded(below.drop("level")), [f"p_{x}" for x in upper])
+    # The lengths of the finest names bound their similarity, which settles most places without an edit distance.
+    a, b = F.length(f"q_{finest}"), F.length(f"p_{finest}")
+    most = 100.0 * F.least(a, b) / F.greatest(a, b) + F.col("s_municipality") + F.col("s_province")
+    score = (similarity(F.col(f"q_{finest}"), F.col(f"p_{finest}")) + F.col("s_municipality") + F.col("s_province")) / len(QUERY_LEVELS)
+    down = down.where(most >= len(QUERY_LEVELS) * threshold - 1e-6).select("qid", "psgc_id", "ord", score.alias("score"))
 
     q, p = partly.select("*", _named("q")), p.select("*", _named("p"))
     near = near_names(q.select("via", "q_name"), p.select("via", "p_name"), threshold)
     across = q.join(near, ["via", "q_name"]).join(bounded(p), ["level", "via", "p_name"])
     # A place that is near at several levels counts at the first of them only.
     reached = [F.when((F.col(f"q_{lvl}") != "") & _reaches(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"), threshold), lvl) for lvl in QUERY_LEVELS]
-    return down.unionByName(across.where(F.col("via") == F.coalesce(*reached)).select(down.columns))
+    across = across.where(F.col("via") == F.coalesce(*reached))
+    return down.unionByName(across.select("qid", "psgc_id", "ord", _mean("q", "p").alias("score")))
 
 
 def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0, k: int = 5) -> DataFrame:
@@ -109,10 +123,7 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
         *[key(f"{lvl}_name").alias(f"p_{lvl}") for lvl in QUERY_LEVELS],
     ).where(F.col("level").isin(QUERY_LEVELS))
 
-    n_levels = sum(present[lvl].cast("int") for lvl in QUERY_LEVELS)
-    total = sum(F.when(present[lvl], similarity(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"))).otherwise(0.0) for lvl in QUERY_LEVELS)
-    scored = _candidates(q, p, threshold).select("qid", "psgc_id", "ord", (total / n_levels).alias("score"))
-    kept = scored.where(F.col("score") >= threshold)
+    kept = _scored(q, p, threshold).where(F.col("score") >= threshold)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("ord").asc())
     top = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.groupBy("qid").agg(

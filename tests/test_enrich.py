@@ -131,3 +131,14 @@ def test_enrichment_keeps_every_contract_and_hits_every_branch(spark, data_root)
     enriched = jobs.enrich_contracts(spark, tables)
     assert enriched.count() == n
     assert enriched.where(F.col("psgc.psgc_code").isNotNull() & ~F.col("psgc.psgc_code").rlike("^[0-9]{10}$")).count() == 0
+
+
+def test_places_are_scored_only_where_name_lengths_allow_it(spark):
+    """Homes that are only just near enough need an equal barangay, so far longer names below them are never scored."""
+    upper = {"p_municipality": "BAGO", "p_province": "RAMO", "level": "barangay"}
+    q = spark.createDataFrame([("q", "SILIN", "BAGO", "TAKA", "barangay")], "qid string, q_barangay string, q_municipality string, q_province string, level string")
+    names = ["SILIN", "SILIM", "SILIN NORTE DISA", "KA"]
+    p = spark.createDataFrame([{"psgc_id": n, "ord": i, "p_barangay": n, **upper} for i, n in enumerate(names)],
+                              "psgc_id string, ord long, p_barangay string, p_municipality string, p_province string, level string")
+    got = {r.psgc_id: round(r.score, 6) for r in M._scored(q, p, 60.0).collect()}
+    assert got == {"SILIN": 75.0, "SILIM": round(205 / 3, 6)}
