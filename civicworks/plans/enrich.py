@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicworks import schemas
 from civicworks.operators import enrich as E
 from civicworks.operators import groupings, places, reshape
 from civicworks.operators import matching as M
@@ -18,17 +19,21 @@ from civicworks.sources.documents import current_contracts
 from civicworks.sources.tables import read_table
 
 
-def _contracts(spark, tables_dir):
-    return current_contracts(read_table(spark, tables_dir, "detail_docs"))
+def _contracts(spark, tables_dir, fields=schemas.CONTRACT_DDL):
+    return current_contracts(read_table(spark, tables_dir, "detail_docs"), fields)
 
 
 def _gazetteer(spark, tables_dir):
     return read_table(spark, tables_dir, "gazetteer")
 
 
-def enriched_contracts(spark: SparkSession, tables_dir: str, keep_match_columns: bool = False) -> DataFrame:
-    """Enriched current contracts, checkpointed: reports read them in several branches."""
-    return E.enrich_contracts(_contracts(spark, tables_dir), _gazetteer(spark, tables_dir),
+def enriched_contracts(spark: SparkSession, tables_dir: str, keep_match_columns: bool = False,
+                       fields: str = schemas.PLACED_DDL) -> DataFrame:
+    """Enriched current contracts, checkpointed: reports read them in several branches.
+
+    Reports need few of a contract's ``fields``; exports ask for all of them.
+    """
+    return E.enrich_contracts(_contracts(spark, tables_dir, fields), _gazetteer(spark, tables_dir),
                               keep_match_columns=keep_match_columns).checkpoint()
 
 
@@ -40,14 +45,14 @@ def gazetteer_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_inputs_and_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place inputs and the search query of every current contract."""
-    inputs = E.location_inputs(_contracts(spark, tables_dir))
+    inputs = E.location_inputs(_contracts(spark, tables_dir, schemas.PLACED_DDL))
     return inputs.select("contractId", "barangay", "municipality", "province", "region", "ext_barangay",
                          "ext_municipality", "ext_province", "search_query")
 
 
 def fuzzy_place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similarity join of the distinct parsed place queries to gazetteer places."""
-    inputs = E.location_inputs(_contracts(spark, tables_dir)).where(F.col("search_query") != "")
+    inputs = E.location_inputs(_contracts(spark, tables_dir, schemas.PLACED_DDL)).where(F.col("search_query") != "")
     queries = inputs.select(F.col("q_barangay").alias("barangay"), F.col("q_municipality").alias("municipality"),
                             F.col("q_province").alias("province")).distinct()
     keyed = queries.withColumn("qid", F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0002"))
@@ -60,7 +65,7 @@ def fuzzy_place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def direct_place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Substring join of barangay-else-municipality names to gazetteer names."""
-    inputs = E.location_inputs(_contracts(spark, tables_dir))
+    inputs = E.location_inputs(_contracts(spark, tables_dir, schemas.PLACED_DDL))
     names = inputs.select(F.upper(F.col("direct_name")).alias("search_name")).where(
         "search_name IS NOT NULL").distinct().checkpoint()
     matched = M.direct_match(names.withColumn("qid", F.col("search_name")), _gazetteer(spark, tables_dir))
@@ -146,7 +151,7 @@ def enrichment_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_all_groupings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All profile counts of contracts and components, enriched where possible."""
-    c = _contracts(spark, tables_dir)
+    c = _contracts(spark, tables_dir, schemas.PLACED_DDL)
     enriched = E.enrich_if_missing(c, _gazetteer(spark, tables_dir))
     return groupings.profile_all(E.with_filled_location(enriched), P.explode_components(c))
 
@@ -195,7 +200,7 @@ def profile_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def _export(spark, tables_dir, out_dir, layout, name):
     target = out_dir or work_dir(spark, name)
-    sinks.write_table(layout(enriched_contracts(spark, tables_dir)), target)
+    sinks.write_table(layout(enriched_contracts(spark, tables_dir, fields=schemas.CONTRACT_DDL)), target)
     return spark.read.parquet(target)
 
 
@@ -212,7 +217,7 @@ def nested_contract_export(spark: SparkSession, tables_dir: str, out_dir: str |
 def enriched_json_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write enriched documents inside their envelopes as JSON Lines."""
     target = out_dir or work_dir(spark, "enriched_json")
-    reshape.enriched_documents(enriched_contracts(spark, tables_dir)).select("value").write.text(target)
+    reshape.enriched_documents(enriched_contracts(spark, tables_dir, fields=schemas.CONTRACT_DDL)).select("value").write.text(target)
     return spark.read.text(target)
 
 
@@ -222,7 +227,7 @@ def enrich_and_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     Returns one row per export with its folder and row count.
     """
     target = out_dir or work_dir(spark, "enrich_and_export")
-    sinks.write_table(enriched_contracts(spark, tables_dir), os.path.join(target, "enriched"))
+    sinks.write_table(enriched_contracts(spark, tables_dir, fields=schemas.CONTRACT_DDL), os.path.join(target, "enriched"))
     e = spark.read.parquet(os.path.join(target, "enriched"))
     sinks.write_table(reshape.flatten_contract(e), os.path.join(target, "flat"))
     sinks.write_table(reshape.nest_contract(e), os.path.join(target, "nested"))
