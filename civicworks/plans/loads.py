@@ -105,7 +105,8 @@ def contract_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Every version of every contract over all loads, written as a table."""
     records = history.contract_records(_t(spark, tables_dir, "raw_store"), _t(spark, tables_dir, "detail_docs"))
     target = out_dir or work_dir(spark, "history")
-    sinks.write_table(history.contract_history(records), target)
+    # The records are read three times: parse them once.
+    sinks.write_table(history.contract_history(records.checkpoint()), target)
     return spark.read.parquet(target)
 
 
