@@ -55,6 +55,34 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.unhex(F.md5("line"))).withColumn("size", F.length("line"))
 
 
+def _slot(key: Column, slots: int) -> Column:
+    return F.pmod(key, F.lit(slots))
+
+
+def _marks(key: Column) -> Column:
+    """Three of the 64 bits of a long, taken from other bits of the key than its slot."""
+    mark = lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key, F.lit(n)), F.lit(64)).cast("int"))
+    return mark(1).bitwiseOR(mark(2)).bitwiseOR(mark(3))
+
+
+def likely_rows(rows: DataFrame, keys: DataFrame, slots: int) -> DataFrame:
+    """All rows of which ``key`` is in ``keys``, and few others.
+
+    The keys leave marks in a table of at most ``slots`` longs, which is sent to every executor however many keys there are.
+    """
+    key = F.col("key")
+    marked = keys.groupBy(_slot(key, slots).alias("slot")).agg(F.bit_or(_marks(key)).alias("marks"))
+    likely = rows.withColumn("slot", _slot(key, slots)).join(F.broadcast(marked), "slot")
+    return likely.where(F.col("marks").bitwiseAND(_marks(key)) == _marks(key)).drop("slot", "marks")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The rows of which ``key`` is in the distinct ``keys``; of the others, hardly any are moved."""
+    if keys.count() <= broadcast_rows:
+        return rows.join(F.broadcast(keys), "key")
+    return likely_rows(rows, keys, broadcast_rows).join(keys, "key")
+
+
 def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``line_id`` of the lines of which an earlier line is at most ``max_edits`` edits away.
 
@@ -66,10 +94,8 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars:
     keys = [*_index_keys(max_edits), *_probe_keys(max_edits)]
     met = long.withColumn("one", F.xxhash64("line")).select("one", F.explode(F.array(*keys)).alias("key"))
     met = met.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low <> high").select("key")
-    met = stored(met, "line-keys")
-    if met.count() <= BROADCAST_ROWS:
-        met = F.broadcast(met)
-    members = long.select("line_id", "line", F.posexplode(F.array(*keys)).alias("number", "key")).join(met, "key")
+    members = long.select("line_id", "line", F.posexplode(F.array(*keys)).alias("number", "key"))
+    members = rows_with_keys(members, stored(met, "line-keys"), BROADCAST_ROWS)
     members = members.groupBy("key", (F.col("number") > max_edits).alias("probe"), "line_id").agg(F.first("line").alias("line"))
     members = stored(members.join(firsts, "line_id"), "line-members")
     index = members.where("not probe").selectExpr("key", "line_id a", "line one", "first first_a")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from civicworks.llm.lines import MIN_EDITED_CHARS, drop_repeated_lines
+from civicworks.llm.lines import MIN_EDITED_CHARS, drop_repeated_lines, likely_rows, rows_with_keys
 
 
 def apart(a, b):
@@ -60,3 +60,13 @@ def test_very_many_lines(spark):
     one, two = sorted(drop_repeated_lines(docs, max_edits=0).collect())
     assert one.text.split("\n") == ["again", *(x for x in lines if x != "again")]
     assert (one.n_lines, one.n_removed, two.text, two.n_removed) == (100_000, 33_333, "new", 1)
+
+
+def test_more_keys_than_are_sent_to_every_executor(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id % 5000) key", "repeat('x', 100) line")
+    keys = spark.range(0, 5000, 10).selectExpr("xxhash64(id) key")
+    some = rows_with_keys(rows, keys, broadcast_rows=100)
+    assert sorted(r.id for r in some.collect()) == [i for i in range(20_000) if i % 10 == 0]
+    # Rows that have none of the keys are left out before any row is moved.
+    few = likely_rows(rows, keys, 100)
+    assert 2_000 <= few.count() < 4_000
