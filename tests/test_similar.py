@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 from civicworks.operators.components import connected
-from civicworks.operators.similar import similar_contracts
+from civicworks.operators.similar import meeting_keys, similar_contracts
 
 
 def groups_of(pairs, nodes):
@@ -54,3 +54,13 @@ def test_against_all_pairs(spark):
         got = similar_contracts(spark.createDataFrame(rows, "contractId string, description string"), least)
         assert sorted(map(tuple, got.collect())) == want
         assert len(want) > 20
+
+
+def test_sets_that_share_only_common_words_do_not_meet(spark):
+    """Every set has the same eight words and two of its own hundred, so each of these is in many sets."""
+    common = [f"common{i}" for i in range(8)]
+    words = [(f"{i}-{j}", [*common, f"a{i}", f"b{j}"]) for i in range(40) for j in range(40)]
+    sets = spark.createDataFrame(words, "one string, words array<string>").selectExpr(
+        "xxhash64(one) one", "size(words) size", "transform(slice(reverse(words), 1, 10), w -> xxhash64(w)) hashes")
+    keys = meeting_keys(sets, 0.9).where("low = high").groupBy("key").count()
+    assert keys.agg({"count": "max"}).first()[0] <= 40
