@@ -121,7 +121,7 @@ def run_detail_ingest(docs: DataFrame, store: DataFrame, out_dir: str, checkpoin
         _write_manifest(spark, out_dir, batch_id, versions)
         checked.unpersist()
 
-    return runner.run(docs, handle, checkpoint, "append", processing_time)
+    return runner.run(docs, handle, checkpoint, "append", processing_time, state_partitions=None)
 
 
 def current_store(spark: SparkSession, out_dir: str, store: DataFrame | None = None,

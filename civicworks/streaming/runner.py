@@ -22,6 +22,8 @@ from civicworks.sources.tables import table_path
 SLICE_ROWS = 50_000_000
 # Size of the files that make one micro-batch.
 BATCH_BYTES = 1 << 30
+# Most partitions that a stream's state is dealt over.
+STATE_PARTITIONS = 48
 
 
 def table_bytes(spark: SparkSession, tables_dir: str, name: str) -> int:
@@ -76,20 +78,31 @@ def event_time(df: DataFrame, col: str = "ts") -> DataFrame:
 
 
 def run(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
-        output_mode: str = "update", processing_time: str | None = None) -> StreamingQuery:
+        output_mode: str = "update", processing_time: str | None = None,
+        state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
     """Start ``stream`` with ``handle_batch`` as its sink.
 
     Without ``processing_time`` the query processes everything available and stops
     (the call waits for it); with it, the query keeps running and emits every
     ``processing_time`` (for example ``"10 seconds"``) and the handle is returned.
+
+    Every task of a stateful step reports on every partition of the state, so these reports grow with the square of the
+    shuffle partitions. The stream takes ``state_partitions`` of them at most; None leaves it the session's number.
     """
     writer = (stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
+    trigger = {"availableNow": True} if processing_time is None else {"processingTime": processing_time}
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    session_partitions = conf.get(name)
+    try:  # a stream keeps the settings that it was started with
+        if state_partitions is not None:
+            conf.set(name, str(min(int(session_partitions), state_partitions)))
+        query = writer.trigger(**trigger).start()
+    finally:
+        conf.set(name, session_partitions)
     if processing_time is None:
-        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        return query
-    return writer.trigger(processingTime=processing_time).start()
+    return query
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:

@@ -293,3 +293,22 @@ def test_small_attempt_files_share_a_batch(spark):
     totals = {(r.scope, r.client_id): r.n for r in streams.stream_outcome_progress(spark, folder, out).collect()}
     assert totals == {("all", None): 50, ("client", "client0"): 25, ("client", "client1"): 25}
     assert len([f for f in os.listdir(os.path.join(out, "out")) if f.startswith("batch=")]) == 1
+
+
+def test_state_of_a_stream_is_dealt_over_few_partitions(spark):
+    """However many shuffle partitions a session has; the session keeps its own number."""
+    folder = landed_in_files(spark.range(60).selectExpr(
+        "id attempt_id", "timestamp_seconds(id) ts", "concat('client', id % 2) client_id", "'k' key",
+        "'made up for the test' error", "cast(null AS int) status", "cast(null AS string) content_type", "cast(null AS string) body"),
+        "fetch_attempts", 2)
+    out, name = os.path.join(folder, "run"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "90")
+    try:
+        totals = {(r.scope, r.client_id): r.n for r in streams.stream_outcome_progress(spark, folder, out).collect()}
+        assert spark.conf.get(name) == "90"
+    finally:
+        spark.conf.set(name, before)
+    assert totals == {("all", None): 60, ("client", "client0"): 30, ("client", "client1"): 30}
+    state = os.path.join(out, "checkpoint", "state")
+    assert {len([p for p in os.listdir(os.path.join(state, op)) if p.isdigit()]) for op in os.listdir(state)} == {48}
