@@ -3,12 +3,13 @@
 Only *distinct* queries are matched; results are joined back to the contracts.
 Both joins find every match without scoring each query against each place:
 
-* the similarity join goes down the hierarchy for queries that name every level: it
-  compares their municipality and province with those of the gazetteer, and only
-  where these are near enough for the mean to reach the threshold does it look at the
-  barangays below. Shorter queries compare their distinct names level by level: a mean
-  reaches the threshold only if one of its levels does. What is left is scored by edit
-  distance, and the best ``k`` are kept;
+* the similarity join first looks where the best place most likely is: below the
+  municipality that a query names, or one much like it. That settles queries whose place
+  has exactly their names. For the others it gives the score to beat. They go down the
+  hierarchy: provinces, municipalities below those that are near enough, and barangays
+  below these. Queries that leave levels out compare their distinct names level by level:
+  a mean reaches a score only if one of its levels does. Names are compared by length and
+  letters before their edit distance is taken;
 * the substring join is exact: a name containing the query contains the query's
   first n-gram, so an equi-join on that n-gram followed by ``contains`` finds every
   match.
@@ -16,7 +17,7 @@ Both joins find every match without scoring each query against each place:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicworks.operators.gazetteer import bounded, level_of, name_key
@@ -36,32 +37,110 @@ def similarity(a: Column, b: Column) -> Column:
     return F.coalesce(F.when(longest > 0, 100.0 * (1 - F.levenshtein(a, b) / longest)), F.lit(0.0))
 
 
-def near_names(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """``via, q_name, p_name``: pairs of names at one level whose similarity reaches ``threshold``.
+def _outlined(df: DataFrame, side: str, name: str) -> DataFrame:
+    """Adds a name's length and its letters as bits of a number (several letters may share a bit)."""
+    one = F.lit(1).cast("bigint")
+    letters = F.aggregate(F.split(f"{side}_{name}", ""), F.lit(0).cast("bigint"),
+                          lambda bits, c: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(c) % 64)))
+    return df.withColumns({f"{side}_length": F.length(f"{side}_{name}"), f"{side}_letters": letters})
 
-    ``wanted`` has ``via`` and ``q_name``, ``known`` has ``via`` and ``p_name``. The edit distance is at least the
-    difference in length, so most pairs of unlike length are settled without it.
+
+def _most() -> Column:
+    """The highest similarity that the outlines of two names allow.
+
+    An edit changes the length by one at most, and brings in or takes out one letter at most.
+    """
+    a, b, q, p = (F.col(c) for c in ("q_length", "p_length", "q_letters", "p_letters"))
+    common = F.bit_count(q.bitwiseAND(p))
+    edits = F.greatest(F.abs(a - b), F.bit_count(q) - common, F.bit_count(p) - common)
+    return F.coalesce(100.0 * (1 - edits / F.greatest(a, b)), F.lit(0.0))
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Deals few rows that each meet many over all tasks."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * 4)
+
+
+def near_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """``via, q_name, p_name``: pairs of names at one level whose similarity reaches the wanted name's ``least``.
+
+    ``wanted`` has ``via``, ``q_name`` and ``least``, ``known`` has ``via`` and ``p_name``. Most pairs are settled by their
+    lengths and letters, without an edit distance.
+    """
+    wanted = wanted.groupBy("via", "q_name").agg(F.min("least").alias("least"))
+    spread = _spread(_outlined(wanted, "q", "name"))
+    known = _outlined(known.distinct(), "p", "name")
+    near = spread.join(bounded(known), "via").where(_most() >= F.col("least") - 1e-6)
+    return near.where(_reaches(F.col("q_name"), F.col("p_name"), F.col("least"))).select("via", "q_name", "p_name")
+
+
+def _reaches(a: Column, b: Column, least: Column) -> Column:
+    return similarity(a, b) >= least - 1e-6
+
+
+def near_homes(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of a query's and a place's municipality and province whose similarities add up to the query's ``least`` or more.
+
+    A gazetteer has far fewer provinces than municipalities. So provinces are compared first, and municipalities only
+    below those that are near enough; ``s_municipality`` and ``s_province`` keep the similarities.
     """
-    a, b = F.length("q_name"), F.length("p_name")
-    may_reach = 100.0 * F.least(a, b) >= threshold * F.greatest(a, b) - 1e-6
-    spread = wanted.distinct().repartition(wanted.sparkSession.sparkContext.defaultParallelism * 4)
-    return spread.join(bounded(known.distinct()), "via").where(may_reach & _reaches(F.col("q_name"), F.col("p_name"), threshold))
+    wanted = wanted.groupBy("q_municipality", "q_province").agg(F.min("least").alias("least"))
+    provinces = wanted.select("q_province").distinct().crossJoin(F.broadcast(known.select("p_province").distinct()))
+    provinces = provinces.withColumn("s_province", similarity(F.col("q_province"), F.col("p_province")))
+    spread = _spread(_outlined(wanted, "q", "municipality"))
+    known = _outlined(known.distinct(), "p", "municipality")
+    near = spread.join(bounded(provinces), "q_province").where(F.col("s_province") + 100 >= F.col("least") - 1e-6)
+    near = near.join(bounded(known), "p_province")
+    near = near.where(_most() + F.col("s_province") >= F.col("least") - 1e-6)
+    near = near.withColumn("s_municipality", similarity(F.col("q_municipality"), F.col("p_municipality")))
+    near = near.where(F.col("s_municipality") + F.col("s_province") >= F.col("least") - 1e-6)
+    return near.select(*[f"{side}_{lvl}" for side in "qps" for lvl in QUERY_LEVELS[1:]])
+
+
+def _below(whole: DataFrame, homes: DataFrame, places: DataFrame) -> DataFrame:
+    """``qid, psgc_id, ord, score`` of queries and the barangays of their ``homes``; ``least`` is the score that a query asks for."""
+    finest, *upper = QUERY_LEVELS
+    home = F.col("s_municipality") + F.col("s_province")
+    need = len(QUERY_LEVELS) * F.col("least") - 1e-6
+    whole, places = _outlined(whole, "q", finest), _outlined(places, "p", finest)
+    down = whole.join(homes, [f"q_{x}" for x in upper]).where(home + 100 >= need).join(bounded(places), [f"p_{x}" for x in upper])
+    # The lengths and letters of the finest names settle most places without an edit distance.
+    score = (similarity(F.col(f"q_{finest}"), F.col(f"p_{finest}")) + F.col("s_municipality") + F.col("s_province")) / len(QUERY_LEVELS)
+    return down.where(_most() + home >= need).select("qid", "psgc_id", "ord", score.alias("score"))
 
 
-def _reaches(a: Column, b: Column, threshold: float) -> Column:
-    return similarity(a, b) >= threshold - 1e-6
+def _split(q: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries that name every level, and the others."""
+    complete = F.lit(True)
+    for lvl in QUERY_LEVELS:
+        complete = complete & (F.col(f"q_{lvl}") != "")
+    return q.where(complete), q.where(~complete)
 
 
-def near_homes(wanted: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """Pairs of a query's and a place's municipality and province whose similarities add up to ``least`` or more.
+def _at_home(q: DataFrame, p: DataFrame, threshold: float) -> DataFrame:
+    """``qid, psgc_id, ord, score`` of the places where a query's best one most likely is.
 
-    A gazetteer has far fewer municipalities than places, and they grow more slowly. Each part is compared once for
-    all queries and places that share it; ``s_municipality`` and ``s_province`` keep the similarities.
+    These are the places below the municipality most like the query's, among those that share its name or province. A
+    query that does not name every level looks at all places that share the broadest name it has.
     """
-    upper = [similarity(F.col(f"q_{lvl}"), F.col(f"p_{lvl}")) for lvl in QUERY_LEVELS[1:]]
-    spread = wanted.distinct().repartition(wanted.sparkSession.sparkContext.defaultParallelism * 4)
-    near = spread.join(bounded(known.distinct()), "level").where(upper[0] + upper[1] >= least - 1e-6).drop("level")
-    return near.withColumns({f"s_{lvl}": s for lvl, s in zip(QUERY_LEVELS[1:], upper)})
+    (whole, partly), upper = _split(q), QUERY_LEVELS[1:]
+    below = p.where(F.col("level") == QUERY_LEVELS[0]).drop("level")
+    known = below.select(*[f"p_{x}" for x in upper]).distinct()
+    wanted = _spread(whole.select(*[f"q_{x}" for x in upper]).distinct())
+    shared = None
+    for lvl in upper:
+        pairs = wanted.join(bounded(known), F.col(f"q_{lvl}") == F.col(f"p_{lvl}"))
+        shared = pairs if shared is None else shared.unionByName(pairs)
+    parts = {f"s_{x}": similarity(F.col(f"q_{x}"), F.col(f"p_{x}")) for x in upper}
+    home = F.struct(*[f"p_{x}" for x in upper], *parts)
+    homes = shared.withColumns(parts).groupBy(*[f"q_{x}" for x in upper]).agg(
+        F.max_by(home, F.col("s_municipality") + F.col("s_province")).alias("home")).select(*[f"q_{x}" for x in upper], "home.*")
+    found = _below(whole.withColumn("least", F.lit(threshold)), homes, below)
+
+    broadest = F.coalesce(*[F.when(F.col(f"q_{x}") != "", x) for x in reversed(QUERY_LEVELS)])
+    partly = partly.select("*", _named("q")).where(F.col("via") == broadest).withColumnRenamed("q_name", "p_name")
+    around = partly.join(bounded(p.select("*", _named("p"))), ["level", "via", "p_name"])
+    return found.unionByName(around.select("qid", "psgc_id", "ord", _mean("q", "p").alias("score")))
 
 
 def _named(side: str) -> Column:
@@ -77,28 +156,28 @@ def _mean(q: str, p: str) -> Column:
     return total / sum(named[lvl].cast("int") for lvl in QUERY_LEVELS)
 
 
-def _scored(q: DataFrame, p: DataFrame, threshold: float) -> DataFrame:
-    """``qid, psgc_id, ord, score`` of pairs of queries and places, among them every pair that reaches ``threshold``, each once."""
-    complete = F.lit(True)
-    for lvl in QUERY_LEVELS:
-        complete = complete & (F.col(f"q_{lvl}") != "")
-    whole, partly = q.where(complete), q.where(~complete)
-    finest, *upper = QUERY_LEVELS
-    least = len(QUERY_LEVELS) * threshold - 100  # what the upper levels must bring if the finest one is equal
-    below = p.where(F.col("level") == finest)
-    homes = near_homes(whole.select("level", *[f"q_{x}" for x in upper]), below.select("level", *[f"p_{x}" for x in upper]), least)
-    down = whole.join(homes, [f"q_{x}" for x in upper]).join(bounded(below.drop("level")), [f"p_{x}" for x in upper])
-    # The lengths of the finest names bound their similarity, which settles most places without an edit distance.
-    a, b = F.length(f"q_{finest}"), F.length(f"p_{finest}")
-    most = 100.0 * F.least(a, b) / F.greatest(a, b) + F.col("s_municipality") + F.col("s_province")
-    score = (similarity(F.col(f"q_{finest}"), F.col(f"p_{finest}")) + F.col("s_municipality") + F.col("s_province")) / len(QUERY_LEVELS)
-    down = down.where(most >= len(QUERY_LEVELS) * threshold - 1e-6).select("qid", "psgc_id", "ord", score.alias("score"))
+def _scored(q: DataFrame, p: DataFrame, threshold: float, reached: DataFrame | None = None) -> DataFrame:
+    """``qid, psgc_id, ord, score`` of pairs of queries and places, among them every pair that reaches ``threshold``, each once.
+
+    ``reached`` has the ``score`` that some queries (``qid``) ask for instead, which spares them most places.
+    """
+    if reached is None:
+        q = q.withColumn("least", F.lit(threshold))
+    else:
+        q = q.join(reached.select("qid", F.col("score").alias("least")), "qid", "left").fillna(threshold, "least")
+    whole, partly = _split(q)
+    upper = QUERY_LEVELS[1:]
+    below = p.where(F.col("level") == QUERY_LEVELS[0]).drop("level")
+    # What the upper levels must bring if the finest one is equal.
+    homes = near_homes(whole.select(*[f"q_{x}" for x in upper], (len(QUERY_LEVELS) * F.col("least") - 100).alias("least")),
+                       below.select(*[f"p_{x}" for x in upper]))
+    down = _below(whole, homes, below)
 
     q, p = partly.select("*", _named("q")), p.select("*", _named("p"))
-    near = near_names(q.select("via", "q_name"), p.select("via", "p_name"), threshold)
+    near = near_names(q.select("via", "q_name", "least"), p.select("via", "p_name"))
     across = q.join(near, ["via", "q_name"]).join(bounded(p), ["level", "via", "p_name"])
     # A place that is near at several levels counts at the first of them only.
-    reached = [F.when((F.col(f"q_{lvl}") != "") & _reaches(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"), threshold), lvl) for lvl in QUERY_LEVELS]
+    reached = [F.when((F.col(f"q_{lvl}") != "") & _reaches(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"), F.col("least")), lvl) for lvl in QUERY_LEVELS]
     across = across.where(F.col("via") == F.coalesce(*reached))
     return down.unionByName(across.select("qid", "psgc_id", "ord", _mean("q", "p").alias("score")))
 
@@ -117,19 +196,28 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     key = lambda col: F.coalesce(name_key(F.col(col)), F.lit(""))
     q = queries.select("qid", *[key(lvl).alias(f"q_{lvl}") for lvl in QUERY_LEVELS])
     present = {lvl: F.col(f"q_{lvl}") != "" for lvl in QUERY_LEVELS}
-    q = q.withColumn("level", F.coalesce(*[F.when(present[lvl], lvl) for lvl in QUERY_LEVELS])).where("level IS NOT NULL")
+    q = q.withColumn("level", F.coalesce(*[F.when(present[lvl], lvl) for lvl in QUERY_LEVELS])).where("level IS NOT NULL").checkpoint()
     p = places.select(
         F.col("psgc_code").alias("psgc_id"), "ord", level_of(F.col("location_type")).alias("level"),
         *[key(f"{lvl}_name").alias(f"p_{lvl}") for lvl in QUERY_LEVELS],
     ).where(F.col("level").isin(QUERY_LEVELS))
 
-    kept = _scored(q, p, threshold).where(F.col("score") >= threshold)
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("ord").asc())
-    top = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.groupBy("qid").agg(
-        F.min_by(F.struct("psgc_id", "score"), F.col("rank")).alias("best"), F.count(F.lit(1)).alias("n_matches"),
-    ).select("qid", F.col("best.psgc_id").alias("psgc_id"), F.col("best.score").alias("score"),
-             F.col("n_matches").cast("bigint"))
+    # Most queries find k places and a good one below the municipality they name. Only a place as good can change that.
+    first = _best(_at_home(q, p, threshold), threshold, k).checkpoint()
+    enough = first.where(F.col("n_matches") == k)
+    done = enough.where("score = 100")
+    rest = _best(_scored(q.join(done, "qid", "left_anti"), p, threshold, enough), threshold, k)
+    rest = rest.join(enough.select("qid", F.col("n_matches").alias("n_first")), "qid", "left").withColumn(
+        "n_matches", F.coalesce("n_first", "n_matches")).drop("n_first")
+    return done.unionByName(rest)
+
+
+def _best(scored: DataFrame, threshold: float, k: int) -> DataFrame:
+    """``qid, psgc_id, score, n_matches``: the best place of each query and how many reach ``threshold``, at most ``k``."""
+    return scored.where(F.col("score") >= threshold).groupBy("qid").agg(
+        F.min_by(F.struct("psgc_id", "score"), F.struct(-F.col("score"), "ord")).alias("best"),
+        F.least(F.count(F.lit(1)), F.lit(k)).cast("bigint").alias("n_matches"),
+    ).select("qid", "best.psgc_id", "best.score", "n_matches")
 
 
 def direct_match(queries: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@ against brute force on small made-up places, and whole-corpus invariants."""
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,9 +66,9 @@ def key(s):
     return " ".join(folded.split())
 
 
-def brute_force(resolved, threshold=60.0, k=5):
+def brute_force(resolved, threshold=60.0, k=5, queries=QUERIES):
     out = {}
-    for qid, b, m, p in QUERIES:
+    for qid, b, m, p in queries:
         q = {"barangay": key(b), "municipality": key(m), "province": key(p)}
         levels = [lv for lv in ("barangay", "municipality", "province") if q[lv]]
         if not levels:
@@ -142,3 +144,32 @@ def test_places_are_scored_only_where_name_lengths_allow_it(spark):
                               "psgc_id string, ord long, p_barangay string, p_municipality string, p_province string, level string")
     got = {r.psgc_id: round(r.score, 6) for r in M._scored(q, p, 60.0).collect()}
     assert got == {"SILIN": 75.0, "SILIM": round(205 / 3, 6)}
+
+
+def test_places_named_exactly_are_not_searched_for_everywhere(spark, monkeypatch):
+    """Made-up places and queries, some with swapped letters or levels left out, against brute force."""
+    draw = random.Random(5)
+    names = ["".join(s) for s in itertools.product(["BA", "LO", "TI", "MAG"], ["KU", "SI", "RAN"], ["", "DA", "GO"])]
+    places = [(f"{i:010d}", "Barangay", i, *home, b) for i, (home, b) in enumerate(
+        (home, b) for home in [(p, m) for p in draw.sample(names, 3) for m in draw.sample(names, 4)] for b in draw.sample(names, 7))]
+    towns = [(f"9{i:09d}", "Municipality", 1000 + i, *home, None) for i, home in enumerate(sorted({row[3:5] for row in places}))]
+    resolved = spark.createDataFrame(places + towns, "psgc_code string, location_type string, ord long, province_name string, "
+                                     "municipality_name string, barangay_name string").cache()
+
+    def odd(name):
+        i = draw.randrange(len(name) - 1)
+        return draw.choice([name, name[:i] + name[i + 1] + name[i] + name[i + 2:], draw.choice(names), name + " DEO", None])
+
+    exact = [(f"exact{r[0]}", r[5], r[4], r[3]) for r in places[::9]]
+    queries = exact + [(f"odd{i}", odd(r[5]), odd(r[4]), odd(r[3])) for i, r in enumerate(draw.choices(places, k=150))]
+    searched, scored = [], M._scored
+
+    def watched(q, *args):
+        searched.extend(r.qid for r in q.select("qid").collect())
+        return scored(q, *args)
+
+    monkeypatch.setattr(M, "_scored", watched)
+    q = spark.createDataFrame(queries, "qid string, barangay string, municipality string, province string")
+    got = {r.qid: (r.psgc_id, round(r.score, 6), r.n_matches) for r in M.fuzzy_match(q, resolved).collect()}
+    assert got == brute_force([r.asDict() for r in resolved.collect()], queries=queries)
+    assert searched and not [x for x in searched if x.startswith("exact")]
