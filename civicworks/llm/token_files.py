@@ -50,7 +50,7 @@ class LibraryEncoder(Encoder):
     def _learn(self, stretches: list[str]) -> None:
         words, ids, sizes = {}, [], []
         for stretch in stretches:
-            word, end = (stretch, "") if stretch.isalpha() else (stretch[:-1], stretch[-1])
+            word, end = (stretch, "") if stretch.isalpha() else (stretch[:-1], stretch[-1:])
             if stretch.isascii() and word.isalpha() and not end.isalnum():  # the usual case, a word and perhaps a full stop
                 parts = (word.lower(), end) if end else (word.lower(),)
             else:

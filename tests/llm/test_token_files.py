@@ -87,3 +87,10 @@ def test_digests_of_all_documents(spark, odd, library):
 def test_any_text(library, vocabulary, text):
     ids, _ = LibraryEncoder(vocabulary_file(), vocabulary).encode([text])
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_separators_beside_white_space(library, vocabulary):
+    """Made-up text that ends in white space and has a separator that is none to the vocabulary."""
+    for text in ["\x1f\x85", "\x1f ", " \x1ca "]:
+        ids, _ = LibraryEncoder(vocabulary_file(), vocabulary).encode([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
