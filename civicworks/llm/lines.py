@@ -48,10 +48,18 @@ def _probe_keys(max_edits: int) -> list[Column]:
     return keys
 
 
+def _trimmed(line: Column) -> Column:
+    """The line without white space around it. Most lines have none, which their ends show at little cost."""
+    blank_end = F.lit(False)
+    for blank in _BLANK:
+        blank_end = blank_end | line.startswith(blank) | line.endswith(blank)
+    return F.when(blank_end, F.btrim(line, F.lit(_BLANK))).otherwise(line)
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
     """Every line that isn't blank: its place ``doc_id, text_id, at``, ``line``, ``line_id`` and ``size``; white space around it is dropped."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANK))).where("line <> ''")
+    lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line <> ''")
     return lines.withColumn("line_id", F.unhex(F.md5("line"))).withColumn("size", F.length("line"))
 
 
@@ -128,7 +136,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
 
 
 def _rebuilt(docs: DataFrame) -> DataFrame:
-    blank = lambda line: F.btrim(line, F.lit(_BLANK)) == ""
+    blank = lambda line: _trimmed(line) == ""
     # One flag for each line up to the last that stays, made from the gaps between those that stay.
     gap = lambda at, i: at - F.coalesce(F.get("_stay", i - 1), F.lit(-1)) - 1
     flags = F.flatten(F.transform("_stay", lambda at, i: F.concat(F.array_repeat(F.lit(False), gap(at, i)), F.array(F.lit(True)))))
