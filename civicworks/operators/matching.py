@@ -7,7 +7,8 @@ Both joins find every match without scoring each query against each place:
   municipality that a query names, or one much like it. That settles queries whose place
   has exactly their names. For the others it gives the score to beat. They go down the
   hierarchy: provinces, municipalities below those that are near enough, and barangays
-  below these. Queries that leave levels out compare their distinct names level by level:
+  below these. Queries that name a province and one other level do the same in two steps.
+  Queries that leave more out compare their distinct names level by level:
   a mean reaches a score only if one of its levels does. Names are compared by length and
   letters before their edit distance is taken;
 * the substring join is exact: a name containing the query contains the query's
@@ -17,6 +18,8 @@ Both joins find every match without scoring each query against each place:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,20 +40,29 @@ def similarity(a: Column, b: Column) -> Column:
     return F.coalesce(F.when(longest > 0, 100.0 * (1 - F.levenshtein(a, b) / longest)), F.lit(0.0))
 
 
-def _outlined(df: DataFrame, side: str, name: str) -> DataFrame:
-    """Adds a name's length and its letters as bits of a number (several letters may share a bit)."""
+def _outlined(df: DataFrame, side: str, *names: str) -> DataFrame:
+    """Adds the length of each name and its letters as bits of a number.
+
+    A letter has a bit for its first occurrence and one for all others. Several letters may share their bits.
+    """
     one = F.lit(1).cast("bigint")
-    letters = F.aggregate(F.split(f"{side}_{name}", ""), F.lit(0).cast("bigint"),
-                          lambda bits, c: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(c) % 64)))
-    return df.withColumns({f"{side}_length": F.length(f"{side}_{name}"), f"{side}_letters": letters})
+
+    def add(bits: Column, letter: Column) -> Column:
+        first = F.call_function("shiftleft", one, F.ascii(letter) % 32)
+        return bits.bitwiseOR(F.when(bits.bitwiseAND(first) == 0, first).otherwise(F.call_function("shiftleft", first, F.lit(32))))
+
+    for name in names:
+        letters = F.aggregate(F.split(f"{side}_{name}", ""), F.lit(0).cast("bigint"), add)
+        df = df.withColumns({f"{side}_{name}_length": F.length(f"{side}_{name}"), f"{side}_{name}_letters": letters})
+    return df
 
 
-def _most() -> Column:
+def _most(name: str) -> Column:
     """The highest similarity that the outlines of two names allow.
 
     An edit changes the length by one at most, and brings in or takes out one letter at most.
     """
-    a, b, q, p = (F.col(c) for c in ("q_length", "p_length", "q_letters", "p_letters"))
+    a, b, q, p = (F.col(f"{side}_{name}_{part}") for part in ("length", "letters") for side in "qp")
     common = F.bit_count(q.bitwiseAND(p))
     edits = F.greatest(F.abs(a - b), F.bit_count(q) - common, F.bit_count(p) - common)
     return F.coalesce(100.0 * (1 - edits / F.greatest(a, b)), F.lit(0.0))
@@ -70,7 +82,7 @@ def near_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     wanted = wanted.groupBy("via", "q_name").agg(F.min("least").alias("least"))
     spread = _spread(_outlined(wanted, "q", "name"))
     known = _outlined(known.distinct(), "p", "name")
-    near = spread.join(bounded(known), "via").where(_most() >= F.col("least") - 1e-6)
+    near = spread.join(bounded(known), "via").where(_most("name") >= F.col("least") - 1e-6)
     return near.where(_reaches(F.col("q_name"), F.col("p_name"), F.col("least"))).select("via", "q_name", "p_name")
 
 
@@ -78,35 +90,52 @@ def _reaches(a: Column, b: Column, least: Column) -> Column:
     return similarity(a, b) >= least - 1e-6
 
 
-def near_homes(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of a query's and a place's municipality and province whose similarities add up to the query's ``least`` or more.
+def near_homes(whole: DataFrame, known: DataFrame) -> DataFrame:
+    """Queries with each municipality and province of ``known`` below which a place can reach the query's ``least``.
 
     A gazetteer has far fewer provinces than municipalities. So provinces are compared first, and municipalities only
-    below those that are near enough; ``s_municipality`` and ``s_province`` keep the similarities.
+    below those that are near enough; ``s_municipality`` and ``s_province`` keep the similarities. Queries stay in their
+    tasks: the pairs are far more than the queries, so they are never moved.
     """
-    wanted = wanted.groupBy("q_municipality", "q_province").agg(F.min("least").alias("least"))
-    provinces = wanted.select("q_province").distinct().crossJoin(F.broadcast(known.select("p_province").distinct()))
-    provinces = provinces.withColumn("s_province", similarity(F.col("q_province"), F.col("p_province")))
-    spread = _spread(_outlined(wanted, "q", "municipality"))
-    known = _outlined(known.distinct(), "p", "municipality")
-    near = spread.join(bounded(provinces), "q_province").where(F.col("s_province") + 100 >= F.col("least") - 1e-6)
-    near = near.join(bounded(known), "p_province")
-    near = near.where(_most() + F.col("s_province") >= F.col("least") - 1e-6)
-    near = near.withColumn("s_municipality", similarity(F.col("q_municipality"), F.col("p_municipality")))
-    near = near.where(F.col("s_municipality") + F.col("s_province") >= F.col("least") - 1e-6)
-    return near.select(*[f"{side}_{lvl}" for side in "qps" for lvl in QUERY_LEVELS[1:]])
-
-
-def _below(whole: DataFrame, homes: DataFrame, places: DataFrame) -> DataFrame:
+    municipality, province = QUERY_LEVELS[1:]
+    need = len(QUERY_LEVELS) * F.col("least") - 1e-6
+    known = known.distinct()
+    provinces = F.broadcast(_outlined(known.select("p_province").distinct(), "p", province))
+    near = _spread(_outlined(whole, "q", *QUERY_LEVELS)).crossJoin(provinces).where(_most(province) + 200 >= need)
+    near = near.withColumn("s_province", _alike("province"))
+    near = near.join(bounded(_outlined(known, "p", municipality)), "p_province")
+    near = near.where(_most(municipality) + F.col("s_province") + 100 >= need)
+    near = near.withColumn("s_municipality", _alike("municipality"))
+    return near.where(F.col("s_municipality") + F.col("s_province") + 100 >= need)
+
+
+def _below(homes: DataFrame, places: DataFrame) -> DataFrame:
     """``qid, psgc_id, ord, score`` of queries and the barangays of their ``homes``; ``least`` is the score that a query asks for."""
     finest, *upper = QUERY_LEVELS
     home = F.col("s_municipality") + F.col("s_province")
-    need = len(QUERY_LEVELS) * F.col("least") - 1e-6
-    whole, places = _outlined(whole, "q", finest), _outlined(places, "p", finest)
-    down = whole.join(homes, [f"q_{x}" for x in upper]).where(home + 100 >= need).join(bounded(places), [f"p_{x}" for x in upper])
+    down = homes.join(bounded(_outlined(places, "p", finest)), [f"p_{x}" for x in upper])
     # The lengths and letters of the finest names settle most places without an edit distance.
     score = (similarity(F.col(f"q_{finest}"), F.col(f"p_{finest}")) + F.col("s_municipality") + F.col("s_province")) / len(QUERY_LEVELS)
-    return down.where(_most() + home >= need).select("qid", "psgc_id", "ord", score.alias("score"))
+    near = down.where(_most(finest) + home >= len(QUERY_LEVELS) * F.col("least") - 1e-6)
+    return near.select("qid", "psgc_id", "ord", score.alias("score"))
+
+
+def _in_provinces(queries: DataFrame, places: DataFrame) -> DataFrame:
+    """``qid, psgc_id, ord, score`` of queries that name a province and one finer level, and the places of that level.
+
+    Provinces are compared first, and places only below those that are near enough for the query's ``least``.
+    """
+    def finest(side: str) -> Column:
+        return F.when(F.col("level") == "barangay", F.col(f"{side}_barangay")).otherwise(F.col(f"{side}_municipality"))
+
+    need = 2 * F.col("least") - 1e-6
+    queries = queries.select("qid", "level", "least", "q_province", finest("q").alias("q_name"))
+    places = places.where("level <> 'province'").select("psgc_id", "ord", "level", "p_province", finest("p").alias("p_name"))
+    provinces = F.broadcast(_outlined(places.select("p_province").distinct(), "p", "province"))
+    near = _spread(_outlined(queries, "q", "name", "province")).crossJoin(provinces).where(_most("province") + 100 >= need)
+    near = near.withColumn("s_province", _alike("province")).where(F.col("s_province") + 100 >= need)
+    near = near.join(bounded(_outlined(places, "p", "name")), ["level", "p_province"]).where(_most("name") + F.col("s_province") >= need)
+    return near.select("qid", "psgc_id", "ord", ((_alike("name") + F.col("s_province")) / 2).alias("score"))
 
 
 def _split(q: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,12 +164,13 @@ def _at_home(q: DataFrame, p: DataFrame, threshold: float) -> DataFrame:
     home = F.struct(*[f"p_{x}" for x in upper], *parts)
     homes = shared.withColumns(parts).groupBy(*[f"q_{x}" for x in upper]).agg(
         F.max_by(home, F.col("s_municipality") + F.col("s_province")).alias("home")).select(*[f"q_{x}" for x in upper], "home.*")
-    found = _below(whole.withColumn("least", F.lit(threshold)), homes, below)
+    whole = _outlined(whole, "q", QUERY_LEVELS[0]).withColumn("least", F.lit(threshold))
+    found = _below(whole.join(homes, [f"q_{x}" for x in upper]), below)
 
     broadest = F.coalesce(*[F.when(F.col(f"q_{x}") != "", x) for x in reversed(QUERY_LEVELS)])
     partly = partly.select("*", _named("q")).where(F.col("via") == broadest).withColumnRenamed("q_name", "p_name")
     around = partly.join(bounded(p.select("*", _named("p"))), ["level", "via", "p_name"])
-    return found.unionByName(around.select("qid", "psgc_id", "ord", _mean("q", "p").alias("score")))
+    return found.unionByName(around.select("qid", "psgc_id", "ord", _mean(_alike).alias("score")))
 
 
 def _named(side: str) -> Column:
@@ -149,10 +179,14 @@ def _named(side: str) -> Column:
     return F.inline(F.filter(F.array(*names), lambda n: n[f"{side}_name"] != ""))
 
 
-def _mean(q: str, p: str) -> Column:
-    """Mean similarity of a query and a place over the levels that the query names."""
-    named = {lvl: F.col(f"{q}_{lvl}") != "" for lvl in QUERY_LEVELS}
-    total = sum(F.when(named[lvl], similarity(F.col(f"{q}_{lvl}"), F.col(f"{p}_{lvl}"))).otherwise(0.0) for lvl in QUERY_LEVELS)
+def _alike(level: str) -> Column:
+    return similarity(F.col(f"q_{level}"), F.col(f"p_{level}"))
+
+
+def _mean(measure: Callable[[str], Column]) -> Column:
+    """Mean of a measure of a query and a place over the levels that the query names."""
+    named = {lvl: F.col(f"q_{lvl}") != "" for lvl in QUERY_LEVELS}
+    total = sum(F.when(named[lvl], measure(lvl)).otherwise(0.0) for lvl in QUERY_LEVELS)
     return total / sum(named[lvl].cast("int") for lvl in QUERY_LEVELS)
 
 
@@ -166,20 +200,21 @@ def _scored(q: DataFrame, p: DataFrame, threshold: float, reached: DataFrame | N
     else:
         q = q.join(reached.select("qid", F.col("score").alias("least")), "qid", "left").fillna(threshold, "least")
     whole, partly = _split(q)
-    upper = QUERY_LEVELS[1:]
     below = p.where(F.col("level") == QUERY_LEVELS[0]).drop("level")
-    # What the upper levels must bring if the finest one is equal.
-    homes = near_homes(whole.select(*[f"q_{x}" for x in upper], (len(QUERY_LEVELS) * F.col("least") - 100).alias("least")),
-                       below.select(*[f"p_{x}" for x in upper]))
-    down = _below(whole, homes, below)
+    down = _below(near_homes(whole, below.select(*[f"p_{x}" for x in QUERY_LEVELS[1:]])), below)
+
+    paired = (F.col("q_province") != "") & (F.col("level") != "province")
+    down = down.unionByName(_in_provinces(partly.where(paired), p))
+    partly = partly.where(~paired)
 
-    q, p = partly.select("*", _named("q")), p.select("*", _named("p"))
+    q, p = (_outlined(df, side, *QUERY_LEVELS).select("*", _named(side)) for df, side in ((partly, "q"), (p, "p")))
     near = near_names(q.select("via", "q_name", "least"), p.select("via", "p_name"))
     across = q.join(near, ["via", "q_name"]).join(bounded(p), ["level", "via", "p_name"])
+    across = across.where(_mean(_most) >= F.col("least") - 1e-6)
     # A place that is near at several levels counts at the first of them only.
     reached = [F.when((F.col(f"q_{lvl}") != "") & _reaches(F.col(f"q_{lvl}"), F.col(f"p_{lvl}"), F.col("least")), lvl) for lvl in QUERY_LEVELS]
     across = across.where(F.col("via") == F.coalesce(*reached))
-    return down.unionByName(across.select("qid", "psgc_id", "ord", _mean("q", "p").alias("score")))
+    return down.unionByName(across.select("qid", "psgc_id", "ord", _mean(_alike).alias("score")))
 
 
 def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0, k: int = 5) -> DataFrame:
@@ -200,7 +235,7 @@ def fuzzy_match(queries: DataFrame, places: DataFrame, threshold: float = 60.0,
     p = places.select(
         F.col("psgc_code").alias("psgc_id"), "ord", level_of(F.col("location_type")).alias("level"),
         *[key(f"{lvl}_name").alias(f"p_{lvl}") for lvl in QUERY_LEVELS],
-    ).where(F.col("level").isin(QUERY_LEVELS))
+    ).where(F.col("level").isin(QUERY_LEVELS)).checkpoint()
 
     # Most queries find k places and a good one below the municipality they name. Only a place as good can change that.
     first = _best(_at_home(q, p, threshold), threshold, k).checkpoint()

@@ -146,6 +146,14 @@ def test_places_are_scored_only_where_name_lengths_allow_it(spark):
     assert got == {"SILIN": 75.0, "SILIM": round(205 / 3, 6)}
 
 
+def test_places_of_a_near_province_are_scored_only_if_their_names_allow_it(spark):
+    """A query for a municipality and a province skips the province's municipalities that are far from its name."""
+    q = spark.createDataFrame([("q", "", "BAGO", "RAMO", "municipality")], "qid string, q_barangay string, q_municipality string, q_province string, level string")
+    p = spark.createDataFrame([(n, i, "", n, "RAMO", "municipality") for i, n in enumerate(["BAGO", "BAGU", "TULISEN DAKI"])],
+                              "psgc_id string, ord long, p_barangay string, p_municipality string, p_province string, level string")
+    assert {r.psgc_id: r.score for r in M._scored(q, p, 80.0).collect()} == {"BAGO": 100.0, "BAGU": 87.5}
+
+
 def test_places_named_exactly_are_not_searched_for_everywhere(spark, monkeypatch):
     """Made-up places and queries, some with swapped letters or levels left out, against brute force."""
     draw = random.Random(5)
